@@ -221,3 +221,39 @@ def regional_opportunity(spark: SparkSession, root: str) -> DataFrame:
 
 def underoptimized_regions(spark: SparkSession, root: str) -> DataFrame:
     return reports.underoptimized_regions(_marts(spark, root).geo())
+
+
+# -- landed CSV files ----------------------------------------------------------------
+
+
+def _landing(spark: SparkSession, root: str) -> DataFrame:
+    from paymart.sources.raw import read_raw_table
+
+    return read_raw_table(spark, root, "landing_files")
+
+
+def csv_encoding_fallback(spark: SparkSession, root: str) -> DataFrame:
+    from paymart.sources.landing import file_encodings
+
+    return file_encodings(_landing(spark, root))
+
+
+def normalize_headers(spark: SparkSession, root: str) -> DataFrame:
+    from paymart.sources.landing import header_names
+
+    return header_names(_landing(spark, root))
+
+
+def csv_scan(spark: SparkSession, root: str) -> DataFrame:
+    from paymart.sources.landing import payment_rows
+
+    return payment_rows(_landing(spark, root))
+
+
+def landing_ingest(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
+    """Land complete drops under ``out_root`` (default: a new folder below the
+    session's checkpoint folder) and return the per-drop report."""
+    from paymart.session import work_dir
+    from paymart.sources.landing import ingest_landing
+
+    return ingest_landing(spark, _landing(spark, root), out_root or work_dir(spark, "landing"))
