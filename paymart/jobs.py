@@ -257,3 +257,76 @@ def landing_ingest(spark: SparkSession, root: str, out_root: str | None = None)
     from paymart.sources.landing import ingest_landing
 
     return ingest_landing(spark, _landing(spark, root), out_root or work_dir(spark, "landing"))
+
+
+# -- refresh, checks and sinks -------------------------------------------------------
+
+
+def _refreshed(spark: SparkSession, root: str, out_root: str | None = None):
+    from paymart.plans.refresh import build_and_publish
+    from paymart.session import work_dir
+
+    return build_and_publish(spark, root, out_root or work_dir(spark, "marts"))
+
+
+def finance_refresh(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
+    """Build, check, write and commit the four marts; report rows per mart."""
+    return _refreshed(spark, root, out_root).counts_frame(spark)
+
+
+def marts_non_empty(spark: SparkSession, root: str) -> DataFrame:
+    """Rows per built mart and ok flags; raises naming any empty mart."""
+    from paymart.plans import checks
+
+    counts = checks.marts_non_empty(_marts(spark, root).marts())
+    checks.assert_non_empty(counts)
+    return counts
+
+
+def contract_violations(spark: SparkSession, root: str) -> DataFrame:
+    from paymart.plans import checks
+
+    return checks.contract_violations(_marts(spark, root).marts())
+
+
+def mart_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    from paymart.plans import checks
+
+    m = _marts(spark, root)
+    return checks.mart_reconciliation(m.inputs.payments, m.fact, m.method, m.customer, m.geo(fan_out=False))
+
+
+def clustered_write(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
+    """Write the marts ordered by their sort keys; return the fact read back."""
+    from paymart.schemas import FACT_MART
+
+    result = _refreshed(spark, root, out_root)
+    return result.read(spark, FACT_MART)
+
+
+def publish_marts(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
+    """Refresh the marts and register them by name in the session catalog."""
+    from paymart.sinks.catalog import publish
+
+    result = _refreshed(spark, root, out_root)
+    return publish(spark, result.out_root)
+
+
+def warehouse_refresh(
+    spark: SparkSession,
+    root: str,
+    url: str | None = None,
+    properties: dict[str, str] | None = None,
+) -> DataFrame:
+    """Reload one warehouse table per mart and count the rows read back.
+
+    Without a URL this uses a Derby database held in memory by the Spark
+    driver's JVM (visible only to this application), which suits local runs.
+    """
+    import uuid
+
+    from paymart.sinks.jdbc import reload_tables
+
+    url = url or f"jdbc:derby:memory:paymart_{uuid.uuid4().hex[:12]};create=true"
+    m = _marts(spark, root)
+    return reload_tables(spark, m.marts(), url, properties)
