@@ -330,3 +330,22 @@ def warehouse_refresh(
     url = url or f"jdbc:derby:memory:paymart_{uuid.uuid4().hex[:12]};create=true"
     m = _marts(spark, root)
     return reload_tables(spark, m.marts(), url, properties)
+
+
+# -- streaming -----------------------------------------------------------------------
+
+
+def payment_stream_monthly_totals(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
+    """Stream payments into monthly totals per type; resumes from ``out_root``."""
+    from paymart.session import work_dir
+    from paymart.streaming.payments import run_monthly_totals
+
+    return run_monthly_totals(spark, root, out_root or work_dir(spark, "payment_stream"))
+
+
+def landing_stream_ingest(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
+    """Stream landed files into raw tables; resumes from ``out_root``."""
+    from paymart.session import work_dir
+    from paymart.streaming.landing import run_landing_stream
+
+    return run_landing_stream(spark, root, out_root or work_dir(spark, "landing_stream"))
