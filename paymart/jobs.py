@@ -349,3 +349,11 @@ def landing_stream_ingest(spark: SparkSession, root: str, out_root: str | None =
     from paymart.streaming.landing import run_landing_stream
 
     return run_landing_stream(spark, root, out_root or work_dir(spark, "landing_stream"))
+
+
+def fact_stream_build(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
+    """Maintain the fact from payment, order and item streams; return it as of now."""
+    from paymart.session import work_dir
+    from paymart.streaming.fact import build_fact_stream
+
+    return build_fact_stream(spark, root, out_root or work_dir(spark, "fact_stream"))

@@ -64,3 +64,27 @@ def test_landing_stream_takes_each_file_once(spark, tmp_path):
 
     expected = split_files(files).selectExpr("sum(size(records))").first()[0]
     assert total == expected
+
+
+def test_fact_stream_corrects_late_orders_and_items(spark, tmp_path):
+    from paymart.streaming.fact import current_fact, run_fact_stream
+
+    src = data_dir("odd")
+    root = str(tmp_path / "raw")
+    pay = _split_copy(spark, src, root, "order_payments", 2)
+    orders = _split_copy(spark, src, root, "shop_orders", 2)
+    items = _split_copy(spark, src, root, "order_items", 2)
+    os.symlink(os.path.join(src, "customers.parquet"), os.path.join(root, "customers.parquet"))
+    out = str(tmp_path / "fact")
+    # payments arrive before any order or item, then the rest in two steps
+    _arrive(pay, os.path.join(root, "order_payments"))
+    _arrive(orders[:1], os.path.join(root, "shop_orders"))
+    _arrive(items[:1], os.path.join(root, "order_items"))
+    run_fact_stream(spark, root, out)
+    _arrive(orders[1:], os.path.join(root, "shop_orders"))
+    _arrive(items[1:], os.path.join(root, "order_items"))
+    run_fact_stream(spark, root, out)
+    customers = spark.read.parquet(os.path.join(src, "customers.parquet"))
+    streamed = current_fact(spark, out, customers, exact=True)
+    batch = FinanceMarts.load(spark, src, exact=True).fact
+    assert streamed.exceptAll(batch).count() == 0 and batch.exceptAll(streamed).count() == 0
