@@ -144,7 +144,7 @@ def card_installment_impact(spark: SparkSession, root: str) -> DataFrame:
 
 def executive_kpis(spark: SparkSession, root: str) -> DataFrame:
     m = _marts(spark, root)
-    return reports.executive_kpis(m.fact, m.customer)
+    return reports.executive_kpis(m.shared_fact, m.customer)
 
 
 def state_payment_profile(spark: SparkSession, root: str) -> DataFrame:
@@ -175,12 +175,12 @@ def segment_contribution(spark: SparkSession, root: str) -> DataFrame:
 
 def segment_contribution_weighted(spark: SparkSession, root: str) -> DataFrame:
     m = _marts(spark, root)
-    return reports.segment_contribution_weighted(m.fact, m.customer)
+    return reports.segment_contribution_weighted(m.shared_fact, m.customer)
 
 
 def segment_payment_mix(spark: SparkSession, root: str) -> DataFrame:
     m = _marts(spark, root)
-    return reports.segment_payment_mix(m.fact, m.customer)
+    return reports.segment_payment_mix(m.shared_fact, m.customer)
 
 
 def high_value_preferred_type(spark: SparkSession, root: str) -> DataFrame:
@@ -293,7 +293,7 @@ def mart_reconciliation(spark: SparkSession, root: str) -> DataFrame:
     from paymart.plans import checks
 
     m = _marts(spark, root)
-    return checks.mart_reconciliation(m.inputs.payments, m.fact, m.method, m.customer, m.geo(fan_out=False))
+    return checks.mart_reconciliation(m.inputs.payments, m.shared_fact, m.method, m.customer, m.geo(fan_out=False))
 
 
 def clustered_write(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:

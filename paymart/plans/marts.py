@@ -38,7 +38,16 @@ from paymart.functions.columns import (
 from paymart.operators.cleaning import clean_customers, clean_orders, order_item_totals, paid_payments
 from paymart.operators.preference import preferred_payment_type, spend_by_customer_type
 from paymart.operators.quantiles import DEFAULT_ACCURACY, Threshold, approx_threshold, exact_threshold
-from paymart.schemas import CUSTOMER_SCHEMA, FACT_SCHEMA, GEO_SCHEMA, METHOD_SCHEMA
+from paymart.schemas import (
+    CUSTOMER_MART,
+    CUSTOMER_SCHEMA,
+    FACT_MART,
+    FACT_SCHEMA,
+    GEO_MART,
+    GEO_SCHEMA,
+    METHOD_MART,
+    METHOD_SCHEMA,
+)
 from paymart.sources.raw import RawInputs
 
 PERSON_KEY = ("customer_unique_id", "customer_city", "customer_state")
@@ -73,6 +82,7 @@ class FinanceMarts:
         payment_threshold: Threshold | None = None,
         customer_threshold: Threshold | None = None,
         fact: DataFrame | None = None,
+        customer: DataFrame | None = None,
     ):
         self.inputs = inputs
         self.exact = exact
@@ -82,6 +92,10 @@ class FinanceMarts:
             self.__dict__["payment_threshold"] = payment_threshold
         if customer_threshold is not None:
             self.__dict__["customer_threshold"] = customer_threshold
+        self._fact_given = fact is not None
+        self._customer_given = customer is not None
+        if customer is not None:
+            self.__dict__["customer"] = customer
         if fact is not None:
             self.__dict__["fact"] = fact
 
@@ -172,11 +186,24 @@ class FinanceMarts:
         )
         return conform(flagged, FACT_SCHEMA)
 
+    @cached_property
+    def shared_fact(self) -> DataFrame:
+        """The fact as read by the derived marts.
+
+        A fact given to the builder (for example one already written) is used
+        as is. Otherwise the built fact is persisted, because the customer
+        totals, preferred types and regional grain each read it and would
+        otherwise repeat its joins.
+        """
+        if self._fact_given:
+            return self.fact
+        return self.fact.persist(StorageLevel.MEMORY_AND_DISK)
+
     # -- customer value -----------------------------------------------------
 
     @cached_property
     def spend_by_type(self) -> DataFrame:
-        return spend_by_customer_type(self.fact)
+        return spend_by_customer_type(self.shared_fact)
 
     @cached_property
     def preferred(self) -> DataFrame:
@@ -190,7 +217,7 @@ class FinanceMarts:
         output of the largest aggregation after the fact itself.
         """
         totals = (
-            self.fact.where(non_blank("customer_unique_id"))
+            self.shared_fact.where(non_blank("customer_unique_id"))
             .groupBy(*PERSON_KEY)
             .agg(
                 F.sum(to_cents("payment_value")).alias("_cents"),
@@ -227,7 +254,7 @@ class FinanceMarts:
     @cached_property
     def method(self) -> DataFrame:
         """finance_payment_method_summary: per payment type and instalment group."""
-        agg = self.fact.groupBy("payment_type", "installment_group").agg(
+        agg = self.shared_fact.groupBy("payment_type", "installment_group").agg(
             F.count_distinct("order_id").alias("total_orders"),
             money_sum("payment_value").alias("total_payment_value"),
             money_mean("payment_value").alias("avg_payment_value"),
@@ -238,10 +265,21 @@ class FinanceMarts:
     # -- regional -----------------------------------------------------------
 
     def person_weights(self) -> DataFrame:
-        """Per person: number of customer rows and whether any is High Value."""
-        return self.customer.groupBy("customer_unique_id").agg(
+        """Per person: number of customer rows and whether any is High Value.
+
+        Taken from the customer rows' totals and the segment threshold, which
+        is all the segment depends on, so the preferred-type branch of the
+        customer mart is not computed for the regional mart.
+        """
+        if "customer" in self.__dict__ and self._customer_given:
+            source = self.customer
+            high_value = F.col("customer_value_segment") == F.lit(HIGH_VALUE)
+        else:
+            source = self.customer_totals
+            high_value = F.col("total_payment_value") >= F.lit(float(self.customer_threshold.value))
+        return source.groupBy("customer_unique_id").agg(
             F.count(F.lit(1)).alias("_locations"),
-            F.max(F.col("customer_value_segment") == F.lit(HIGH_VALUE)).alias("_high_value"),
+            F.max(high_value).alias("_high_value"),
         )
 
     def geo_grain(self, approx_orders: bool = False) -> DataFrame:
@@ -257,7 +295,7 @@ class FinanceMarts:
             else F.count_distinct("order_id").alias("_orders")
         )
         return (
-            self.fact.where(non_blank("customer_state"))
+            self.shared_fact.where(non_blank("customer_state"))
             .groupBy("customer_state", "customer_city", "customer_unique_id")
             .agg(F.sum(to_cents("payment_value")).alias("_cents"), F.count(F.lit(1)).alias("_rows"), orders)
         )
@@ -324,8 +362,18 @@ class FinanceMarts:
         )
 
     def marts(self) -> dict[str, DataFrame]:
-        from paymart.schemas import CUSTOMER_MART, FACT_MART, GEO_MART, METHOD_MART
-
-        return {FACT_MART: self.fact, CUSTOMER_MART: self.customer, METHOD_MART: self.method, GEO_MART: self.geo()}
+        """All four marts, sharing one computation of the fact."""
+        return {
+            FACT_MART: self.shared_fact,
+            CUSTOMER_MART: self.customer,
+            METHOD_MART: self.method,
+            GEO_MART: self.geo(),
+        }
+
+    def release(self) -> None:
+        """Drop the cached fact and customer totals once results are written."""
+        for name in ("shared_fact", "customer_totals"):
+            if name in self.__dict__:
+                self.__dict__[name].unpersist()
 
 

@@ -365,6 +365,7 @@ def underoptimized_regions(
     values at rank ceil(0.5 g) of the g mart rows, found by exact selection.
     """
     if min_customers is None or max_avg_payment is None:
+        geo = geo.persist()
         g = geo.count()
         if g == 0:
             return geo.select(
