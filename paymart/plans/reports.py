@@ -89,16 +89,18 @@ def high_value_flag_by_month(fact: DataFrame) -> DataFrame:
 
 
 def card_installment_impact(fact: DataFrame, card_type: str = CARD_TYPE) -> DataFrame:
-    """Card payments per instalment group, with the mean relative to paying at once."""
+    """Card payments per instalment group, with the mean relative to paying at once.
+
+    The baseline is a scalar subquery over the grouped result itself, so the
+    fact is aggregated once and the subquery reuses that exchange.
+    """
     card = fact.where(F.col("payment_type") == F.lit(card_type))
     out = card.groupBy("installment_group").agg(
         F.count_distinct("order_id").alias("total_orders"),
         money_sum("payment_value").alias("total_payment_value"),
         money_mean("payment_value").alias("avg_payment_value"),
     )
-    baseline = card.where(F.col("installment_group") == F.lit(NO_INSTALLMENT)).agg(
-        money_mean("payment_value").alias("baseline")
-    )
+    baseline = out.where(F.col("installment_group") == F.lit(NO_INSTALLMENT)).select("avg_payment_value")
     out = out.withColumn("ratio_to_no_installment", safe_ratio("avg_payment_value", baseline.scalar()))
     return out.orderBy("installment_group")
 
@@ -305,19 +307,25 @@ def persons_multi_location(customer: DataFrame) -> DataFrame:
 
 
 def high_value_customers_by_state(customer: DataFrame) -> DataFrame:
-    """Per state: distinct persons, distinct high-value persons and their value."""
+    """Per state: distinct persons, distinct high-value persons and their value.
+
+    Customer rows are first reduced to one row per (state, person), so both
+    distinct counts become plain counts and no row expansion is needed.
+    """
     hv = F.col("customer_value_segment") == F.lit(HIGH_VALUE)
-    return (
+    per_person = (
         customer.where(F.col("customer_state") != F.lit(""))
-        .groupBy("customer_state")
+        .groupBy("customer_state", "customer_unique_id")
         .agg(
-            F.count_distinct("customer_unique_id").alias("customers"),
-            F.count_distinct(F.when(hv, F.col("customer_unique_id"))).alias("high_value_customers"),
-            cents_to_money(F.coalesce(F.sum(F.when(hv, to_cents("total_payment_value"))), F.lit(0))).alias(
-                "high_value_payment_value"
-            ),
+            F.max(hv).alias("_hv"),
+            F.coalesce(F.sum(F.when(hv, to_cents("total_payment_value"))), F.lit(0)).alias("_hv_cents"),
         )
     )
+    return per_person.groupBy("customer_state").agg(
+        F.count("customer_unique_id").alias("customers"),
+        F.count(F.when(F.col("_hv"), F.col("customer_unique_id"))).alias("high_value_customers"),
+        cents_to_money(F.sum("_hv_cents")).alias("high_value_payment_value"),
+    )
 
 
 # -- reports over the regional mart --------------------------------------------
