@@ -357,3 +357,18 @@ def fact_stream_build(spark: SparkSession, root: str, out_root: str | None = Non
     from paymart.streaming.fact import build_fact_stream
 
     return build_fact_stream(spark, root, out_root or work_dir(spark, "fact_stream"))
+
+
+# -- further reports -----------------------------------------------------------------
+
+
+def split_payment_orders(spark: SparkSession, root: str) -> DataFrame:
+    return reports.split_payment_orders(_marts(spark, root).fact)
+
+
+def installment_interest(spark: SparkSession, root: str) -> DataFrame:
+    return reports.installment_interest(_marts(spark, root).fact)
+
+
+def city_spelling_variants(spark: SparkSession, root: str) -> DataFrame:
+    return reports.city_spelling_variants(_marts(spark, root).customers)

@@ -15,6 +15,7 @@ from paymart.functions.columns import (
     HIGH_VALUE,
     UNKNOWN_MONTH,
     cents_to_money,
+    installment_group,
     money_mean,
     money_sum,
     safe_ratio,
@@ -387,3 +388,97 @@ def underoptimized_regions(
     return geo.where(
         (F.col("total_customers") >= F.lit(min_customers)) & (F.col("avg_payment_value") < F.lit(max_avg_payment))
     ).select("customer_state", "customer_city", "total_customers", "avg_payment_value", "total_payment_value")
+
+
+# -- further payment and data-quality reports -----------------------------------
+
+VOUCHER_TYPE = "voucher"
+# Accented Latin letters and their plain forms, folded when comparing city names.
+ACCENTED = "áàâãäåéèêëíìîïóòôõöúùûüçñýÁÀÂÃÄÅÉÈÊËÍÌÎÏÓÒÔÕÖÚÙÛÜÇÑÝ"
+UNACCENTED = "aaaaaaeeeeiiiiooooouuuucnyAAAAAAEEEEIIIIOOOOOUUUUCNY"
+
+
+def split_payment_orders(fact: DataFrame, voucher_type: str = VOUCHER_TYPE) -> DataFrame:
+    """Orders by number of payment rows and voucher use: orders, value, voucher share.
+
+    Shows how card or slip payments combine with vouchers in split orders.
+    The fact is first reduced to one row per order.
+    """
+    is_voucher = F.col("payment_type") == F.lit(voucher_type)
+    per_order = fact.groupBy("order_id").agg(
+        F.count(F.lit(1)).alias("payments_per_order"),
+        _cents_sum("payment_value").alias("_cents"),
+        F.coalesce(F.sum(F.when(is_voucher, to_cents("payment_value"))), F.lit(0)).alias("_voucher"),
+        F.max(is_voucher).alias("uses_voucher"),
+    )
+    out = per_order.groupBy("payments_per_order", "uses_voucher").agg(
+        F.count(F.lit(1)).alias("orders"),
+        F.sum("_cents").alias("_cents"),
+        F.sum("_voucher").alias("_voucher"),
+    )
+    return out.select(
+        "payments_per_order",
+        "uses_voucher",
+        "orders",
+        cents_to_money("_cents").alias("total_payment_value"),
+        cents_to_money("_voucher").alias("voucher_value"),
+        safe_ratio("_voucher", "_cents").alias("voucher_share"),
+    ).orderBy("payments_per_order", "uses_voucher")
+
+
+def installment_interest(fact: DataFrame, card_type: str = CARD_TYPE) -> DataFrame:
+    """Excess paid over item plus freight value, per instalment group of card-only orders.
+
+    Card payments in instalments may carry interest, so an order paid only by
+    card can exceed its item total. Orders without items are left out (their
+    order value is unknown). The group is that of the order's largest
+    instalment count.
+    """
+    per_order = fact.groupBy("order_id").agg(
+        F.min(F.col("payment_type") == F.lit(card_type)).alias("_card_only"),
+        F.max("payment_installments").alias("_installments"),
+        _cents_sum("payment_value").alias("_paid"),
+        F.max(to_cents("total_order_value")).alias("_order"),
+    )
+    card_orders = per_order.where(F.col("_card_only") & (F.col("_order") > 0))
+    out = card_orders.groupBy(installment_group("_installments").alias("installment_group")).agg(
+        F.count(F.lit(1)).alias("orders"),
+        F.count_if(F.col("_paid") > F.col("_order")).alias("overpaid_orders"),
+        F.sum(F.col("_paid") - F.col("_order")).alias("_excess"),
+        F.sum("_order").alias("_order_cents"),
+    )
+    return out.select(
+        "installment_group",
+        "orders",
+        "overpaid_orders",
+        safe_ratio(cents_to_money("_excess"), "orders").alias("avg_excess_per_order"),
+        safe_ratio(F.col("_excess") * F.lit(100), "_order_cents").alias("excess_pct_of_order_value"),
+    ).orderBy("installment_group")
+
+
+def folded_city(city: str = "customer_city") -> F.Column:
+    """City text folded for comparison: accents and combining marks removed,
+    lower case, surrounding and repeated spaces dropped."""
+    c = F.translate(F.col(city), ACCENTED, UNACCENTED)
+    c = F.regexp_replace(c, r"\p{M}", "")
+    c = F.regexp_replace(F.lower(c), r"\s+", " ")
+    return F.trim(c)
+
+
+def city_spelling_variants(customers: DataFrame) -> DataFrame:
+    """Cities typed several ways: per state and folded name, the spellings and accounts.
+
+    Customer and regional marts compare city text exactly, so each spelling
+    is its own group; this lists the folded names with two or more spellings.
+    Reads the cleaned customers (one row per account).
+    """
+    named = customers.where(F.col("customer_city") != F.lit("")).select(
+        "customer_state", folded_city().alias("city"), "customer_city"
+    )
+    per_spelling = named.groupBy("customer_state", "city", "customer_city").agg(F.count(F.lit(1)).alias("_n"))
+    out = per_spelling.groupBy("customer_state", "city").agg(
+        F.count(F.lit(1)).alias("spellings"),
+        F.sum("_n").alias("accounts"),
+        F.max_by("customer_city", F.struct(F.col("_n"), F.col("customer_city"))).alias("most_common_spelling"),
+    )
+    return out.where(F.col("spellings") >= 2)

@@ -130,3 +130,55 @@ cut AS (
 )
 SELECT customer_state, customer_city, total_customers, avg_payment_value, total_payment_value
 FROM geo_mart WHERE total_customers >= (SELECT c FROM cut) AND avg_payment_value < (SELECT a FROM cut)"""
+
+SPLIT_PAYMENT_ORDERS = FACT_EXACT_CTES + f""",
+o AS (
+    SELECT order_id, count(*) AS payments_per_order, SUM({_CENTS.format(c="payment_value")}) AS cents,
+           coalesce(SUM(CASE WHEN payment_type = 'voucher' THEN {_CENTS.format(c="payment_value")} END), 0) AS voucher,
+           bool_or(payment_type = 'voucher') AS uses_voucher
+    FROM fact GROUP BY 1
+),
+g AS (
+    SELECT payments_per_order, uses_voucher, count(*) AS orders, SUM(cents) AS cents, SUM(voucher) AS voucher
+    FROM o GROUP BY 1, 2
+)
+SELECT payments_per_order, uses_voucher, orders, CAST(cents AS DOUBLE) / 100.0::DOUBLE AS total_payment_value,
+       CAST(voucher AS DOUBLE) / 100.0::DOUBLE AS voucher_value,
+       CAST(voucher AS DOUBLE) / nullif(CAST(cents AS DOUBLE), 0.0) AS voucher_share
+FROM g"""
+
+INSTALLMENT_INTEREST = FACT_EXACT_CTES + f""",
+o AS (
+    SELECT order_id, bool_and(payment_type = 'credit_card') AS card_only, max(payment_installments) AS inst,
+           SUM({_CENTS.format(c="payment_value")}) AS paid, max({_CENTS.format(c="total_order_value")}) AS order_cents
+    FROM fact GROUP BY 1
+),
+g AS (
+    SELECT CASE WHEN inst <= 1 THEN 'No installment' WHEN inst <= 3 THEN '2-3 installments'
+                WHEN inst <= 6 THEN '4-6 installments' ELSE '7+ installments' END AS installment_group,
+           count(*) AS orders, count(*) FILTER (WHERE paid > order_cents) AS overpaid_orders,
+           SUM(paid - order_cents) AS excess, SUM(order_cents) AS order_total
+    FROM o WHERE card_only AND order_cents > 0 GROUP BY 1
+)
+SELECT installment_group, orders, overpaid_orders,
+       (CAST(excess AS DOUBLE) / 100.0::DOUBLE) / nullif(CAST(orders AS DOUBLE), 0.0) AS avg_excess_per_order,
+       CAST(excess * 100 AS DOUBLE) / nullif(CAST(order_total AS DOUBLE), 0.0) AS excess_pct_of_order_value
+FROM g"""
+
+CITY_SPELLING_VARIANTS = FACT_EXACT_CTES + """,
+named AS (
+    SELECT customer_state,
+           trim(regexp_replace(lower(regexp_replace(
+               translate(customer_city, 'áàâãäåéèêëíìîïóòôõöúùûüçñýÁÀÂÃÄÅÉÈÊËÍÌÎÏÓÒÔÕÖÚÙÛÜÇÑÝ',
+                         'aaaaaaeeeeiiiiooooouuuucnyAAAAAAEEEEIIIIOOOOOUUUUCNY'),
+               '\\pM', '', 'g')), '\\s+', ' ', 'g')) AS city,
+           customer_city
+    FROM cust WHERE customer_city <> ''
+),
+s AS (SELECT customer_state, city, customer_city, count(*) AS n FROM named GROUP BY 1, 2, 3),
+g AS (
+    SELECT customer_state, city, count(*) AS spellings, SUM(n) AS accounts,
+           arg_max(customer_city, (n, customer_city)) AS most_common_spelling
+    FROM s GROUP BY 1, 2
+)
+SELECT customer_state, city, spellings, accounts, most_common_spelling FROM g WHERE spellings >= 2"""

@@ -38,6 +38,9 @@ CASES = {
     "top_cities_by_value": reports_sql.TOP_CITIES_BY_VALUE,
     "regional_opportunity": reports_sql.REGIONAL_OPPORTUNITY,
     "underoptimized_regions": reports_sql.UNDEROPTIMIZED_REGIONS,
+    "split_payment_orders": reports_sql.SPLIT_PAYMENT_ORDERS,
+    "installment_interest": reports_sql.INSTALLMENT_INTEREST,
+    "city_spelling_variants": reports_sql.CITY_SPELLING_VARIANTS,
 }
 
 
