@@ -37,6 +37,9 @@ COLUMN_TYPES = {
     },
 }
 
+# Missing files named in the error message; the rest are counted.
+MAX_NAMED_MISSING = 10_000
+
 PAYMENT_COLUMNS = ("order_id", "payment_sequential", "payment_type", "payment_installments", "payment_value")
 
 
@@ -190,9 +193,11 @@ def ingest_landing(
         F.concat_ws("/", "drop", F.concat("table_name", F.lit(".csv"))).alias("f")
     )
     if fail_on_missing:
-        names = [r["f"] for r in missing.orderBy("f").limit(1000).collect()]
-        if names:
-            raise MissingRequiredFilesError("missing required files: " + ", ".join(names))
+        total = missing.count()
+        if total:
+            shown = [r["f"] for r in missing.orderBy("f").limit(MAX_NAMED_MISSING).collect()]
+            more = f" and {total - len(shown)} more (see ingest_report)" if total > len(shown) else ""
+            raise MissingRequiredFilesError(f"{total} missing required files: " + ", ".join(shown) + more)
     good_drops = report.where(F.col("status") == F.lit("written")).select("drop").distinct()
     files = split_files(landing).join(good_drops, "drop", "left_semi")
     records = file_records(files).persist()

@@ -43,7 +43,9 @@ def run_monthly_totals(
 ) -> DataFrame:
     """Process every payment available now, resuming from ``out_root``'s checkpoint,
     and return the current totals."""
-    months = order_months(read_raw_table(spark, root, "shop_orders"))
+    # The order lookup is the static side of every micro-batch's join; it is
+    # de-duplicated once and kept for the run instead of once per batch.
+    months = order_months(read_raw_table(spark, root, "shop_orders")).persist()
     totals = monthly_totals_stream(table_stream(spark, root, "order_payments", max_files_per_trigger), months)
 
     def sink(batch: DataFrame, epoch_id: int) -> None:
@@ -57,6 +59,7 @@ def run_monthly_totals(
         .start()
     )
     query.awaitTermination(timeout_seconds)
+    months.unpersist()
     return current_totals(spark, out_root)
 
 
