@@ -65,11 +65,11 @@ def customer_p80_exact(spark: SparkSession, root: str) -> DataFrame:
 
 
 def spend_by_customer_type(spark: SparkSession, root: str) -> DataFrame:
-    return _spend(_marts(spark, root).fact)
+    return _spend(_marts(spark, root).fact_base)
 
 
 def preferred_payment_type(spark: SparkSession, root: str) -> DataFrame:
-    return _preferred(_spend(_marts(spark, root).fact))
+    return _preferred(_spend(_marts(spark, root).fact_base))
 
 
 def raw_tables_scan(spark: SparkSession, root: str) -> DataFrame:
@@ -123,15 +123,15 @@ def avg_by_installment_group(spark: SparkSession, root: str) -> DataFrame:
 
 
 def avg_by_installment_group_weighted(spark: SparkSession, root: str) -> DataFrame:
-    return reports.avg_by_installment_group_weighted(_marts(spark, root).fact)
+    return reports.avg_by_installment_group_weighted(_marts(spark, root).fact_base)
 
 
 def avg_by_payment_type(spark: SparkSession, root: str) -> DataFrame:
-    return reports.avg_by_payment_type(_marts(spark, root).fact)
+    return reports.avg_by_payment_type(_marts(spark, root).fact_base)
 
 
 def monthly_trend(spark: SparkSession, root: str) -> DataFrame:
-    return reports.monthly_trend(_marts(spark, root).fact)
+    return reports.monthly_trend(_marts(spark, root).fact_base)
 
 
 def high_value_flag_by_month(spark: SparkSession, root: str) -> DataFrame:
@@ -139,34 +139,34 @@ def high_value_flag_by_month(spark: SparkSession, root: str) -> DataFrame:
 
 
 def card_installment_impact(spark: SparkSession, root: str) -> DataFrame:
-    return reports.card_installment_impact(_marts(spark, root).fact)
+    return reports.card_installment_impact(_marts(spark, root).fact_base)
 
 
 def executive_kpis(spark: SparkSession, root: str) -> DataFrame:
     m = _marts(spark, root)
-    return reports.executive_kpis(m.shared_fact, m.customer)
+    return reports.executive_kpis(m.shared_base, m.customer)
 
 
 def state_payment_profile(spark: SparkSession, root: str) -> DataFrame:
-    return reports.state_payment_profile(_marts(spark, root).fact)
+    return reports.state_payment_profile(_marts(spark, root).fact_base)
 
 
 def monthly_payment_type_mix(spark: SparkSession, root: str) -> DataFrame:
-    return reports.monthly_payment_type_mix(_marts(spark, root).fact)
+    return reports.monthly_payment_type_mix(_marts(spark, root).fact_base)
 
 
 def payment_preference_by_state(spark: SparkSession, root: str) -> DataFrame:
-    return reports.payment_preference_by_state(_marts(spark, root).fact)
+    return reports.payment_preference_by_state(_marts(spark, root).fact_base)
 
 
 def orders_without_items(spark: SparkSession, root: str) -> DataFrame:
     m = _marts(spark, root)
-    return reports.orders_without_items(m.fact, m.item_totals)
+    return reports.orders_without_items(m.fact_base, m.item_totals)
 
 
 def order_payment_reconciliation(spark: SparkSession, root: str) -> DataFrame:
     m = _marts(spark, root)
-    return reports.order_payment_reconciliation(m.fact, m.item_totals)
+    return reports.order_payment_reconciliation(m.fact_base, m.item_totals)
 
 
 def segment_contribution(spark: SparkSession, root: str) -> DataFrame:
@@ -175,12 +175,12 @@ def segment_contribution(spark: SparkSession, root: str) -> DataFrame:
 
 def segment_contribution_weighted(spark: SparkSession, root: str) -> DataFrame:
     m = _marts(spark, root)
-    return reports.segment_contribution_weighted(m.shared_fact, m.customer)
+    return reports.segment_contribution_weighted(m.shared_base, m.customer)
 
 
 def segment_payment_mix(spark: SparkSession, root: str) -> DataFrame:
     m = _marts(spark, root)
-    return reports.segment_payment_mix(m.shared_fact, m.customer)
+    return reports.segment_payment_mix(m.shared_base, m.customer)
 
 
 def high_value_preferred_type(spark: SparkSession, root: str) -> DataFrame:
@@ -204,7 +204,7 @@ def high_value_customers_by_state(spark: SparkSession, root: str) -> DataFrame:
 
 
 def top_states(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
-    return reports.top_states(_marts(spark, root).geo(), k)
+    return reports.top_states(_marts(spark, root).geo(high_value=False), k)
 
 
 def top_cities_by_high_value(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
@@ -212,15 +212,15 @@ def top_cities_by_high_value(spark: SparkSession, root: str, k: int = 10) -> Dat
 
 
 def top_cities_by_value(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
-    return reports.top_cities_by_value(_marts(spark, root).geo(), k)
+    return reports.top_cities_by_value(_marts(spark, root).geo(high_value=False), k)
 
 
 def regional_opportunity(spark: SparkSession, root: str) -> DataFrame:
-    return reports.regional_opportunity(_marts(spark, root).geo())
+    return reports.regional_opportunity(_marts(spark, root).geo(high_value=False))
 
 
 def underoptimized_regions(spark: SparkSession, root: str) -> DataFrame:
-    return reports.underoptimized_regions(_marts(spark, root).geo())
+    return reports.underoptimized_regions(_marts(spark, root).geo(high_value=False))
 
 
 # -- landed CSV files ----------------------------------------------------------------
@@ -363,11 +363,11 @@ def fact_stream_build(spark: SparkSession, root: str, out_root: str | None = Non
 
 
 def split_payment_orders(spark: SparkSession, root: str) -> DataFrame:
-    return reports.split_payment_orders(_marts(spark, root).fact)
+    return reports.split_payment_orders(_marts(spark, root).fact_base)
 
 
 def installment_interest(spark: SparkSession, root: str) -> DataFrame:
-    return reports.installment_interest(_marts(spark, root).fact)
+    return reports.installment_interest(_marts(spark, root).fact_base)
 
 
 def city_spelling_variants(spark: SparkSession, root: str) -> DataFrame:

@@ -187,23 +187,34 @@ class FinanceMarts:
         return conform(flagged, FACT_SCHEMA)
 
     @cached_property
-    def shared_fact(self) -> DataFrame:
-        """The fact as read by the derived marts.
+    def shared_base(self) -> DataFrame:
+        """Fact rows as read by the derived marts, without depending on the flag.
 
         A fact given to the builder (for example one already written) is used
-        as is. Otherwise the built fact is persisted, because the customer
-        totals, preferred types and regional grain each read it and would
-        otherwise repeat its joins.
+        as is. Otherwise the joined rows are persisted once, because the
+        customer totals, preferred types, method mart and regional grain each
+        read them and would otherwise repeat the joins. Marts that do not use
+        the high-value flag never wait for the payment threshold.
         """
         if self._fact_given:
             return self.fact
-        return self.fact.persist(StorageLevel.MEMORY_AND_DISK)
+        return self.fact_base.persist(StorageLevel.MEMORY_AND_DISK)
+
+    @cached_property
+    def shared_fact(self) -> DataFrame:
+        """The full fact mart over the persisted rows (flag included)."""
+        if self._fact_given:
+            return self.fact
+        flagged = self.shared_base.withColumn(
+            "high_value_order_flag", at_or_above_flag("payment_value", self.payment_threshold.value)
+        )
+        return conform(flagged, FACT_SCHEMA)
 
     # -- customer value -----------------------------------------------------
 
     @cached_property
     def spend_by_type(self) -> DataFrame:
-        return spend_by_customer_type(self.shared_fact)
+        return spend_by_customer_type(self.shared_base)
 
     @cached_property
     def preferred(self) -> DataFrame:
@@ -217,7 +228,7 @@ class FinanceMarts:
         output of the largest aggregation after the fact itself.
         """
         totals = (
-            self.shared_fact.where(non_blank("customer_unique_id"))
+            self.shared_base.where(non_blank("customer_unique_id"))
             .groupBy(*PERSON_KEY)
             .agg(
                 F.sum(to_cents("payment_value")).alias("_cents"),
@@ -254,7 +265,10 @@ class FinanceMarts:
     @cached_property
     def method(self) -> DataFrame:
         """finance_payment_method_summary: per payment type and instalment group."""
-        agg = self.shared_fact.groupBy("payment_type", "installment_group").agg(
+        # One pass over the fact: reuse the persisted rows only if another mart
+        # of this builder already needs them, rather than persisting for one read.
+        source = self.shared_fact if "shared_base" in self.__dict__ else self.fact
+        agg = source.groupBy("payment_type", "installment_group").agg(
             F.count_distinct("order_id").alias("total_orders"),
             money_sum("payment_value").alias("total_payment_value"),
             money_mean("payment_value").alias("avg_payment_value"),
@@ -264,7 +278,7 @@ class FinanceMarts:
 
     # -- regional -----------------------------------------------------------
 
-    def person_weights(self) -> DataFrame:
+    def person_weights(self, high_value: bool = True) -> DataFrame:
         """Per person: number of customer rows and whether any is High Value.
 
         Taken from the customer rows' totals and the segment threshold, which
@@ -273,13 +287,15 @@ class FinanceMarts:
         """
         if "customer" in self.__dict__ and self._customer_given:
             source = self.customer
-            high_value = F.col("customer_value_segment") == F.lit(HIGH_VALUE)
+            is_high = F.col("customer_value_segment") == F.lit(HIGH_VALUE)
         else:
             source = self.customer_totals
-            high_value = F.col("total_payment_value") >= F.lit(float(self.customer_threshold.value))
+            is_high = (
+                F.col("total_payment_value") >= F.lit(float(self.customer_threshold.value)) if high_value else F.lit(False)
+            )
         return source.groupBy("customer_unique_id").agg(
             F.count(F.lit(1)).alias("_locations"),
-            F.max(high_value).alias("_high_value"),
+            F.max(is_high).alias("_high_value"),
         )
 
     def geo_grain(self, approx_orders: bool = False) -> DataFrame:
@@ -295,12 +311,12 @@ class FinanceMarts:
             else F.count_distinct("order_id").alias("_orders")
         )
         return (
-            self.shared_fact.where(non_blank("customer_state"))
+            self.shared_base.where(non_blank("customer_state"))
             .groupBy("customer_state", "customer_city", "customer_unique_id")
             .agg(F.sum(to_cents("payment_value")).alias("_cents"), F.count(F.lit(1)).alias("_rows"), orders)
         )
 
-    def geo(self, fan_out: bool = True) -> DataFrame:
+    def geo(self, fan_out: bool = True, high_value: bool = True) -> DataFrame:
         """finance_geo_payment_summary: per state and city.
 
         With ``fan_out`` (the default) each payment counts once per customer
@@ -317,6 +333,8 @@ class FinanceMarts:
             F.sum("_wrows").alias("_rows"),
             F.count(F.when(F.col("_high_value"), F.col("customer_unique_id"))).alias("high_value_customer_count"),
         )
+        if not high_value:
+            agg = agg.withColumn("high_value_customer_count", F.lit(None).cast("bigint"))
         out = agg.select(
             "customer_state",
             "customer_city",
@@ -328,8 +346,8 @@ class FinanceMarts:
         )
         return conform(out, GEO_SCHEMA)
 
-    def _geo_weighted(self, grain: DataFrame, fan_out: bool) -> DataFrame:
-        weights = self.person_weights()
+    def _geo_weighted(self, grain: DataFrame, fan_out: bool, high_value: bool = True) -> DataFrame:
+        weights = self.person_weights(high_value)
         joined = grain.join(weights, "customer_unique_id", "left")
         k = F.coalesce(F.col("_locations"), F.lit(1)) if fan_out else F.lit(1)
         return joined.select(
@@ -345,7 +363,7 @@ class FinanceMarts:
         order count unions per-person HLL sketches instead of shuffling order
         ids. Money columns keep the fan-out and are exact.
         """
-        weighted = self._geo_weighted(self.geo_grain(approx_orders=True), fan_out=True)
+        weighted = self._geo_weighted(self.geo_grain(approx_orders=True), fan_out=True, high_value=False)
         agg = weighted.groupBy("customer_state", "customer_city").agg(
             F.count("customer_unique_id").alias("approx_customers"),
             F.hll_sketch_estimate(F.hll_union_agg("_orders")).alias("approx_orders"),
@@ -372,7 +390,7 @@ class FinanceMarts:
 
     def release(self) -> None:
         """Drop the cached fact and customer totals once results are written."""
-        for name in ("shared_fact", "customer_totals"):
+        for name in ("shared_base", "customer_totals"):
             if name in self.__dict__:
                 self.__dict__[name].unpersist()
 
