@@ -47,6 +47,29 @@ class MissingRequiredFilesError(RuntimeError):
     """A drop lacks required files; the message names every one of them."""
 
 
+def landing_from_directory(spark: SparkSession, root: str, pattern: str = "*.csv") -> DataFrame:
+    """Delivered CSV files on storage as a landing table.
+
+    Reads ``root/DROP/NAME.csv`` with Spark's binaryFile source, one row per
+    file, and shapes it like ``landing_files``: a stable id hashed from the
+    path, the path relative to ``root`` (``DROP/NAME.csv``), the bytes and the
+    file's modification time as its arrival time.
+    """
+    files = (
+        spark.read.format("binaryFile")
+        .option("pathGlobFilter", pattern)
+        .option("recursiveFileLookup", "true")
+        .load(root)
+    )
+    relative = F.regexp_extract(F.col("path"), r"([^/]+/[^/]+)$", 1)
+    return files.select(
+        F.xxhash64(relative).alias("file_id"),
+        relative.alias("path"),
+        F.col("content"),
+        F.col("modificationTime").alias("landed_at"),
+    )
+
+
 def decoded_files(landing: DataFrame) -> DataFrame:
     """One row per file: ids, drop, table name, chosen encoding and decoded text."""
     path = F.col("path")

@@ -157,3 +157,20 @@ def test_missing_required_files_fail_before_any_write(spark, tmp_path):
         landing.ingest_landing(spark, _drops(spark), out, fail_on_missing=True)
     assert "d2/order_items.csv" in str(err.value) and "d2/geolocation.csv" in str(err.value)
     assert not os.path.exists(out)
+
+
+def test_ingest_from_a_directory_of_csv_files(spark, tmp_path):
+    drops = tmp_path / "incoming"
+    for drop, names in (("d1", landing.REQUIRED_FILES), ("d2", ("customers", "orders"))):
+        (drops / drop).mkdir(parents=True)
+        for name in names:
+            (drops / drop / f"{name}.csv").write_bytes(PAYMENTS_CSV if name == "order_payments" else LATIN1_CSV)
+    files = landing.landing_from_directory(spark, str(drops))
+    assert sorted(r.path for r in files.collect())[0] == "d1/customers.csv"
+    report = {(r.drop, r.table_name): (r.status, r.row_count) for r in landing.ingest_report(files).collect()}
+    assert report[("d1", "order_payments")] == ("written", 3)
+    assert report[("d1", "customers")] == ("written", 2)
+    assert report[("d2", "customers")] == ("failed", None)
+    assert report[("d2", "order_items")] == ("missing", None)
+    rows = landing.payment_rows(files).collect()
+    assert sorted(r.order_id for r in rows) == ["a,3", "a1", "a2"]
