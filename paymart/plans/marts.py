@@ -74,7 +74,7 @@ class FinanceMarts:
 
     def __init__(
         self,
-        inputs: RawInputs,
+        inputs: RawInputs | None,
         *,
         exact: bool = False,
         quantile: float = 0.8,
@@ -103,6 +103,23 @@ class FinanceMarts:
     def load(cls, spark: SparkSession, root: str, **kwargs) -> "FinanceMarts":
         return cls(RawInputs.load(spark, root), **kwargs)
 
+    @classmethod
+    def from_clean(
+        cls,
+        *,
+        payments: DataFrame,
+        orders: DataFrame,
+        customers: DataFrame,
+        item_totals: DataFrame,
+        **kwargs,
+    ) -> "FinanceMarts":
+        """A builder over already cleaned inputs (for example ones kept current by
+        streams): paid payments, one row per order id with its purchase text,
+        one row per customer id, and item totals per order id."""
+        builder = cls(None, **kwargs)
+        builder.__dict__.update(payments=payments, orders=orders, customers=customers, item_totals=item_totals)
+        return builder
+
     # -- thresholds ---------------------------------------------------------
 
     def _threshold(self, df: DataFrame, column: str) -> Threshold:

@@ -1,158 +1,72 @@
 """Maintain the payment fact incrementally from payment, order and item streams.
 
-The three streams are cleaned, reduced to one event schema keyed by order id
-and unioned. A stateful operator (``applyInPandasWithState``) keeps per order
-the chosen order row, the running item and freight totals (in cents) and the
-order's payments; whenever an event for an order arrives it re-emits that
-order's payment rows with a higher version. Payments that arrive before
-their order, and items that arrive late, are therefore corrected by a later
-version. The fact is read back as the latest version of each order, joined
-to the customer snapshot, and flagged with a threshold over the current
-rows. State is one small record per order; for large inputs run the state
-store on RocksDB.
+Two streaming queries share one output folder:
+
+* payments: paid payment rows, cleaned, appended as they arrive (stateless);
+* orders: one streaming aggregation keyed by order id over the order and item
+  streams together. Its state is one row per order -- the chosen order row
+  (the smallest, as the batch cleaning picks it) and the running item and
+  freight totals in cents -- and every micro-batch emits the current row of
+  each order it touched.
+
+The fact is assembled when read: payments joined to the latest emitted row of
+their order and to the customer snapshot, by the same code that builds the
+batch fact, then flagged with a threshold over the current rows. Payments
+that arrive before their order, and items that arrive late, are thereby
+corrected. State size does not depend on how many payments an order has, and
+everything runs in built-in operators.
 """
 
 from __future__ import annotations
 
-import json
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from paymart.functions.columns import (
-    at_or_above_flag,
-    cents_to_money,
-    clean_text,
-    installment_group,
-    parse_purchase_time,
-    purchase_date,
-    purchase_month,
-    to_cents,
-)
-from paymart.operators.cleaning import clean_customers, clean_payments
-from paymart.operators.quantiles import DEFAULT_ACCURACY, approx_threshold, exact_threshold
-from paymart.plans.marts import conform
-from paymart.schemas import FACT_SCHEMA
+from paymart.functions.columns import cents_to_money, clean_text, parse_purchase_time, to_cents
+from paymart.operators.cleaning import clean_customers, paid_payments
+from paymart.operators.quantiles import DEFAULT_ACCURACY
+from paymart.plans.marts import FinanceMarts
 from paymart.sources.raw import read_raw_table
 from paymart.streaming.epochs import read_committed, write_epoch
 from paymart.streaming.sources import table_stream
 
-EVENT_COLUMNS = (
-    "order_id string, kind string, payment_sequential int, payment_type string, payment_installments int, "
-    "payment_value double, customer_id string, order_status string, purchase_text string, "
-    "item_cents bigint, freight_cents bigint"
+PAYMENT_SCHEMA = (
+    "order_id string, payment_sequential int, payment_type string, payment_installments int, payment_value double"
 )
-ROW_SCHEMA = (
-    "order_id string, version bigint, customer_id string, order_status string, purchase_text string, "
-    "payment_sequential int, payment_type string, payment_installments int, payment_value double, "
-    "item_cents bigint, freight_cents bigint"
+ORDER_SCHEMA = (
+    "order_id string, epoch bigint, _order struct<customer_id: string, order_status: string, "
+    "_purchase_text: string>, _item_cents bigint, _freight_cents bigint"
 )
-STATE_SCHEMA = "version bigint, order_json string, item_cents bigint, freight_cents bigint, payments_json string"
-
 
-def _events(payments: DataFrame, orders: DataFrame, items: DataFrame) -> DataFrame:
-    """One event stream from the three cleaned streams."""
-    none = {
-        "payment_sequential": "int",
-        "payment_type": "string",
-        "payment_installments": "int",
-        "payment_value": "double",
-        "customer_id": "string",
-        "order_status": "string",
-        "purchase_text": "string",
-        "item_cents": "bigint",
-        "freight_cents": "bigint",
-    }
 
-    def shape(df: DataFrame, kind: str, present: dict[str, F.Column]) -> DataFrame:
-        cols = [F.col("order_id"), F.lit(kind).alias("kind")]
-        cols += [present.get(name, F.lit(None).cast(t)).alias(name) for name, t in none.items()]
-        return df.select(*cols)
-
-    paid = clean_payments(payments.where(F.col("order_id").isNotNull() & (F.col("order_id") != F.lit(""))))
-    p = shape(paid, "p", {c: F.col(c) for c in ("payment_sequential", "payment_type", "payment_installments", "payment_value")})
-    o = shape(
-        orders.select(
-            clean_text("order_id").alias("order_id"),
+def order_state(orders: DataFrame, items: DataFrame) -> DataFrame:
+    """Streaming aggregate per order id: chosen order row and item totals in cents."""
+    order_events = orders.select(
+        clean_text("order_id").alias("order_id"),
+        F.struct(
             clean_text("customer_id").alias("customer_id"),
             clean_text("order_status").alias("order_status"),
-            F.col("order_purchase_timestamp").cast("string").alias("purchase_text"),
-        ),
-        "o",
-        {c: F.col(c) for c in ("customer_id", "order_status", "purchase_text")},
+            F.col("order_purchase_timestamp").cast("string").alias("_purchase_text"),
+        ).alias("_order"),
+        F.lit(None).cast("bigint").alias("_item"),
+        F.lit(None).cast("bigint").alias("_freight"),
     )
-    i = shape(
-        items.select(
-            clean_text("order_id").alias("order_id"),
-            F.coalesce(to_cents(F.coalesce(F.col("price").try_cast("double"), F.lit(0.0))), F.lit(0)).alias("item_cents"),
-            F.coalesce(to_cents(F.coalesce(F.col("freight_value").try_cast("double"), F.lit(0.0))), F.lit(0)).alias(
-                "freight_cents"
-            ),
+    item_events = items.select(
+        clean_text("order_id").alias("order_id"),
+        F.lit(None).cast(order_events.schema["_order"].dataType).alias("_order"),
+        F.coalesce(to_cents(F.coalesce(F.col("price").try_cast("double"), F.lit(0.0))), F.lit(0)).alias("_item"),
+        F.coalesce(to_cents(F.coalesce(F.col("freight_value").try_cast("double"), F.lit(0.0))), F.lit(0)).alias(
+            "_freight"
         ),
-        "i",
-        {"item_cents": F.col("item_cents"), "freight_cents": F.col("freight_cents")},
-    )
-    return p.unionByName(o).unionByName(i)
-
-
-def _order_key(o):
-    """Repeated order ids keep the smallest row, NULL purchase text first."""
-    return (o[0], o[1], (o[2] is not None, o[2] or ""))
-
-
-def update_order(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Fold an order's new events into its state and emit its current payment rows."""
-    (order_id,) = key
-    if state.exists:
-        version, order_json, item_cents, freight_cents, payments_json = state.get
-        order = json.loads(order_json) if order_json else None
-        payments = json.loads(payments_json)
-    else:
-        version, order, item_cents, freight_cents, payments = 0, None, 0, 0, []
-    for pdf in batches:
-        for ev in pdf.itertuples(index=False):
-            version += 1
-            if ev.kind == "p":
-                value = None if pd.isna(ev.payment_value) else float(ev.payment_value)
-                payments.append(
-                    [int(ev.payment_sequential), ev.payment_type, int(ev.payment_installments), value]
-                )
-            elif ev.kind == "o":
-                row = [ev.customer_id, ev.order_status, None if pd.isna(ev.purchase_text) else ev.purchase_text]
-                if order is None or _order_key(row) < _order_key(order):
-                    order = row
-            else:
-                item_cents += int(ev.item_cents)
-                freight_cents += int(ev.freight_cents)
-    state.update((version, json.dumps(order) if order else None, item_cents, freight_cents, json.dumps(payments)))
-    if not payments:
-        return
-    yield pd.DataFrame(
-        {
-            "order_id": [order_id] * len(payments),
-            "version": [version] * len(payments),
-            "customer_id": [order[0] if order else None] * len(payments),
-            "order_status": [order[1] if order else None] * len(payments),
-            "purchase_text": [order[2] if order else None] * len(payments),
-            "payment_sequential": [p[0] for p in payments],
-            "payment_type": [p[1] for p in payments],
-            "payment_installments": [p[2] for p in payments],
-            "payment_value": [p[3] for p in payments],
-            "item_cents": [item_cents] * len(payments),
-            "freight_cents": [freight_cents] * len(payments),
-        }
     )
-
-
-def fact_rows_stream(payments: DataFrame, orders: DataFrame, items: DataFrame) -> DataFrame:
-    """Streaming versions of each order's payment rows."""
     return (
-        _events(payments, orders, items)
+        order_events.unionByName(item_events)
         .groupBy("order_id")
-        .applyInPandasWithState(update_order, ROW_SCHEMA, STATE_SCHEMA, "update", GroupStateTimeout.NoTimeout)
+        .agg(
+            F.min("_order").alias("_order"),
+            F.sum("_item").alias("_item_cents"),
+            F.sum("_freight").alias("_freight_cents"),
+        )
     )
 
 
@@ -165,20 +79,32 @@ def run_fact_stream(
     timeout_seconds: float | None = None,
 ) -> None:
     """Process every payment, order and item file available now, resuming from
-    the checkpoint under ``out_root``."""
-    rows = fact_rows_stream(
-        table_stream(spark, root, "order_payments", max_files_per_trigger),
+    the checkpoints under ``out_root``."""
+    base = out_root.rstrip("/")
+    payments = paid_payments(table_stream(spark, root, "order_payments", max_files_per_trigger))
+    pay_query = (
+        payments.writeStream.foreachBatch(lambda df, epoch: write_epoch({"payments": df}, f"{base}/payments", epoch))
+        .option("checkpointLocation", f"{base}/payments/_checkpoint")
+        .trigger(availableNow=True)
+        .start()
+    )
+    pay_query.awaitTermination(timeout_seconds)
+    state = order_state(
         table_stream(spark, root, "shop_orders", max_files_per_trigger),
         table_stream(spark, root, "order_items", max_files_per_trigger),
     )
-    query = (
-        rows.writeStream.outputMode("update")
-        .foreachBatch(lambda df, epoch: write_epoch({"rows": df}, out_root, epoch))
-        .option("checkpointLocation", f"{out_root.rstrip('/')}/_checkpoint")
+    order_query = (
+        state.writeStream.outputMode("update")
+        .foreachBatch(
+            lambda df, epoch: write_epoch(
+                {"orders": df.withColumn("epoch", F.lit(epoch).cast("bigint"))}, f"{base}/orders", epoch
+            )
+        )
+        .option("checkpointLocation", f"{base}/orders/_checkpoint")
         .trigger(availableNow=True)
         .start()
     )
-    query.awaitTermination(timeout_seconds)
+    order_query.awaitTermination(timeout_seconds)
 
 
 def current_fact(
@@ -190,43 +116,34 @@ def current_fact(
     quantile: float = 0.8,
     accuracy: int = DEFAULT_ACCURACY,
 ) -> DataFrame:
-    """The fact as of the committed micro-batches: latest version per order."""
-    rows = read_committed(spark, out_root, "rows", ROW_SCHEMA)
-    latest = Window.partitionBy("order_id")
-    current = rows.withColumn("_v", F.max("version").over(latest)).where(F.col("version") == F.col("_v"))
-    cust = clean_customers(customers).withColumnRenamed("customer_id", "_cust_id")
-    joined = current.join(cust, (F.col("customer_id") == F.col("_cust_id")), "left")
-    parsed = parse_purchase_time("purchase_text")
-    item = cents_to_money(F.coalesce(F.col("item_cents"), F.lit(0)))
-    freight = cents_to_money(F.coalesce(F.col("freight_cents"), F.lit(0)))
-    base = joined.select(
+    """The fact as of the committed micro-batches."""
+    base = out_root.rstrip("/")
+    payments = read_committed(spark, f"{base}/payments", "payments", PAYMENT_SCHEMA)
+    emitted = read_committed(spark, f"{base}/orders", "orders", ORDER_SCHEMA)
+    latest = Window.partitionBy("order_id").orderBy(F.desc("epoch"))
+    orders_now = emitted.withColumn("_n", F.row_number().over(latest)).where(F.col("_n") == 1)
+    orders = orders_now.where(F.col("_order").isNotNull()).select(
         "order_id",
-        "customer_id",
-        "customer_unique_id",
-        "customer_city",
-        "customer_state",
-        "order_status",
-        purchase_date("purchase_text", parsed).alias("order_purchase_date"),
-        purchase_month("purchase_text", parsed).alias("order_purchase_month"),
-        "payment_sequential",
-        "payment_type",
-        "payment_installments",
-        installment_group("payment_installments").alias("installment_group"),
-        F.coalesce(F.col("payment_value"), F.lit(0.0)).alias("payment_value"),
-        item.alias("price"),
-        freight.alias("freight_value"),
-        item.alias("total_item_value"),
-        freight.alias("total_freight_value"),
-        cents_to_money(F.coalesce(F.col("item_cents"), F.lit(0)) + F.coalesce(F.col("freight_cents"), F.lit(0))).alias(
-            "total_order_value"
-        ),
-    ).persist()
-    threshold = (
-        exact_threshold(base, "payment_value", quantile, accuracy=accuracy)
-        if exact
-        else approx_threshold(base, "payment_value", quantile, accuracy)
+        F.col("_order.customer_id").alias("customer_id"),
+        F.col("_order.order_status").alias("order_status"),
+        parse_purchase_time(F.col("_order._purchase_text")).alias("order_purchase_timestamp"),
+        F.col("_order._purchase_text").alias("_purchase_text"),
+    )
+    item_totals = orders_now.where(F.col("_item_cents").isNotNull()).select(
+        "order_id",
+        cents_to_money("_item_cents").alias("total_item_value"),
+        cents_to_money("_freight_cents").alias("total_freight_value"),
+    )
+    builder = FinanceMarts.from_clean(
+        payments=payments,
+        orders=orders,
+        customers=clean_customers(customers),
+        item_totals=item_totals,
+        exact=exact,
+        quantile=quantile,
+        accuracy=accuracy,
     )
-    return conform(base.withColumn("high_value_order_flag", at_or_above_flag("payment_value", threshold.value)), FACT_SCHEMA)
+    return builder.fact
 
 
 def build_fact_stream(spark: SparkSession, root: str, out_root: str, *, exact: bool = False) -> DataFrame:
