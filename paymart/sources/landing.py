@@ -161,26 +161,45 @@ def payment_rows(landing: DataFrame) -> DataFrame:
 
 
 def ingest_report(landing: DataFrame) -> DataFrame:
-    """Per drop and known table: written, failed, missing or skipped, and rows."""
+    """Per drop and known table: written, failed, missing or skipped, and rows.
+
+    One aggregation per drop carries a presence flag and a record count per
+    known table name, so its size does not depend on how many files a drop
+    holds; the grid of drops and names is then unpivoted.
+    """
     files = split_files(landing).select("drop", "table_name", F.size("records").cast("bigint").alias("n"))
-    per_drop = files.groupBy("drop").agg(F.collect_set("table_name").alias("_present"))
-    complete = F.forall(F.array(*[F.lit(r) for r in REQUIRED_FILES]), lambda r: F.array_contains("_present", r))
+    per_drop = files.groupBy("drop").agg(
+        *[F.max(F.col("table_name") == F.lit(n)).alias(f"_has_{i}") for i, n in enumerate(KNOWN_FILES)],
+        *[F.sum(F.when(F.col("table_name") == F.lit(n), F.col("n"))).alias(f"_rows_{i}") for i, n in enumerate(KNOWN_FILES)],
+    )
+    complete = F.lit(True)
+    for i, n in enumerate(KNOWN_FILES):
+        if n in REQUIRED_FILES:
+            complete = complete & F.col(f"_has_{i}")
     grid = per_drop.select(
         "drop",
         complete.alias("_complete"),
-        F.explode(F.array(*[F.lit(n) for n in KNOWN_FILES])).alias("table_name"),
-        "_present",
+        F.inline(
+            F.array(
+                *[
+                    F.struct(
+                        F.lit(n).alias("table_name"),
+                        F.col(f"_has_{i}").alias("_present"),
+                        F.col(f"_rows_{i}").alias("_rows"),
+                    )
+                    for i, n in enumerate(KNOWN_FILES)
+                ]
+            )
+        ),
     )
-    counts = files.groupBy("drop", "table_name").agg(F.sum("n").alias("_rows"))
     required = F.col("table_name").isin(*REQUIRED_FILES)
-    present = F.array_contains("_present", F.col("table_name"))
     status = (
-        F.when(present & F.col("_complete"), F.lit("written"))
-        .when(present, F.lit("failed"))
+        F.when(F.col("_present") & F.col("_complete"), F.lit("written"))
+        .when(F.col("_present"), F.lit("failed"))
         .when(required, F.lit("missing"))
         .otherwise(F.lit("skipped"))
     )
-    return grid.join(counts, ["drop", "table_name"], "left").select(
+    return grid.select(
         "drop",
         "table_name",
         status.alias("status"),
