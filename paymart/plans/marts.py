@@ -25,7 +25,6 @@ from paymart.functions.columns import (
     HIGH_VALUE,
     at_or_above_flag,
     cents_to_money,
-    clean_text,
     installment_group,
     money_mean,
     money_sum,

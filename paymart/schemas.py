@@ -109,12 +109,3 @@ UNSIGNED_32_COLUMNS = (
 )
 UNSIGNED_8_COLUMNS = ("high_value_order_flag",)
 UNSIGNED_RANGES = {"unsigned_32": 4294967295, "unsigned_8": 255}
-
-# Warehouse column types for the JDBC reload (Derby / ANSI SQL spelling).
-SQL_TYPES = {
-    T.StringType(): "VARCHAR(1024)",
-    T.IntegerType(): "BIGINT",
-    T.LongType(): "BIGINT",
-    T.DoubleType(): "DOUBLE",
-    T.DateType(): "DATE",
-}
