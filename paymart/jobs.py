@@ -262,16 +262,27 @@ def landing_ingest(spark: SparkSession, root: str, out_root: str | None = None)
 # -- refresh, checks and sinks -------------------------------------------------------
 
 
-def _refreshed(spark: SparkSession, root: str, out_root: str | None = None):
+def _refreshed(spark: SparkSession, root: str, out_root: str | None = None, warehouse_url: str | None = None):
     from paymart.plans.refresh import build_and_publish
     from paymart.session import work_dir
 
-    return build_and_publish(spark, root, out_root or work_dir(spark, "marts"))
+    return build_and_publish(spark, root, out_root or work_dir(spark, "marts"), warehouse_url=warehouse_url)
 
 
-def finance_refresh(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
-    """Build, check, write and commit the four marts; report rows per mart."""
-    return _refreshed(spark, root, out_root).counts_frame(spark)
+def _local_warehouse_url() -> str:
+    """A Derby database held in memory by this application's JVM; no server,
+    visible only to this application."""
+    import uuid
+
+    return f"jdbc:derby:memory:paymart_{uuid.uuid4().hex[:12]};create=true"
+
+
+def finance_refresh(
+    spark: SparkSession, root: str, out_root: str | None = None, warehouse_url: str | None = None
+) -> DataFrame:
+    """Build, check, write and commit the four marts, reload the warehouse
+    (by default a local in-memory one) and report rows per mart."""
+    return _refreshed(spark, root, out_root, warehouse_url or _local_warehouse_url()).counts_frame(spark)
 
 
 def marts_non_empty(spark: SparkSession, root: str) -> DataFrame:
@@ -323,13 +334,9 @@ def warehouse_refresh(
     Without a URL this uses a Derby database held in memory by the Spark
     driver's JVM (visible only to this application), which suits local runs.
     """
-    import uuid
+    from paymart.plans.refresh import checked_reload
 
-    from paymart.sinks.jdbc import reload_tables
-
-    url = url or f"jdbc:derby:memory:paymart_{uuid.uuid4().hex[:12]};create=true"
-    m = _marts(spark, root)
-    return reload_tables(spark, m.marts(), url, properties)
+    return checked_reload(spark, _marts(spark, root).marts(), url or _local_warehouse_url(), properties)
 
 
 # -- streaming -----------------------------------------------------------------------

@@ -9,7 +9,7 @@ they belong to.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from paymart.functions import csv_text as C
@@ -226,9 +226,11 @@ def ingest_landing(
     Required files are checked for every drop before anything is written.
     With ``fail_on_missing`` one error names every missing required file and
     nothing is written; otherwise incomplete drops are reported as failed and
-    only complete drops are written. Each table is one versioned write
-    partitioned by drop (see ``paymart.sinks.versioned``), committed together
-    once all are written.
+    only complete drops are written. Each table is one write partitioned by
+    drop into a new run folder; once all are written, one append to the
+    landing manifest records (run, table, drop, rows) for every written drop.
+    A drop's table is replaced by the latest run that landed that drop (see
+    ``read_landed``); other drops keep their earlier runs.
     """
     report = ingest_report(landing).persist()
     missing = report.where(F.col("status") == F.lit("missing")).select(
@@ -245,20 +247,57 @@ def ingest_landing(
     records = file_records(files).persist()
     columns_by_table = _columns_by_table(files)
     run_id = run_id or versioned.new_run_id()
-    counts = {}
+    written = []
     for table in KNOWN_FILES:
         columns = columns_by_table.get(table)
         if not columns:
             continue
         rows = _landed_table(records.where(F.col("table_name") == F.lit(table)), table, columns)
         versioned.write_version(rows, out_root, table, run_id, partition_by=("drop",))
-        counts[table] = spark.read.parquet(versioned.version_path(out_root, table, run_id)).count()
-    if counts:
-        versioned.commit(spark, out_root, run_id, counts)
+        written.append(table)
+    if written:
+        manifest = report.where((F.col("status") == F.lit("written")) & F.col("table_name").isin(*written)).select(
+            F.lit(run_id).alias("run_id"),
+            "table_name",
+            "drop",
+            F.concat(
+                F.lit(out_root.rstrip("/") + "/"), "table_name", F.lit(f"/run={run_id}")
+            ).alias("run_path"),
+            "row_count",
+        )
+        manifest.coalesce(1).write.mode("append").parquet(f"{out_root.rstrip('/')}/_landed")
     records.unpersist()
     return report
 
 
+LANDED_SCHEMA = "run_id string, table_name string, drop string, run_path string, row_count bigint"
+
+
+def landed_drops(spark: SparkSession, out_root: str) -> DataFrame:
+    """Current (latest landed) run of every table and drop under ``out_root``."""
+    manifest = spark.read.schema(LANDED_SCHEMA).parquet(f"{out_root.rstrip('/')}/_landed")
+    latest = Window.partitionBy("table_name", "drop").orderBy(F.desc("run_id"))
+    return manifest.withColumn("_n", F.row_number().over(latest)).where(F.col("_n") == 1).drop("_n")
+
+
+def read_landed(spark: SparkSession, out_root: str, table: str) -> DataFrame:
+    """A landed table: for each drop, the rows of the latest run that landed it."""
+    current = landed_drops(spark, out_root).where(F.col("table_name") == F.lit(table)).collect()
+    if not current:
+        raise FileNotFoundError(f"no landed drops of '{table}' under {out_root}")
+    by_run: dict[str, list[str]] = {}
+    for r in current:
+        by_run.setdefault(r["run_path"], []).append(f"{r['run_path']}/drop={r['drop']}")
+    frames = [
+        spark.read.option("basePath", run_path).option("mergeSchema", "true").parquet(*paths)
+        for run_path, paths in sorted(by_run.items())
+    ]
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f, allowMissingColumns=True)
+    return out
+
+
 def _columns_by_table(files: DataFrame) -> dict[str, list[str]]:
     """Column names per table in first-seen header order (a small metadata pull)."""
     names = (

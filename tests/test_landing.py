@@ -13,7 +13,6 @@ import pytest
 from helpers import data_dir, duck
 
 from paymart.sources import landing
-from paymart.sinks import versioned
 
 TOKENS = set(landing.C.MISSING_VALUE_TOKENS)
 
@@ -143,14 +142,27 @@ def test_ingest_report_and_written_tables(spark, tmp_path):
 
     out = str(tmp_path / "raw")
     landing.ingest_landing(spark, df, out)
-    customers = versioned.read_current(spark, out, "customers")
+    customers = landing.read_landed(spark, out, "customers")
     cities = sorted((r.drop, r.customer_city or "") for r in customers.collect())
     assert cities == [("d1", ""), ("d1", "São Paulo")]
     assert customers.where("customer_city IS NULL").count() == 1
-    payments = versioned.read_current(spark, out, "order_payments")
+    payments = landing.read_landed(spark, out, "order_payments")
     assert payments.count() == 3 and set(r.drop for r in payments.collect()) == {"d1"}
 
 
+def test_later_runs_replace_only_their_drops(spark, tmp_path):
+    out = str(tmp_path / "raw")
+    first = [(f"d1/{n}.csv", SIMPLE) for n in landing.REQUIRED_FILES]
+    second = [(f"d3/{n}.csv", SIMPLE) for n in landing.REQUIRED_FILES]
+    landing.ingest_landing(spark, _made_up_landing(spark, first), out)
+    landing.ingest_landing(spark, _made_up_landing(spark, second), out)
+    # d1 delivered again with two rows instead of one
+    again = [(f"d1/{n}.csv", SIMPLE + b"3,4\n") for n in landing.REQUIRED_FILES]
+    landing.ingest_landing(spark, _made_up_landing(spark, again), out)
+    rows = landing.read_landed(spark, out, "orders")
+    assert sorted((r.drop, r.h1) for r in rows.collect()) == [("d1", "1"), ("d1", "3"), ("d3", "1")]
+
+
 def test_missing_required_files_fail_before_any_write(spark, tmp_path):
     out = str(tmp_path / "raw")
     with pytest.raises(landing.MissingRequiredFilesError) as err:
