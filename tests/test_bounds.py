@@ -54,3 +54,26 @@ def test_reconciliation_and_ranges(spark, scale):
     names = {r.table_name for r in violations.collect()}
     assert len(names) == 4 and violations.count() == 51
     assert all(r.ok for r in jobs.marts_non_empty(spark, root).collect())
+
+
+def test_exact_marts_ignore_row_order_and_partitioning(spark):
+    from paymart.sources.raw import RawInputs
+
+    root = data_dir("odd")
+    base = FinanceMarts.load(spark, root, exact=True)
+    raw = base.inputs
+    shuffled = RawInputs(
+        customers=raw.customers.orderBy(F.rand(7)).repartition(5),
+        orders=raw.orders.orderBy(F.rand(8)).repartition(3),
+        payments=raw.payments.orderBy(F.rand(9)).repartition(11),
+        items=raw.items.orderBy(F.rand(10)).repartition(2),
+    )
+    previous = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "3")
+    try:
+        other = FinanceMarts(shuffled, exact=True)
+        for name, df in base.marts().items():
+            got = other.marts()[name]
+            assert df.exceptAll(got).count() == 0 and got.exceptAll(df).count() == 0, name
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", previous)
