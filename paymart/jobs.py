@@ -285,6 +285,13 @@ def finance_refresh(
     return _refreshed(spark, root, out_root, warehouse_url or _local_warehouse_url()).counts_frame(spark)
 
 
+def mart_row_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Rows per built mart, without judging them."""
+    from paymart.plans import checks
+
+    return checks.mart_row_counts(_marts(spark, root).marts())
+
+
 def marts_non_empty(spark: SparkSession, root: str) -> DataFrame:
     """Rows per built mart and ok flags; raises naming any empty mart."""
     from paymart.plans import checks

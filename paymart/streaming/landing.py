@@ -17,9 +17,10 @@ def ingest_batch(batch: DataFrame, out_root: str, epoch_id: int) -> None:
 
     Each table name present in the batch becomes one write, partitioned by
     drop, with the columns of the batch's headers for that table (a small
-    metadata pull). Files are processed in landed_at order within the batch.
+    metadata pull). Each task takes its files in landed_at order; no shuffle
+    is spent on ordering, since appended rows carry no order.
     """
-    files = split_files(batch.orderBy("landed_at")).persist()
+    files = split_files(batch.sortWithinPartitions("landed_at")).persist()
     records = file_records(files)
     names = (
         files.select("table_name", F.posexplode("header").alias("pos", "name"))
