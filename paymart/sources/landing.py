@@ -288,10 +288,11 @@ def read_landed(spark: SparkSession, out_root: str, table: str) -> DataFrame:
     by_run: dict[str, list[str]] = {}
     for r in current:
         by_run.setdefault(r["run_path"], []).append(f"{r['run_path']}/drop={r['drop']}")
-    frames = [
-        spark.read.option("basePath", run_path).option("mergeSchema", "true").parquet(*paths)
-        for run_path, paths in sorted(by_run.items())
-    ]
+    with versioned.text_partition_values(spark):
+        frames = [
+            spark.read.option("basePath", run_path).option("mergeSchema", "true").parquet(*paths)
+            for run_path, paths in sorted(by_run.items())
+        ]
     out = frames[0]
     for f in frames[1:]:
         out = out.unionByName(f, allowMissingColumns=True)

@@ -72,4 +72,7 @@ def read_committed(
         paths = []
     if not paths:
         return spark.createDataFrame([], schema)
-    return spark.read.option("mergeSchema", "true").parquet(*paths)
+    from paymart.sinks.versioned import text_partition_values
+
+    with text_partition_values(spark):
+        return spark.read.option("mergeSchema", "true").parquet(*paths)

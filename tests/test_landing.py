@@ -163,6 +163,14 @@ def test_later_runs_replace_only_their_drops(spark, tmp_path):
     assert sorted((r.drop, r.h1) for r in rows.collect()) == [("d1", "1"), ("d1", "3"), ("d3", "1")]
 
 
+def test_numeric_drop_names_stay_text(spark, tmp_path):
+    out = str(tmp_path / "raw")
+    files = [(f"0001/{n}.csv", SIMPLE) for n in landing.REQUIRED_FILES]
+    landing.ingest_landing(spark, _made_up_landing(spark, files), out)
+    rows = landing.read_landed(spark, out, "orders").collect()
+    assert [r.drop for r in rows] == ["0001"]
+
+
 def test_missing_required_files_fail_before_any_write(spark, tmp_path):
     out = str(tmp_path / "raw")
     with pytest.raises(landing.MissingRequiredFilesError) as err:
