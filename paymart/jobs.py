@@ -79,28 +79,62 @@ def raw_tables_scan(spark: SparkSession, root: str) -> DataFrame:
 # -- marts ---------------------------------------------------------------------------
 
 
-def mart_order_payments(spark: SparkSession, root: str) -> DataFrame:
-    return _marts(spark, root).fact
+def _written(spark: SparkSession, df: DataFrame, name: str, out_root: str | None) -> DataFrame:
+    """Write one mart, clustered by its sort key, as a new committed version
+    (replacing the previous one for readers) and return it read back."""
+    from paymart.schemas import SORT_KEYS
+    from paymart.session import work_dir
+    from paymart.sinks import versioned
+    from paymart.sinks.clustered import cluster_by
+
+    out_root = out_root or work_dir(spark, "marts")
+    run_id = versioned.new_run_id()
+    path = versioned.write_version(cluster_by(df, SORT_KEYS[name]), out_root, name, run_id)
+    written = spark.read.parquet(path)
+    versioned.commit(spark, out_root, run_id, {name: written.count()})
+    return written
+
+
+def mart_order_payments(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
+    """Build the payment fact, write it as Parquet and return the written mart."""
+    from paymart.schemas import FACT_MART
+
+    return _written(spark, _marts(spark, root).fact, FACT_MART, out_root)
 
 
 def mart_order_payments_exact(spark: SparkSession, root: str) -> DataFrame:
     return _marts(spark, root, exact=True).fact
 
 
-def mart_customer_value(spark: SparkSession, root: str) -> DataFrame:
-    return _marts(spark, root).customer
+def mart_customer_value(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
+    """Build the customer value mart, write it as Parquet and return the written mart."""
+    from paymart.schemas import CUSTOMER_MART
+
+    m = _marts(spark, root)
+    written = _written(spark, m.customer, CUSTOMER_MART, out_root)
+    m.release()
+    return written
 
 
 def mart_customer_value_exact(spark: SparkSession, root: str) -> DataFrame:
     return _marts(spark, root, exact=True).customer
 
 
-def mart_payment_method(spark: SparkSession, root: str) -> DataFrame:
-    return _marts(spark, root).method
+def mart_payment_method(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
+    """Build the payment method mart, write it as Parquet and return the written mart."""
+    from paymart.schemas import METHOD_MART
+
+    return _written(spark, _marts(spark, root).method, METHOD_MART, out_root)
 
 
-def mart_geo_payments(spark: SparkSession, root: str) -> DataFrame:
-    return _marts(spark, root).geo(fan_out=True)
+def mart_geo_payments(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
+    """Build the regional mart (fan-out kept), write it as Parquet and return the written mart."""
+    from paymart.schemas import GEO_MART
+
+    m = _marts(spark, root)
+    written = _written(spark, m.geo(fan_out=True), GEO_MART, out_root)
+    m.release()
+    return written
 
 
 def mart_geo_payments_per_person(spark: SparkSession, root: str) -> DataFrame:

@@ -9,10 +9,6 @@ from paymart.plans.marts import FinanceMarts
 FORBIDDEN = ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin", "PythonUDF")
 
 PLANNED = [
-    "mart_order_payments",
-    "mart_customer_value",
-    "mart_payment_method",
-    "mart_geo_payments",
     "mart_geo_payments_per_person",
     "geo_distinct_approx",
     "revenue_by_payment_type",
@@ -42,6 +38,15 @@ def test_no_python_or_all_pairs_operators(spark, name):
         assert op not in plan, f"{name} plans {op}"
 
 
+@pytest.mark.parametrize("mart", ["fact", "customer", "method", "geo"])
+def test_mart_builder_plans(spark, mart):
+    m = FinanceMarts.load(spark, data_dir("sf0.01"))
+    df = m.geo() if mart == "geo" else getattr(m, mart)
+    plan = _plan(df)
+    for op in FORBIDDEN:
+        assert op not in plan, f"{mart} plans {op}"
+
+
 def test_fact_scans_are_pruned_and_filtered(spark):
     plan = _plan(FinanceMarts.load(spark, data_dir("sf0.01")).fact)
     payments_scan = [line for line in plan.splitlines() if "order_payments" in line and "FileScan" in line]
