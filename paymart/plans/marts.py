@@ -37,6 +37,7 @@ from paymart.functions.columns import (
 from paymart.operators.cleaning import clean_customers, clean_orders, order_item_totals, paid_payments
 from paymart.operators.preference import preferred_payment_type, spend_by_customer_type
 from paymart.operators.quantiles import DEFAULT_ACCURACY, Threshold, approx_threshold, exact_threshold
+from paymart.operators.skew import hot_keys, repeat_rows, salt_rows
 from paymart.schemas import (
     CUSTOMER_MART,
     CUSTOMER_SCHEMA,
@@ -82,11 +83,13 @@ class FinanceMarts:
         customer_threshold: Threshold | None = None,
         fact: DataFrame | None = None,
         customer: DataFrame | None = None,
+        skew_partitions: int | None = None,
     ):
         self.inputs = inputs
         self.exact = exact
         self.quantile = quantile
         self.accuracy = accuracy
+        self._skew_partitions = skew_partitions
         if payment_threshold is not None:
             self.__dict__["payment_threshold"] = payment_threshold
         if customer_threshold is not None:
@@ -140,6 +143,14 @@ class FinanceMarts:
         """80th percentile of the customer rows' total payment value."""
         return self._threshold(self.customer_totals, "total_payment_value")
 
+    @property
+    def skew_partitions(self) -> int:
+        """Partitions a hot key is measured against (default: the session's
+        shuffle partitions)."""
+        if self._skew_partitions:
+            return self._skew_partitions
+        return int(self.orders.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
     # -- cleaned inputs -----------------------------------------------------
 
     @cached_property
@@ -164,11 +175,21 @@ class FinanceMarts:
     def fact_base(self) -> DataFrame:
         """Payments joined to order, customer and item totals; no flag yet."""
         by_order = self.payments.join(self.orders, "order_id", "left").join(self.item_totals, "order_id", "left")
-        customers = self.customers.withColumnRenamed("customer_id", "_cust_id")
+        # Accounts with more than one partition's share of orders are salted:
+        # their payments spread over several partitions by order id, and their
+        # customer row is repeated once per salt.
+        hot = hot_keys(self.orders.select("customer_id"), "customer_id", self.skew_partitions)
+        salted = salt_rows(by_order, F.col("customer_id"), F.col("order_id"), hot, "_salt")
+        customers = repeat_rows(
+            self.customers.withColumnRenamed("customer_id", "_cust_id"), F.col("_cust_id"), hot, "_cust_salt"
+        )
+        # Payments whose order is unknown have no customer id; spread them by order id.
         spread_key = F.coalesce(F.col("customer_id"), F.concat(F.lit("\u0000"), F.col("order_id")))
-        joined = by_order.withColumn("_cust_key", spread_key).join(
+        joined = salted.withColumn("_cust_key", spread_key).join(
             customers,
-            (F.col("_cust_key") == F.col("_cust_id")) & F.col("customer_id").isNotNull(),
+            (F.col("_cust_key") == F.col("_cust_id"))
+            & (F.col("_salt") == F.col("_cust_salt"))
+            & F.col("customer_id").isNotNull(),
             "left",
         )
         item_value = F.coalesce(F.col("total_item_value"), F.lit(0.0))

@@ -58,7 +58,8 @@ def skewed(spark):
     ):
         con.register(f"{name}_df", df.toPandas())
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM {name}_df")
-    return FinanceMarts(inputs, exact=True), con
+    # measured against 64 partitions, each hot account (a ninth of all orders) gets eight salts
+    return FinanceMarts(inputs, exact=True, skew_partitions=64), con
 
 
 @pytest.mark.parametrize(
@@ -94,8 +95,21 @@ def test_hot_person_fans_out_once_per_location(skewed):
         assert r.total_payment_value == pytest.approx(3 * per_person[r.customer_city])
 
 
-def test_mart_plans_have_no_single_partition_exchange(skewed):
+def test_mart_plans_gather_only_partial_aggregates(skewed):
+    """A single-partition exchange may only collect one partial global count per task."""
     marts, _ = skewed
     for df in (marts.fact, marts.customer, marts.method, marts.geo()):
-        plan = df._jdf.queryExecution().executedPlan().toString()
-        assert "SinglePartition" not in plan
+        lines = [line for line in df._jdf.queryExecution().executedPlan().toString().splitlines() if line.strip()]
+        for i, line in enumerate(lines):
+            if "SinglePartition" in line:
+                assert "HashAggregate(keys=[]" in lines[i + 1], lines[i + 1]
+
+
+def test_hot_accounts_are_salted(skewed):
+    from paymart.operators.skew import hot_keys
+
+    marts, _ = skewed
+    hot = {r._hot_key: r._salts for r in hot_keys(marts.orders.select("customer_id"), "customer_id", 64).collect()}
+    assert hot == {"hot0": 8, "hot1": 8, "hot2": 8}
+    plan = marts.fact._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan
