@@ -25,6 +25,7 @@ from paymart.functions.columns import (
     HIGH_VALUE,
     at_or_above_flag,
     cents_to_money,
+    clean_text,
     installment_group,
     money_mean,
     money_sum,
@@ -151,6 +152,14 @@ class FinanceMarts:
             return self._skew_partitions
         return int(self.orders.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
+    def _order_accounts(self) -> DataFrame:
+        """The account of every order row, for finding hot accounts. Read from
+        the raw orders when available, so it does not wait for their
+        de-duplication; repeated rows barely move the counts."""
+        if self.inputs is not None:
+            return self.inputs.orders.select(clean_text("customer_id").alias("customer_id"))
+        return self.orders.select("customer_id")
+
     # -- cleaned inputs -----------------------------------------------------
 
     @cached_property
@@ -178,7 +187,7 @@ class FinanceMarts:
         # Accounts with more than one partition's share of orders are salted:
         # their payments spread over several partitions by order id, and their
         # customer row is repeated once per salt.
-        hot = hot_keys(self.orders.select("customer_id"), "customer_id", self.skew_partitions)
+        hot = hot_keys(self._order_accounts(), "customer_id", self.skew_partitions)
         salted = salt_rows(by_order, F.col("customer_id"), F.col("order_id"), hot, "_salt")
         customers = repeat_rows(
             self.customers.withColumnRenamed("customer_id", "_cust_id"), F.col("_cust_id"), hot, "_cust_salt"
