@@ -1,32 +1,52 @@
-"""Hot keys: find them with a bounded result, and salt joins on them.
-
-A key is hot when it holds more than one partition's share of the rows
-(count * partitions > total). At most ``partitions`` keys can qualify, so
-the hot-key table has a proven size bound and may be broadcast. Each hot key
-gets a number of salts proportional to its size, so its rows spread over
-about as many partitions as its share needs; the matching rows of the
-(unique-keyed) other side are repeated once per salt, which adds at most
-about twice ``partitions`` rows.
+"""Hot keys: find them cheaply with a bounded result, and salt joins on them.
+
+A key is hot when it holds more than about half a partition's share of the
+rows. Hot keys are found from a seeded random sample of about
+``SAMPLE_ROWS_PER_PARTITION * partitions`` rows, counted per key, so finding
+them costs one column count and a tiny shuffle; fewer than
+``2 * partitions`` keys can qualify, so the list has a proven size bound and
+may be broadcast. The sample only decides which keys are split: every row of
+every key is still joined, so results never depend on it.
+
+Each hot key gets a number of salts proportional to its estimated share, so
+its rows spread over about as many partitions as that share needs; the
+matching rows of the (unique-keyed) other side are repeated once per salt.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+import math
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+SAMPLE_ROWS_PER_PARTITION = 200
+SAMPLE_SEED = 17
 
-def hot_keys(keys: DataFrame, key: str, partitions: int) -> DataFrame:
-    """Keys of ``keys`` holding more than 1/partitions of its rows, with their salt counts.
 
-    The result has at most ``partitions`` rows. It is lazy: the total is a
-    scalar subquery and the counts a map-side-combined aggregation.
-    """
-    counts = keys.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
-    total = keys.agg(F.count(F.lit(1))).scalar()
-    return counts.where(F.col("_n") * F.lit(partitions) > total).select(
-        F.col(key).alias("_hot_key"),
-        F.ceil(F.col("_n") * F.lit(partitions) / total).cast("int").alias("_salts"),
+def hot_keys(keys: DataFrame, key: str, partitions: int) -> list[tuple[str, int]]:
+    """(key, salts) for the keys of ``keys`` that hold more than about half of
+    one partition's share of its rows; fewer than 2 * partitions pairs."""
+    column = F.col(key)
+    present = keys.where(column.isNotNull())
+    total = present.count()
+    if total == 0 or partitions <= 1:
+        return []
+    fraction = min(1.0, SAMPLE_ROWS_PER_PARTITION * partitions / total)
+    sample = present if fraction >= 1.0 else present.sample(fraction=fraction, seed=SAMPLE_SEED)
+    expected = total * fraction
+    counted = (
+        sample.groupBy(column.alias("k"))
+        .agg(F.count(F.lit(1)).alias("n"))
+        .where(F.col("n") * F.lit(2 * partitions) > F.lit(expected))
+        .collect()
     )
+    return [(r["k"], max(1, math.ceil(r["n"] * partitions / expected))) for r in counted]
+
+
+def hot_table(spark: SparkSession, pairs: list[tuple[str, int]]) -> DataFrame:
+    """The hot keys as a small DataFrame (_hot_key, _salts) for broadcasting."""
+    return spark.createDataFrame(pairs, "_hot_key string, _salts int")
 
 
 def salt_rows(df: DataFrame, key: Column, spread_by: Column, hot: DataFrame, salt: str) -> DataFrame:

@@ -38,7 +38,7 @@ from paymart.functions.columns import (
 from paymart.operators.cleaning import clean_customers, clean_orders, order_item_totals, paid_payments
 from paymart.operators.preference import preferred_payment_type, spend_by_customer_type
 from paymart.operators.quantiles import DEFAULT_ACCURACY, Threshold, approx_threshold, exact_threshold
-from paymart.operators.skew import hot_keys, repeat_rows, salt_rows
+from paymart.operators.skew import hot_keys, hot_table, repeat_rows, salt_rows
 from paymart.schemas import (
     CUSTOMER_MART,
     CUSTOMER_SCHEMA,
@@ -183,24 +183,8 @@ class FinanceMarts:
     @cached_property
     def fact_base(self) -> DataFrame:
         """Payments joined to order, customer and item totals; no flag yet."""
-        by_order = self.payments.join(self.orders, "order_id", "left").join(self.item_totals, "order_id", "left")
-        # Accounts with more than one partition's share of orders are salted:
-        # their payments spread over several partitions by order id, and their
-        # customer row is repeated once per salt.
-        hot = hot_keys(self._order_accounts(), "customer_id", self.skew_partitions)
-        salted = salt_rows(by_order, F.col("customer_id"), F.col("order_id"), hot, "_salt")
-        customers = repeat_rows(
-            self.customers.withColumnRenamed("customer_id", "_cust_id"), F.col("_cust_id"), hot, "_cust_salt"
-        )
-        # Payments whose order is unknown have no customer id; spread them by order id.
-        spread_key = F.coalesce(F.col("customer_id"), F.concat(F.lit("\u0000"), F.col("order_id")))
-        joined = salted.withColumn("_cust_key", spread_key).join(
-            customers,
-            (F.col("_cust_key") == F.col("_cust_id"))
-            & (F.col("_salt") == F.col("_cust_salt"))
-            & F.col("customer_id").isNotNull(),
-            "left",
-        )
+        by_order = self._join_orders()
+        joined = self._join_customers(by_order)
         item_value = F.coalesce(F.col("total_item_value"), F.lit(0.0))
         freight_value = F.coalesce(F.col("total_freight_value"), F.lit(0.0))
         return joined.select(
@@ -224,6 +208,56 @@ class FinanceMarts:
             cents_to_money(to_cents(item_value) + to_cents(freight_value)).alias("total_order_value"),
         )
 
+    def _join_orders(self) -> DataFrame:
+        """Payments with their order row and item totals (all keyed by order id).
+
+        Orders holding more than about half a partition's share of payments
+        are joined apart: their few order and item rows are broadcast (the hot
+        list is bounded), so their payments never meet in one task. All other
+        payments take the shuffled join.
+        """
+        hot = hot_keys(self.payments.select("order_id"), "order_id", self.skew_partitions)
+        if not hot:
+            return self.payments.join(self.orders, "order_id", "left").join(self.item_totals, "order_id", "left")
+        is_hot = F.col("order_id").isin([k for k, _ in hot])
+        cold = (
+            self.payments.where(~is_hot)
+            .join(self.orders, "order_id", "left")
+            .join(self.item_totals, "order_id", "left")
+        )
+        hot_rows = (
+            self.payments.where(is_hot)
+            .join(F.broadcast(self.orders.where(is_hot)), "order_id", "left")
+            .join(F.broadcast(self.item_totals.where(is_hot)), "order_id", "left")
+        )
+        return cold.unionByName(hot_rows)
+
+    def _join_customers(self, by_order: DataFrame) -> DataFrame:
+        """Add the customer row of each payment's account.
+
+        Accounts holding more than about half a partition's share of orders
+        are salted: their payments spread over several partitions by order
+        id, and their customer row is repeated once per salt. Payments whose
+        order is unknown have no customer id; their key is spread by order id.
+        """
+        customers = self.customers.withColumnRenamed("customer_id", "_cust_id")
+        spread_key = F.coalesce(F.col("customer_id"), F.concat(F.lit("\u0000"), F.col("order_id")))
+        hot = hot_keys(self._order_accounts(), "customer_id", self.skew_partitions)
+        if not hot:
+            return by_order.withColumn("_cust_key", spread_key).join(
+                customers, (F.col("_cust_key") == F.col("_cust_id")) & F.col("customer_id").isNotNull(), "left"
+            )
+        table = hot_table(self.payments.sparkSession, hot)
+        salted = salt_rows(by_order, F.col("customer_id"), F.col("order_id"), table, "_salt")
+        repeated = repeat_rows(customers, F.col("_cust_id"), table, "_cust_salt")
+        return salted.withColumn("_cust_key", spread_key).join(
+            repeated,
+            (F.col("_cust_key") == F.col("_cust_id"))
+            & (F.col("_salt") == F.col("_cust_salt"))
+            & F.col("customer_id").isNotNull(),
+            "left",
+        )
+
     @cached_property
     def fact(self) -> DataFrame:
         """finance_order_payments_mart: one row per payment with an order id."""

@@ -105,11 +105,26 @@ def test_mart_plans_gather_only_partial_aggregates(skewed):
                 assert "HashAggregate(keys=[]" in lines[i + 1], lines[i + 1]
 
 
-def test_hot_accounts_are_salted(skewed):
+def test_hot_accounts_and_orders_are_found(skewed):
     from paymart.operators.skew import hot_keys
 
     marts, _ = skewed
-    hot = {r._hot_key: r._salts for r in hot_keys(marts.orders.select("customer_id"), "customer_id", 64).collect()}
-    assert hot == {"hot0": 8, "hot1": 8, "hot2": 8}
+    accounts = dict(hot_keys(marts.orders.select("customer_id"), "customer_id", 64))
+    assert accounts == {"hot0": 8, "hot1": 8, "hot2": 8}
+    orders = dict(hot_keys(marts.payments.select("order_id"), "order_id", 64))
+    assert list(orders) == ["o1"]
     plan = marts.fact._jdf.queryExecution().executedPlan().toString()
-    assert "BroadcastHashJoin" in plan
+    assert "BroadcastHashJoin" in plan and "Union" in plan
+
+
+def test_sampled_detection_is_bounded(spark):
+    from paymart.operators.skew import SAMPLE_ROWS_PER_PARTITION, hot_keys
+
+    # made-up keys: one holds 40% of 200,000 rows, the rest are spread thinly
+    n = 200_000
+    keys = spark.range(n).selectExpr("CASE WHEN id % 5 < 2 THEN 'hot' ELSE concat('k', CAST(id AS STRING)) END AS k")
+    for partitions in (4, 16, 64):
+        hot = dict(hot_keys(keys, "k", partitions))
+        assert "hot" in hot and len(hot) < 2 * partitions
+        assert hot["hot"] >= 0.3 * partitions
+    assert SAMPLE_ROWS_PER_PARTITION * 64 < n
