@@ -127,6 +127,16 @@ def mart_payment_method(spark: SparkSession, root: str, out_root: str | None = N
     return _written(spark, _marts(spark, root).method, METHOD_MART, out_root)
 
 
+def mart_payment_method_exact(spark: SparkSession, root: str) -> DataFrame:
+    """The payment method mart with the exact payment threshold."""
+    return _marts(spark, root, exact=True).method
+
+
+def mart_geo_payments_exact(spark: SparkSession, root: str) -> DataFrame:
+    """The regional mart (fan-out kept) with the exact segment threshold."""
+    return _marts(spark, root, exact=True).geo(fan_out=True)
+
+
 def mart_geo_payments(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
     """Build the regional mart (fan-out kept), write it as Parquet and return the written mart."""
     from paymart.schemas import GEO_MART

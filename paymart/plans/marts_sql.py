@@ -195,3 +195,7 @@ SELECT 'customers' AS table_name, count(*) AS row_count FROM customers
 UNION ALL SELECT 'shop_orders', count(*) FROM shop_orders
 UNION ALL SELECT 'order_payments', count(*) FROM order_payments
 UNION ALL SELECT 'order_items', count(*) FROM order_items"""
+
+MART_PAYMENT_METHOD_EXACT = FACT_EXACT_CTES + "\nSELECT * FROM method_mart"
+
+MART_GEO_PAYMENTS_EXACT = FACT_EXACT_CTES + "\nSELECT * FROM geo_mart"

@@ -21,6 +21,8 @@ CASES = {
     "preferred_payment_type": marts_sql.PREFERRED_PAYMENT_TYPE,
     "mart_order_payments_exact": marts_sql.MART_ORDER_PAYMENTS_EXACT,
     "mart_customer_value_exact": marts_sql.MART_CUSTOMER_VALUE_EXACT,
+    "mart_payment_method_exact": marts_sql.MART_PAYMENT_METHOD_EXACT,
+    "mart_geo_payments_exact": marts_sql.MART_GEO_PAYMENTS_EXACT,
     "raw_tables_scan": marts_sql.RAW_TABLE_COUNTS,
     "revenue_by_payment_type": reports_sql.REVENUE_BY_PAYMENT_TYPE,
     "avg_by_installment_group": reports_sql.AVG_BY_INSTALLMENT_GROUP,
