@@ -10,12 +10,12 @@ sys.path.insert(0, os.path.dirname(os.path.abspath(__file__)))
 
 @pytest.fixture(scope="session")
 def spark():
-    from paymart.session import build_session
+    from paymart.session import build_session, checkpoint_root
 
     session = build_session("local[4]", shuffle_partitions=8, conf={"spark.driver.memory": "4g"})
     session.sparkContext.setLogLevel("ERROR")
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="paymart-test-"))
+    if not checkpoint_root(session):
+        session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="paymart-test-"))
     yield session
     session.stop()
 
