@@ -63,14 +63,16 @@ def work_dir(spark: SparkSession, *parts: str, unique: bool = True) -> str:
     """A fresh folder below the session's checkpoint folder for job output.
 
     Jobs that must write intermediate tables (to cut lineage, or because the
-    operation is a write) put them here. The folder comes from the session
-    setting ``spark.checkpoint.dir``, which on a cluster names shared storage;
-    there is deliberately no machine-local fallback.
+    operation is a write) put them here. The folder is the session setting
+    ``spark.checkpoint.dir`` or, failing that, the SparkContext's checkpoint
+    folder; on a cluster either names shared storage. There is deliberately
+    no machine-local fallback.
     """
     root = checkpoint_root(spark)
     if not root:
         raise RuntimeError(
-            "spark.checkpoint.dir is not set; set it to a shared folder or pass an explicit output path"
+            "no checkpoint folder: set spark.checkpoint.dir (or SparkContext.setCheckpointDir) "
+            "to a shared folder, or pass an explicit output path"
         )
     path = "/".join([root.rstrip("/"), "paymart", *parts])
     if unique:
