@@ -1,7 +1,7 @@
 """Hot keys: find them cheaply with a bounded result, and salt joins on them.
 
 A key is hot when it holds more than about half a partition's share of the
-rows. Hot keys are found from a seeded random sample of about
+rows and at least ``MIN_HOT_ROWS`` rows. Hot keys are found from a seeded random sample of about
 ``SAMPLE_ROWS_PER_PARTITION * partitions`` rows, counted per key, so finding
 them costs one column count and a tiny shuffle; fewer than
 ``2 * partitions`` keys can qualify, so the list has a proven size bound and
@@ -22,15 +22,22 @@ from pyspark.sql import functions as F
 
 SAMPLE_ROWS_PER_PARTITION = 200
 SAMPLE_SEED = 17
+# Rows a key must hold before splitting it pays off; below this one task
+# handles it comfortably whatever its share.
+MIN_HOT_ROWS = 100_000
 
 
-def hot_keys(keys: DataFrame, key: str, partitions: int) -> list[tuple[str, int]]:
+def hot_keys(
+    keys: DataFrame, key: str, partitions: int, min_rows: int = MIN_HOT_ROWS
+) -> list[tuple[str, int]]:
     """(key, salts) for the keys of ``keys`` that hold more than about half of
-    one partition's share of its rows; fewer than 2 * partitions pairs."""
+    one partition's share of its rows and at least ``min_rows`` rows; fewer
+    than 2 * partitions pairs. Tables with fewer than ``min_rows`` rows are
+    settled by their row count alone."""
     column = F.col(key)
     present = keys.where(column.isNotNull())
     total = present.count()
-    if total == 0 or partitions <= 1:
+    if total == 0 or partitions <= 1 or total < min_rows:
         return []
     fraction = min(1.0, SAMPLE_ROWS_PER_PARTITION * partitions / total)
     sample = present if fraction >= 1.0 else present.sample(fraction=fraction, seed=SAMPLE_SEED)
@@ -39,6 +46,7 @@ def hot_keys(keys: DataFrame, key: str, partitions: int) -> list[tuple[str, int]
         sample.groupBy(column.alias("k"))
         .agg(F.count(F.lit(1)).alias("n"))
         .where(F.col("n") * F.lit(2 * partitions) > F.lit(expected))
+        .where(F.col("n") / F.lit(fraction) >= F.lit(min_rows))
         .collect()
     )
     return [(r["k"], max(1, math.ceil(r["n"] * partitions / expected))) for r in counted]

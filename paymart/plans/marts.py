@@ -38,7 +38,7 @@ from paymart.functions.columns import (
 from paymart.operators.cleaning import clean_customers, clean_orders, order_item_totals, paid_payments
 from paymart.operators.preference import preferred_payment_type, spend_by_customer_type
 from paymart.operators.quantiles import DEFAULT_ACCURACY, Threshold, approx_threshold, exact_threshold
-from paymart.operators.skew import hot_keys, hot_table, repeat_rows, salt_rows
+from paymart.operators.skew import MIN_HOT_ROWS, hot_keys, hot_table, repeat_rows, salt_rows
 from paymart.schemas import (
     CUSTOMER_MART,
     CUSTOMER_SCHEMA,
@@ -85,12 +85,14 @@ class FinanceMarts:
         fact: DataFrame | None = None,
         customer: DataFrame | None = None,
         skew_partitions: int | None = None,
+        skew_min_rows: int = MIN_HOT_ROWS,
     ):
         self.inputs = inputs
         self.exact = exact
         self.quantile = quantile
         self.accuracy = accuracy
         self._skew_partitions = skew_partitions
+        self.skew_min_rows = skew_min_rows
         if payment_threshold is not None:
             self.__dict__["payment_threshold"] = payment_threshold
         if customer_threshold is not None:
@@ -216,7 +218,7 @@ class FinanceMarts:
         list is bounded), so their payments never meet in one task. All other
         payments take the shuffled join.
         """
-        hot = hot_keys(self.payments.select("order_id"), "order_id", self.skew_partitions)
+        hot = hot_keys(self.payments.select("order_id"), "order_id", self.skew_partitions, self.skew_min_rows)
         if not hot:
             return self.payments.join(self.orders, "order_id", "left").join(self.item_totals, "order_id", "left")
         is_hot = F.col("order_id").isin([k for k, _ in hot])
@@ -242,7 +244,7 @@ class FinanceMarts:
         """
         customers = self.customers.withColumnRenamed("customer_id", "_cust_id")
         spread_key = F.coalesce(F.col("customer_id"), F.concat(F.lit("\u0000"), F.col("order_id")))
-        hot = hot_keys(self._order_accounts(), "customer_id", self.skew_partitions)
+        hot = hot_keys(self._order_accounts(), "customer_id", self.skew_partitions, self.skew_min_rows)
         if not hot:
             return by_order.withColumn("_cust_key", spread_key).join(
                 customers, (F.col("_cust_key") == F.col("_cust_id")) & F.col("customer_id").isNotNull(), "left"

@@ -59,7 +59,7 @@ def skewed(spark):
         con.register(f"{name}_df", df.toPandas())
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM {name}_df")
     # measured against 64 partitions, each hot account (a ninth of all orders) gets eight salts
-    return FinanceMarts(inputs, exact=True, skew_partitions=64), con
+    return FinanceMarts(inputs, exact=True, skew_partitions=64, skew_min_rows=0), con
 
 
 @pytest.mark.parametrize(
@@ -109,10 +109,11 @@ def test_hot_accounts_and_orders_are_found(skewed):
     from paymart.operators.skew import hot_keys
 
     marts, _ = skewed
-    accounts = dict(hot_keys(marts.orders.select("customer_id"), "customer_id", 64))
+    accounts = dict(hot_keys(marts.orders.select("customer_id"), "customer_id", 64, min_rows=0))
     assert accounts == {"hot0": 8, "hot1": 8, "hot2": 8}
-    orders = dict(hot_keys(marts.payments.select("order_id"), "order_id", 64))
+    orders = dict(hot_keys(marts.payments.select("order_id"), "order_id", 64, min_rows=0))
     assert list(orders) == ["o1"]
+    assert hot_keys(marts.orders.select("customer_id"), "customer_id", 64) == []
     plan = marts.fact._jdf.queryExecution().executedPlan().toString()
     assert "BroadcastHashJoin" in plan and "Union" in plan
 
@@ -124,7 +125,7 @@ def test_sampled_detection_is_bounded(spark):
     n = 200_000
     keys = spark.range(n).selectExpr("CASE WHEN id % 5 < 2 THEN 'hot' ELSE concat('k', CAST(id AS STRING)) END AS k")
     for partitions in (4, 16, 64):
-        hot = dict(hot_keys(keys, "k", partitions))
+        hot = dict(hot_keys(keys, "k", partitions, min_rows=0))
         assert "hot" in hot and len(hot) < 2 * partitions
         assert hot["hot"] >= 0.3 * partitions
     assert SAMPLE_ROWS_PER_PARTITION * 64 < n
