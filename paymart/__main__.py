@@ -73,8 +73,11 @@ def main(argv: list[str] | None = None) -> int:
         print("\n".join(report_names()))
         return 0
 
+    from pyspark.sql import SparkSession
+
     from paymart.session import build_session
 
+    existing = SparkSession.getActiveSession()
     spark = build_session()
     if args.command == "refresh":
         from paymart.plans.refresh import build_and_publish
@@ -106,7 +109,8 @@ def main(argv: list[str] | None = None) -> int:
             "fact": jobs.fact_stream_build,
         }[args.which]
         runner(spark, args.raw, args.out).show(20, truncate=False)
-    spark.stop()
+    if existing is None:
+        spark.stop()
     return 0
 
 
