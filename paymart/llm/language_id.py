@@ -76,7 +76,7 @@ class LanguageModels:
 
     ``grams[n - 1]`` and ``contexts[n - 1]`` hold sorted hashes and a row for
     each: log P of the last character, and the log weight that passes to n-grams
-    of size n - 1. ``limits`` is the highest accepted cross-entropy.
+    of size n - 1, or below single characters to ``unseen``, the same for all. ``limits`` is the highest accepted cross-entropy.
     """
 
     languages: tuple[str, ...]
@@ -103,10 +103,9 @@ class LanguageModels:
             at, hit = _find(keys, grams)
             log_p[open_[hit]] += values[at[hit]]
             open_, grams = open_[~hit], grams[~hit]
-            if size > 1:
-                keys, values = self.contexts[size - 1]
-                at, hit = _find(keys, grams >> np.uint64(16))
-                log_p[open_[hit]] += values[at[hit]]
+            keys, values = self.contexts[size - 1]
+            at, hit = _find(keys, grams >> np.uint64(16))
+            log_p[open_[hit]] += values[at[hit]]
         log_p[open_] += self.unseen
         sums = np.stack([np.bincount(owner, log_p[:, j], len(texts)) for j in range(log_p.shape[1])], axis=1)
         letters = np.bincount(owner, chars[counted] != _SPACE, len(texts)) > 0
@@ -152,7 +151,6 @@ def kneser_ney(counts: dict[str, tuple[np.ndarray, np.ndarray]], order: int = OR
             log_p[:, j], weights[:, j] = np.log(p), np.log(weight)
         gram_tables.append((keys, log_p))
         context_tables.append((contexts, weights))
-    # A character that no language has costs its way down to the uniform distribution.
     return LanguageModels(languages, tuple(gram_tables), tuple(context_tables), float(np.log(uniform)))
 
 
