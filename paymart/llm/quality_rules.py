@@ -4,13 +4,15 @@ Lines are normalised and hashed, and each line's distinct documents are counted
 per host. Lines above the limits are removed as boilerplate, and a document
 that loses most of its words with them is rejected. Copies of one document do
 not count as distinct: a line is only boilerplate when the documents that hold
-it differ otherwise, which is judged by another line of each document.
+it differ otherwise, which is judged by a few other lines of each document.
 """
 
 from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Iterator
+from functools import reduce
+from operator import xor
 
 import pyarrow as pa
 import xxhash
@@ -52,14 +54,16 @@ def text_counts(text: str) -> tuple[int, int, int, int, int]:
 
 def line_entries(text: str) -> list[dict[str, int]]:
     """Each distinct normalised line: its hash, its words over all occurrences and
-    the lowest hash of the document's other lines (0 if there is none)."""
+    the three lowest hashes of the document's other lines in one number."""
     words: Counter[int] = Counter()
     for line in text.encode().lower().split(b"\n"):
         parts = line.split()
         if parts:
             words[xxhash.xxh64_intdigest(b" ".join(parts)) - (1 << 63)] += len(parts)
-    first, second = (sorted(words)[:2] + [0, 0])[:2]
-    return [{"line": k, "words": n, "other": second if k == first else first} for k, n in words.items()]
+    low = sorted(words)[:4]
+    rest = reduce(xor, low[:3], 0)
+    last = low[3] if len(low) > 3 else 0
+    return [{"line": k, "words": n, "other": rest ^ k ^ last if k in low[:3] else rest} for k, n in words.items()]
 
 
 def _profiles(docs: DataFrame, id_col: str, host_col: str, text_col: str) -> DataFrame:
