@@ -11,6 +11,9 @@ from __future__ import annotations
 import hashlib
 import json
 import os
+import re
+import sys
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -21,8 +24,13 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+# In texts of these characters alone (Latin letters, no numbers but 0-9), the standard
+# library's classes say the same as SPLIT, at twice the speed.
+_PLAIN = re.compile(r"[\x00-\x1b\x20-\xb1\xb4-\xb8\xba\xbb\xbf-\u024f\u2010-\u2027]*")
+_PLAIN_SPLIT = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?[^\W\d_]+| ?[0-9]+| ?(?:[^\s\w]|_)+|\s+(?!\S)|\s+")
+_SPLIT = regex.compile(SPLIT)
 _NONE = 1 << 62  # above every rank
-_CACHED_PIECES = 400_000
+_CACHED_PIECES = 1_000_000
 _CACHED_CHARS = 40
 
 
@@ -64,7 +72,7 @@ class ByteBpe:
         if count < 2:
             return ids
         ranks, merged = self.ranks, self.merged
-        half = 1 << (count - 2).bit_length()
+        half = 1 << (count - 1).bit_length()
         tree = [_NONE] * (2 * half)
         for i in range(count - 1):
             rank = ranks.get(ids[i] << 32 | ids[i + 1])
@@ -75,39 +83,51 @@ class ByteBpe:
             tree[node] = left if left < right else right
         before, after = list(range(-1, count - 1)), list(range(1, count + 1))
 
-        def put(leaf: int, value: int) -> None:
-            node = half + leaf
-            tree[node] = value
-            while node > 1:
-                other = tree[node ^ 1]
-                if other < value:
-                    value = other
-                node >>= 1
-                if tree[node] == value:
-                    return
-                tree[node] = value
-
         while tree[1] < _NONE:
             at = tree[1] & 0xFFFFFFFF
             ids[at] = merged[tree[1] >> 32]
             gone = after[at]
             end = after[at] = after[gone]
             ids[gone] = -1
-            if gone < count - 1:
-                put(gone, _NONE)
+            start = before[at] if at else at
+            value = _NONE
             if end < count:
                 before[end] = at
                 rank = ranks.get(ids[at] << 32 | ids[end])
-                put(at, _NONE if rank is None else rank | at)
-            else:
-                put(at, _NONE)
+                if rank is not None:
+                    value = rank | at
+            a, b, c = half + start, half + at, half + gone
+            tree[c] = _NONE
+            tree[b] = value
             if at:
-                start = before[at]
                 rank = ranks.get(ids[start] << 32 | ids[at])
-                put(start, _NONE if rank is None else rank | start)
+                tree[a] = _NONE if rank is None else rank | start
+            while b > 1:  # the three paths to the root soon meet
+                a, b, c = a >> 1, b >> 1, c >> 1
+                left, right = tree[2 * b], tree[2 * b + 1]
+                tree[b] = left if left < right else right
+                if a != b:
+                    left, right = tree[2 * a], tree[2 * a + 1]
+                    tree[a] = left if left < right else right
+                if c != b:
+                    left, right = tree[2 * c], tree[2 * c + 1]
+                    tree[c] = left if left < right else right
         return [i for i in ids if i >= 0]
 
 
+def split(text: str) -> list[str]:
+    """The pieces of ``text`` that are merged each on their own."""
+    return (_PLAIN_SPLIT if _PLAIN.fullmatch(text) else _SPLIT).findall(text)
+
+
+def _packed(ids: list[int]) -> bytes:
+    """Ids as little-endian unsigned 32-bit integers."""
+    found = array("I", ids)
+    if sys.byteorder == "big":
+        found.byteswap()
+    return found.tobytes()
+
+
 class _Pieces(dict):
     """Encoded pieces as packed ids; starts afresh when it is full."""
 
@@ -116,7 +136,7 @@ class _Pieces(dict):
         self.bpe = bpe
 
     def __missing__(self, piece: str) -> bytes:
-        ids = np.array(self.bpe.merge(piece.encode()), "<u4").tobytes()
+        ids = _packed(self.bpe.merge(piece.encode()))
         if len(piece) <= _CACHED_CHARS:
             if len(self) >= _CACHED_PIECES:
                 self.clear()
@@ -130,14 +150,13 @@ class Codec:
     def __init__(self, data: str) -> None:
         self.bpe = ByteBpe(data)
         self.pieces = _Pieces(self.bpe)
-        self.split = regex.compile(SPLIT).findall
         added = sorted(self.bpe.added, key=len, reverse=True)
         self.special = regex.compile("(" + "|".join(map(regex.escape, added)) + ")") if added else None
-        self.added = {t: np.array([i], "<u4").tobytes() for t, i in self.bpe.added.items()}
+        self.added = {t: _packed([i]) for t, i in self.bpe.added.items()}
 
     def encode(self, text: str) -> np.ndarray:
         """Token ids as little-endian unsigned 32-bit integers."""
-        get, split = self.pieces.__getitem__, self.split
+        get = self.pieces.__getitem__
         if self.special is None or not self.special.search(text):
             return np.frombuffer(b"".join(map(get, split(text))), "<u4")
         parts = self.special.split(text)
