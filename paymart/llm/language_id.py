@@ -163,10 +163,12 @@ def _lower(keys: np.ndarray, size: int, j: int, grams: list, contexts: list, uns
 def _sample(labelled: DataFrame, sample_documents: int) -> DataFrame:
     """``text``, ``lang`` and ``use``: 0 to fit, 1 to calibrate."""
     rows = labelled.filter("text IS NOT NULL AND lang IS NOT NULL")
-    sizes = rows.groupBy("lang").agg(F.count(F.lit(1)).alias("n"))
+    # Languages are as few as the models, so their sizes can be part of the plan: no text is shuffled.
+    sizes = rows.groupBy("lang").count().collect()
+    shares = F.create_map(*(F.lit(x) for lang, n in sizes for x in (lang, min(0.5, sample_documents / n)))) if sizes else None
     place = F.pmod(F.xxhash64("text"), F.lit(1_000_000)) / 1_000_000
-    share = F.least(F.lit(0.5), F.lit(float(sample_documents)) / F.col("n"))
-    placed = rows.join(sizes, "lang").withColumn("use", F.floor(place / share).cast("int"))
+    use = F.floor(place / shares[F.col("lang")]).cast("int") if sizes else F.lit(0)
+    placed = rows.withColumn("use", use)
     return stored(placed.filter("use < 2").select("text", "lang", "use"), "language-sample")
 
 
