@@ -28,6 +28,9 @@ from paymart.llm.storage import stored
 #: on; so these are also the most that there can be.
 WORD_SHARE = 60_000
 PAIR_SHARE = 1_000_000
+#: The target model is fitted on about this many of the target documents at most,
+#: chosen by a hash of the id.
+TARGET_DOCUMENTS = 20_000
 DISCOUNT = 0.5
 _FLUSH = 300_000
 _UNKNOWN, _START = 0, 1
@@ -133,11 +136,12 @@ def score_documents(
     text_col: str = "text",
     word_share: int = WORD_SHARE,
     pair_share: int = PAIR_SHARE,
+    target_documents: int = TARGET_DOCUMENTS,
 ) -> DataFrame:
     """One row per row of ``docs``: what it costs under both models.
 
     ``targets`` holds the ids of the documents that the target model is fitted
-    on. Columns: the id, ``n_tokens``, ``target_loss`` and ``background_loss``
+    on, or of more, of which a sample is used. Columns: the id, ``n_tokens``, ``target_loss`` and ``background_loss``
     (nats per token) and ``difference``, target less background. A text without
     words, or NULL, has 0 tokens and NULL losses. Without targets the target
     model knows no more than the vocabulary.
@@ -150,8 +154,11 @@ def score_documents(
     vocabulary = spark.sparkContext.broadcast(np.sort(common))
     size = len(common) + 2
 
-    wanted = targets.select(F.col(id_col).alias("id")).distinct().withColumn("is_target", F.lit(True))
-    marked = slim.join(wanted, "id", "left").select("text", F.col("is_target").isNotNull().alias("target"))
+    wanted = targets.select(F.col(id_col).alias("id")).na.drop().distinct()
+    share = min(1.0, target_documents / max(wanted.count(), 1))
+    chosen = wanted.filter(F.pmod(F.xxhash64("id"), F.lit(1_000_000)) < int(share * 1_000_000))
+    # The sample has a bound, so the texts needn't move to meet it.
+    marked = slim.join(F.broadcast(chosen.withColumn("is_target", F.lit(True))), "id", "left").select("text", F.col("is_target").isNotNull().alias("target"))
     counted = stored(_pair_counts(marked, vocabulary), "pair-counts")
     sums = {}
     for side, place in (("before", F.shiftright("pair", 32)), ("after", F.col("pair").bitwiseAND(F.lit(0xFFFFFFFF)))):
