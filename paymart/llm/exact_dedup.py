@@ -36,7 +36,7 @@ def _refined(docs: DataFrame, text_col: str, names: dict[str, str]) -> DataFrame
     lengths = keyed.groupBy(length).agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select(length)
     groups = (
         keyed.select(length, prefix)
-        .join(lengths, length, "left_semi")
+        .join(stored(lengths, "shared-lengths"), length, "left_semi")
         .groupBy(length, prefix)
         .agg(F.count(F.lit(1)).alias("n"))
         .filter("n > 1")
