@@ -40,10 +40,14 @@ MISSING_VALUE_TOKENS = (
     "null",
 )
 
-# One record: quoted chunks (which may span lines) and unquoted runs up to a line end.
-RECORD_PATTERN = r'(?:"(?:[^"]++|"")*+"|[^"\r\n]++)++'
-# One field of a record, with its leading separator.
-FIELD_PATTERN = r'(?:^|,)("(?:[^"]++|"")*+"|[^,"]*+)'
+# A quote opens a quoted part only where a field begins; it may span lines.
+_QUOTED = r'"(?:[^"]++|"")*+"'
+_FIELD = rf"(?:{_QUOTED}[^,\r\n]*+|[^,\r\n]*+)"
+# One record: fields and their commas up to a line end; blank lines are none.
+RECORD_PATTERN = rf"(?=[^\r\n]){_FIELD}(?:,{_FIELD})*+"
+# One field of a record that has a comma put before it.
+FIELD_PATTERN = rf",({_QUOTED}[^,]*+|[^,]*+)"
+BYTE_ORDER_MARK = "\ufeff"
 # White space stripped from both ends of a header name.
 EDGE_SPACE_PATTERN = r"^[\s\x{1c}-\x{1f}\x{85}\p{Z}]+|[\s\x{1c}-\x{1f}\x{85}\p{Z}]+$"
 INTEGER_PATTERN = r"^[+-]?\d+$"
@@ -61,8 +65,12 @@ def chosen_encoding(content: Column) -> Column:
 
 
 def decode_content(content: Column) -> Column:
-    """File text decoded as UTF-8 when valid, else as Latin-1 (never per line)."""
-    return F.when(is_utf8(content), F.decode(content, UTF8)).otherwise(F.decode(content, LATIN1))
+    """File text decoded as UTF-8 when valid, else as Latin-1 (never per line).
+
+    A byte-order mark at the start is no part of the text."""
+    text = F.decode(content, UTF8)
+    unmarked = F.when(text.startswith(BYTE_ORDER_MARK), F.substring(text, 2, 2**31 - 1)).otherwise(text)
+    return F.when(is_utf8(content), unmarked).otherwise(F.decode(content, LATIN1))
 
 
 def split_records(text: Column) -> Column:
@@ -72,11 +80,12 @@ def split_records(text: Column) -> Column:
 
 def split_fields(record: Column) -> Column:
     """Array of a record's fields with CSV quoting removed."""
-    raw = F.regexp_extract_all(record, F.lit(FIELD_PATTERN), 1)
+    raw = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(FIELD_PATTERN), 1)
     return F.transform(
         raw,
         lambda f: F.when(
-            f.startswith('"'), F.replace(F.substring(f, F.lit(2), F.length(f) - 2), F.lit('""'), F.lit('"'))
+            f.startswith('"') & f.endswith('"') & (F.length(f) > 1),
+            F.replace(F.substring(f, F.lit(2), F.length(f) - 2), F.lit('""'), F.lit('"')),
         ).otherwise(f),
     )
 
@@ -87,6 +96,19 @@ def normalize_header(name: Column) -> Column:
     return F.translate(F.lower(trimmed), " -", "__")
 
 
+def unique_names(names: Column) -> Column:
+    """Column names with none blank or repeated, so that every field keeps a column.
+
+    A blank name becomes ``column_N`` and a repeated one ``NAME_column_N``, where
+    N is the field's position."""
+    return F.transform(
+        names,
+        lambda name, i: F.when(name == "", F.concat(F.lit("column_"), i + 1))
+        .when(F.array_position(names, name) <= i, F.concat(name, F.lit("_column_"), i + 1))
+        .otherwise(name),
+    )
+
+
 def null_if_missing(field: Column) -> Column:
     """NULL when the field is one of the missing-value tokens."""
     return F.when(~field.isin(*MISSING_VALUE_TOKENS), field)

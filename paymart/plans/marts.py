@@ -407,7 +407,7 @@ class FinanceMarts:
         pairs. Without it, each payment counts once. Either way a person is
         high-value when any of their customer rows is.
         """
-        weighted = self._geo_weighted(self.geo_grain(), fan_out)
+        weighted = self._geo_weighted(self.geo_grain(), fan_out, high_value)
         agg = weighted.groupBy("customer_state", "customer_city").agg(
             F.count("customer_unique_id").alias("total_customers"),
             F.sum("_orders").cast("bigint").alias("total_orders"),

@@ -37,9 +37,6 @@ COLUMN_TYPES = {
     },
 }
 
-# Missing files named in the error message; the rest are counted.
-MAX_NAMED_MISSING = 10_000
-
 PAYMENT_COLUMNS = ("order_id", "payment_sequential", "payment_type", "payment_installments", "payment_value")
 
 
@@ -109,7 +106,9 @@ def split_files(landing: DataFrame) -> DataFrame:
         "table_name",
         F.coalesce(header, F.array().cast("array<string>")).alias("raw_header"),
         F.slice("_records", 2, F.greatest(F.size("_records") - 1, F.lit(0))).alias("records"),
-    ).withColumn("header", F.transform("raw_header", C.normalize_header))
+    ).withColumn(
+        "header", C.unique_names(F.transform("raw_header", C.normalize_header))
+    )
 
 
 def header_names(landing: DataFrame) -> DataFrame:
@@ -237,11 +236,9 @@ def ingest_landing(
         F.concat_ws("/", "drop", F.concat("table_name", F.lit(".csv"))).alias("f")
     )
     if fail_on_missing:
-        total = missing.count()
-        if total:
-            shown = [r["f"] for r in missing.orderBy("f").limit(MAX_NAMED_MISSING).collect()]
-            more = f" and {total - len(shown)} more (see ingest_report)" if total > len(shown) else ""
-            raise MissingRequiredFilesError(f"{total} missing required files: " + ", ".join(shown) + more)
+        names = [r["f"] for r in missing.orderBy("f").collect()]
+        if names:
+            raise MissingRequiredFilesError(f"{len(names)} missing required files: " + ", ".join(names))
     good_drops = report.where(F.col("status") == F.lit("written")).select("drop").distinct()
     files = split_files(landing).join(good_drops, "drop", "left_semi")
     records = file_records(files).persist()
@@ -303,7 +300,6 @@ def _columns_by_table(files: DataFrame) -> dict[str, list[str]]:
     """Column names per table in first-seen header order (a small metadata pull)."""
     names = (
         files.select("table_name", F.posexplode("header").alias("pos", "name"))
-        .where(F.col("name") != F.lit(""))
         .groupBy("table_name", "name")
         .agg(F.min("pos").alias("pos"))
         .collect()

@@ -15,10 +15,22 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.utils import AnalysisException
 
 EPOCH_LOG_SCHEMA = "epoch_id bigint, attempt string, output string, path string"
 
 
+def finish(query: StreamingQuery, timeout_seconds: float | None) -> None:
+    """Wait until ``query`` has taken all there is; stop it and fail when that
+    takes longer than ``timeout_seconds``, so no partial result passes as whole."""
+    if timeout_seconds is None:
+        query.awaitTermination()
+    elif not query.awaitTermination(timeout_seconds):
+        query.stop()
+        raise TimeoutError(f"the stream has not caught up after {timeout_seconds} seconds; run it again to go on")
+
+
 def attempt_path(root: str, output: str, epoch_id: int, attempt: str) -> str:
     return f"{root.rstrip('/')}/{output}/epoch={epoch_id:012d}/attempt={attempt}"
 
@@ -68,7 +80,9 @@ def read_committed(
     """Union of the committed micro-batch outputs; empty with ``schema`` if none."""
     try:
         paths = committed_paths(spark, root, output, latest_only)
-    except Exception:
+    except AnalysisException as exc:
+        if exc.getCondition() != "PATH_NOT_FOUND":  # nothing has been committed yet
+            raise
         paths = []
     if not paths:
         return spark.createDataFrame([], schema)

@@ -27,7 +27,7 @@ from paymart.operators.cleaning import clean_customers, paid_payments
 from paymart.operators.quantiles import DEFAULT_ACCURACY
 from paymart.plans.marts import FinanceMarts
 from paymart.sources.raw import read_raw_table
-from paymart.streaming.epochs import read_committed, write_epoch
+from paymart.streaming.epochs import finish, read_committed, write_epoch
 from paymart.streaming.sources import table_stream
 
 PAYMENT_SCHEMA = (
@@ -88,7 +88,7 @@ def run_fact_stream(
         .trigger(availableNow=True)
         .start()
     )
-    pay_query.awaitTermination(timeout_seconds)
+    finish(pay_query, timeout_seconds)
     state = order_state(
         table_stream(spark, root, "shop_orders", max_files_per_trigger),
         table_stream(spark, root, "order_items", max_files_per_trigger),
@@ -104,7 +104,7 @@ def run_fact_stream(
         .trigger(availableNow=True)
         .start()
     )
-    order_query.awaitTermination(timeout_seconds)
+    finish(order_query, timeout_seconds)
 
 
 def current_fact(

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paymart.sources.landing import file_records, split_files, typed_column
-from paymart.streaming.epochs import read_committed, write_epoch
+from paymart.streaming.epochs import finish, read_committed, write_epoch
 from paymart.streaming.sources import table_stream
 
 MANIFEST_SCHEMA = "file_id bigint, drop string, table_name string, row_count bigint"
@@ -24,7 +24,6 @@ def ingest_batch(batch: DataFrame, out_root: str, epoch_id: int) -> None:
     records = file_records(files)
     names = (
         files.select("table_name", F.posexplode("header").alias("pos", "name"))
-        .where(F.col("name") != F.lit(""))
         .groupBy("table_name", "name")
         .agg(F.min("pos").alias("pos"))
         .collect()
@@ -66,7 +65,7 @@ def run_landing_stream(
         .trigger(availableNow=True)
         .start()
     )
-    query.awaitTermination(timeout_seconds)
+    finish(query, timeout_seconds)
     return manifest(spark, out_root)
 
 

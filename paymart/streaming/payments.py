@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from paymart.functions.columns import UNKNOWN_MONTH, cents_to_money, purchase_month, to_cents
 from paymart.operators.cleaning import clean_orders, paid_payments
 from paymart.sources.raw import read_raw_table
-from paymart.streaming.epochs import read_committed, write_epoch
+from paymart.streaming.epochs import finish, read_committed, write_epoch
 from paymart.streaming.sources import table_stream
 
 TOTALS_SCHEMA = "order_purchase_month string, payment_type string, total_payment_value double, total_payments bigint"
@@ -58,8 +58,10 @@ def run_monthly_totals(
         .trigger(availableNow=True)
         .start()
     )
-    query.awaitTermination(timeout_seconds)
-    months.unpersist()
+    try:
+        finish(query, timeout_seconds)
+    finally:
+        months.unpersist()
     return current_totals(spark, out_root)
 
 
