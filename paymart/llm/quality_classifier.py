@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from paymart.llm.storage import stored, unused
+from paymart.llm.storage import stored
 
 #: Labelled documents that the text model is fitted on, chosen by a hash of the id.
 SAMPLE_ROWS = 20_000
@@ -112,6 +112,60 @@ def _strength(groups: DataFrame, parent: Column, rate: float) -> float:
     return max(within / between - 1, 1.0) if between > within * 1e-9 else 1e9
 
 
+@dataclass(frozen=True)
+class SiteModel:
+    """What is learned from labels: the text model, the global rate and both kinds of site."""
+
+    text: TextModel
+    rate: float
+    hosts: DataFrame
+    paths: DataFrame
+
+    def apply(self, rows: DataFrame) -> DataFrame:
+        """``rows`` of ``_styles`` with their scores; a text without words scores 0."""
+        scored = (
+            rows.join(self.hosts, "host", "left")
+            .join(self.paths, ["host", "path"], "left")
+            .withColumn("host_rate", F.coalesce("host_rate", F.lit(self.rate)))
+            .withColumn("path_rate", F.coalesce("path_rate", "host_rate"))
+            .withColumn("logit", self.text.logit())
+        )
+        combined = F.col("logit") + _logit(F.col("path_rate")) - _logit(F.lit(self.rate))
+        sigmoid = lambda x: 1 / (1 + F.exp(-x))
+        return scored.withColumn("text_score", sigmoid(F.col("logit"))).withColumn(
+            "score", F.coalesce(sigmoid(combined), F.lit(0.0))
+        )
+
+
+def _site_columns(id_col: str, host_col: str, path_col: str) -> dict[str, Column]:
+    site = lambda c: F.coalesce(F.col(c).cast("string"), F.lit(""))
+    return {"id": F.col(id_col), "host": site(host_col), "path": site(path_col)}
+
+
+def _learn(rows: DataFrame, labels: DataFrame, id_col: str, label_col: str, sample_rows: int) -> SiteModel:
+    known = (
+        labels.select(F.col(id_col).alias("id"), F.col(label_col).cast("double").alias("good"))
+        .na.drop()
+        .groupBy("id")
+        .agg(F.avg("good").alias("mean"))
+        .select("id", (F.col("mean") >= 0.5).cast("double").alias("good"))
+    )
+    labelled = stored(rows.join(known, "id"), "labelled-styles")
+    paths = stored(labelled.groupBy("host", "path").agg(F.sum("good").alias("good"), F.count(F.lit(1)).alias("n")), "paths")
+    good, total = paths.agg(F.coalesce(F.sum("good"), F.lit(0.0)), F.coalesce(F.sum("n"), F.lit(0))).first()
+    rate = (good + 1) / (total + 2)
+
+    hosts = paths.groupBy("host").agg(F.sum("good").alias("good"), F.sum("n").alias("n"))
+    pull = _strength(hosts, F.lit(rate), rate)
+    hosts = hosts.select("host", ((F.col("good") + pull * rate) / (F.col("n") + pull)).alias("host_rate"))
+    sites = paths.join(hosts, "host")
+    pull = _strength(sites, F.col("host_rate"), rate)
+    path_rate = (F.col("good") + pull * F.col("host_rate")) / (F.col("n") + pull)
+    sites = sites.select("host", "path", path_rate.alias("path_rate"))
+    text = _fit(labelled, good, total, sample_rows)
+    return SiteModel(text, rate, stored(hosts, "host-rates"), stored(sites, "path-rates"))
+
+
 def score_quality(
     docs: DataFrame,
     labels: DataFrame,
@@ -133,54 +187,29 @@ def score_quality(
     values all texts with words score the same. Rows without a host or path
     share one.
     """
-    site = lambda c: F.coalesce(F.col(c).cast("string"), F.lit(""))
-    columns = {"id": F.col(id_col), "host": site(host_col), "path": site(path_col)}
-    rows = stored(_styles(docs, columns, text_col), "document-styles")
-    known = (
-        labels.select(F.col(id_col).alias("id"), F.col(label_col).cast("double").alias("good"))
-        .na.drop()
-        .groupBy("id")
-        .agg(F.avg("good").alias("mean"))
-        .select("id", (F.col("mean") >= 0.5).cast("double").alias("good"))
-    )
-    labelled = stored(rows.join(known, "id"), "labelled-styles")
-    paths = stored(labelled.groupBy("host", "path").agg(F.sum("good").alias("good"), F.count(F.lit(1)).alias("n")), "paths")
-    good, total = paths.agg(F.coalesce(F.sum("good"), F.lit(0.0)), F.coalesce(F.sum("n"), F.lit(0))).first()
-    rate = (good + 1) / (total + 2)
-    model = _fit(labelled, good, total, sample_rows)
+    rows = stored(_styles(docs, _site_columns(id_col, host_col, path_col), text_col), "document-styles")
+    scored = _learn(rows, labels, id_col, label_col, sample_rows).apply(rows)
+    columns = ("text_score", "host_rate", "path_rate", "score")
+    return scored.select(F.col("id").alias(id_col), *columns, (F.col("score") >= keep_from).alias("kept"))
 
-    hosts = paths.groupBy("host").agg(F.sum("good").alias("good"), F.sum("n").alias("n"))
-    pull = _strength(hosts, F.lit(rate), rate)
-    hosts = hosts.select("host", ((F.col("good") + pull * rate) / (F.col("n") + pull)).alias("host_rate"))
-    sites = paths.join(hosts, "host")
-    pull = _strength(sites, F.col("host_rate"), rate)
-    path_rate = (F.col("good") + pull * F.col("host_rate")) / (F.col("n") + pull)
-    sites = stored(sites.select("host", "path", path_rate.alias("path_rate")), "path-rates")
-    scored = (
-        rows.join(stored(hosts, "host-rates"), "host", "left")
-        .join(sites, ["host", "path"], "left")
-        .withColumn("host_rate", F.coalesce("host_rate", F.lit(rate)))
-        .withColumn("path_rate", F.coalesce("path_rate", "host_rate"))
-        .withColumn("logit", model.logit())
-    )
-    combined = F.col("logit") + _logit(F.col("path_rate")) - _logit(F.lit(rate))
-    sigmoid = lambda x: 1 / (1 + F.exp(-x))
-    return scored.withColumn("score", F.coalesce(sigmoid(combined), F.lit(0.0))).select(
-        F.col("id").alias(id_col),
-        sigmoid(F.col("logit")).alias("text_score"),
-        "host_rate",
-        "path_rate",
-        "score",
-        (F.col("score") >= keep_from).alias("kept"),
-    )
 
-
-def keep_good(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", **options) -> DataFrame:
+def keep_good(
+    docs: DataFrame,
+    labels: DataFrame,
+    id_col: str = "doc_id",
+    host_col: str = "source",
+    path_col: str = "lang",
+    text_col: str = "text",
+    label_col: str = "quality",
+    sample_rows: int = SAMPLE_ROWS,
+    keep_from: float = KEEP_FROM,
+) -> DataFrame:
     """The rows of ``docs`` that ``score_quality`` keeps, all columns.
 
-    Rows that repeat an id stay if any of them is kept; rows with a NULL id go.
+    Each row is judged where its text is read, so texts meet no list of ids.
     """
-    kept = score_quality(docs, labels, id_col, **options).filter("kept").select(id_col)
-    key = unused(docs, "kept_id")
-    kept = stored(kept, "good-documents").withColumnRenamed(id_col, key)
-    return docs.join(kept, F.col(id_col) == F.col(key), "left_semi")
+    sites = _site_columns(id_col, host_col, path_col)
+    model = _learn(_styles(docs, sites, text_col), labels, id_col, label_col, sample_rows)
+    whole = F.struct(*(F.col(f"`{c}`") for c in docs.columns))
+    rows = _styles(docs, {**sites, "row": whole}, text_col)
+    return model.apply(rows).filter(F.col("score") >= keep_from).select("row.*")
