@@ -51,18 +51,27 @@ def style(text: str) -> tuple[float, ...]:
 
 
 def _styles(docs: DataFrame, columns: dict[str, Column], text_col: str) -> DataFrame:
-    """``columns`` of every row with the features of its text; NULL without words."""
-    slim = docs.select(*(c.alias(name) for name, c in columns.items()), F.col(text_col).alias("text"))
-    fields = slim.schema.fields[:-1]
+    """``columns`` of every row with the features of its text; NULL without words.
+
+    When ``row``, the whole row, is among them, the text is taken from it and so
+    sent to the task only once.
+    """
+    chosen = dict(columns)
+    if "row" not in columns:
+        chosen["text"] = F.col(text_col)
+    slim = docs.select(*(c.alias(name) for name, c in chosen.items()))
+    fields = slim.schema.fields[: len(columns)]
     schema = T.StructType([*fields, *(T.StructField(f, T.DoubleType()) for f in FEATURES)])
+    at = docs.columns.index(text_col)
+    last = len(chosen) - 1
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         none = (None,) * len(FEATURES)
         for batch in batches:
-            texts = batch.column(len(fields)).to_pylist()
-            found = [style(t) if t and t.encode().split() else none for t in texts]
+            texts = batch.column(last).field(at) if last < len(fields) else batch.column(last)
+            found = [style(t) if t and t.encode().split() else none for t in (x.as_py() for x in texts)]
             values = [pa.array([row[i] for row in found], pa.float64()) for i in range(len(FEATURES))]
-            yield pa.RecordBatch.from_arrays([*batch.columns[:-1], *values], schema.names)
+            yield pa.RecordBatch.from_arrays([*batch.columns[: len(fields)], *values], schema.names)
 
     return slim.mapInArrow(run, schema)
 
