@@ -55,7 +55,6 @@ def test_keep_one_copy_returns_whole_rows(spark):
 def test_exact_copies_match_sql(spark, odd):
     docs = spark.read.parquet(f"{odd}/documents.parquet")
     con = duck(odd)
-    con.execute(f"CREATE VIEW documents AS SELECT * FROM read_parquet('{odd}/documents.parquet')")
     assert_matches_sql(exact_copies(docs, digest_all=True), con, exact_dedup.EXACT_COPIES_SQL)
 
 
