@@ -55,8 +55,8 @@ def clean_int(c: ColumnOrName) -> Column:
 
 
 def clean_double(c: ColumnOrName) -> Column:
-    """A double; NULL and unparsable text become 0.0."""
-    return F.coalesce(_col(c).try_cast("double"), F.lit(0.0))
+    """A double; NULL, unparsable text and NaN become 0.0."""
+    return F.coalesce(F.nanvl(_col(c).try_cast("double"), F.lit(None).cast("double")), F.lit(0.0))
 
 
 def parse_purchase_time(c: ColumnOrName) -> Column:

@@ -167,11 +167,11 @@ def avg_by_installment_group(spark: SparkSession, root: str) -> DataFrame:
 
 
 def avg_by_installment_group_weighted(spark: SparkSession, root: str) -> DataFrame:
-    return reports.avg_by_installment_group_weighted(_marts(spark, root).fact_base)
+    return reports.avg_by_installment_group_weighted(_marts(spark, root).grouped_payments)
 
 
 def avg_by_payment_type(spark: SparkSession, root: str) -> DataFrame:
-    return reports.avg_by_payment_type(_marts(spark, root).fact_base)
+    return reports.avg_by_payment_type(_marts(spark, root).grouped_payments)
 
 
 def monthly_trend(spark: SparkSession, root: str) -> DataFrame:
@@ -183,12 +183,12 @@ def high_value_flag_by_month(spark: SparkSession, root: str) -> DataFrame:
 
 
 def card_installment_impact(spark: SparkSession, root: str) -> DataFrame:
-    return reports.card_installment_impact(_marts(spark, root).fact_base)
+    return reports.card_installment_impact(_marts(spark, root).grouped_payments)
 
 
 def executive_kpis(spark: SparkSession, root: str) -> DataFrame:
     m = _marts(spark, root)
-    return reports.executive_kpis(m.shared_base, m.customer)
+    return reports.executive_kpis(m.person_payments, m.customer)
 
 
 def state_payment_profile(spark: SparkSession, root: str) -> DataFrame:
@@ -219,12 +219,12 @@ def segment_contribution(spark: SparkSession, root: str) -> DataFrame:
 
 def segment_contribution_weighted(spark: SparkSession, root: str) -> DataFrame:
     m = _marts(spark, root)
-    return reports.segment_contribution_weighted(m.shared_base, m.customer)
+    return reports.segment_contribution_weighted(m.person_payments, m.customer)
 
 
 def segment_payment_mix(spark: SparkSession, root: str) -> DataFrame:
     m = _marts(spark, root)
-    return reports.segment_payment_mix(m.shared_base, m.customer)
+    return reports.segment_payment_mix(m.person_payments, m.customer)
 
 
 def high_value_preferred_type(spark: SparkSession, root: str) -> DataFrame:
@@ -355,7 +355,7 @@ def mart_reconciliation(spark: SparkSession, root: str) -> DataFrame:
     from paymart.plans import checks
 
     m = _marts(spark, root)
-    return checks.mart_reconciliation(m.inputs.payments, m.shared_fact, m.method, m.customer, m.geo(fan_out=False))
+    return checks.mart_reconciliation(m.inputs.payments, m.fact, m.method, m.customer, m.geo(fan_out=False))
 
 
 def clustered_write(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:

@@ -2,8 +2,7 @@
 
 Both return the value at rank ``ceil(q * n)`` of the ascending values (the
 sketch within a rank error of ``n / accuracy``). Only scalars reach the Spark
-driver; the values themselves are never gathered into one task or the driver
-unless the candidate band has been narrowed to ``band_limit`` distinct values.
+driver; the values themselves are never gathered into one task or the driver.
 """
 
 from __future__ import annotations
@@ -11,14 +10,12 @@ from __future__ import annotations
 from dataclasses import dataclass
 from fractions import Fraction
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # Relative rank error of the sketch is 1 / accuracy. A four-fold margin keeps
 # the guaranteed bound of n / 10000 after sketches are merged across tasks.
 DEFAULT_ACCURACY = 40_000
-# Largest number of distinct values the final exact step may rank in one task.
-DEFAULT_BAND_LIMIT = 50_000
 
 
 @dataclass(frozen=True)
@@ -52,86 +49,45 @@ def approx_threshold(df: DataFrame, column: str, q: float = 0.8, accuracy: int =
     return Threshold(float(row["p80"]), int(row["n_rows"]))
 
 
-def exact_threshold(
-    df: DataFrame,
-    column: str,
-    q: float = 0.8,
-    *,
-    accuracy: int = DEFAULT_ACCURACY,
-    band_limit: int = DEFAULT_BAND_LIMIT,
-) -> Threshold:
+def exact_threshold(df: DataFrame, column: str, q: float = 0.8, *, accuracy: int = DEFAULT_ACCURACY) -> Threshold:
     """The value at rank ceil(q * n), repeats counted; 0.0 over no rows."""
     values = df.select(F.col(column).cast("double").alias("v"))
     n = values.count()
     if n == 0:
         return Threshold(0.0, 0)
-    return Threshold(kth_smallest(values, "v", rank_of(q, n), n, accuracy=accuracy, band_limit=band_limit), n)
-
-
-def kth_smallest(
-    values: DataFrame,
-    column: str,
-    k: int,
-    n: int,
-    *,
-    accuracy: int = DEFAULT_ACCURACY,
-    band_limit: int = DEFAULT_BAND_LIMIT,
-    max_rounds: int = 8,
-) -> float:
+    return Threshold(kth_smallest(values, "v", rank_of(q, n), n, accuracy=accuracy), n)
+
+
+def kth_smallest(values: DataFrame, column: str, k: int, n: int, *, accuracy: int = DEFAULT_ACCURACY) -> float:
     """Exact k-th smallest value (1-based) of a column with n non-NULL rows.
 
-    Distributed selection by narrowing: a sketch proposes a value band
-    around the target rank, one counting pass verifies that the band really
-    contains rank k (widening the band when it does not), and the search
-    continues inside the band. Each round shrinks the band by about
-    ``accuracy / 4``, so two rounds reduce 10**12 rows to a few hundred
-    thousand. The last step ranks the band's distinct values.
+    Distributed selection by narrowing: a sketch proposes three values at and
+    around the target rank, and one pass counts the rows below and up to each.
+    Either one of them holds the rank, or the search goes on strictly between
+    two of them, where about ``4 / accuracy`` of the rows are left.
     """
     if not 1 <= k <= n:
         raise ValueError(f"rank {k} outside 1..{n}")
     v = F.col(column)
-    lo = hi = None
-    below = 0
-    band_n = n
-    eps = 2.0 / accuracy
-    for _ in range(max_rounds):
-        band = values if lo is None else values.where((v >= F.lit(lo)) & (v <= F.lit(hi)))
-        target = k - below
-        if band_n <= band_limit:
-            return _rank_in_band(band, column, target)
-        t = target / band_n
-        stats = band.agg(
-            F.percentile_approx(v, [max(0.0, t - eps), min(1.0, t + eps)], accuracy).alias("p"),
-            F.approx_count_distinct(v, 0.05).alias("nd"),
-        ).first()
-        if stats["nd"] is not None and stats["nd"] * 2 <= band_limit:
-            return _rank_in_band(band, column, target)
-        cand_lo, cand_hi = float(stats["p"][0]), float(stats["p"][1])
-        counts = band.agg(
-            F.count_if(v < F.lit(cand_lo)).alias("lt"),
-            F.count_if(v <= F.lit(cand_hi)).alias("le"),
-        ).first()
-        lt, le = int(counts["lt"]), int(counts["le"])
-        if lt < target <= le:
-            if cand_lo == cand_hi:
-                return cand_lo
-            below += lt
-            lo, hi, band_n = cand_lo, cand_hi, le - lt
-            eps = 2.0 / accuracy
-        else:
-            eps *= 4
-    band = values if lo is None else values.where((v >= F.lit(lo)) & (v <= F.lit(hi)))
-    return _rank_in_band(band, column, k - below)
-
-
-def _rank_in_band(band: DataFrame, column: str, target: int) -> float:
-    """The target-th smallest value of a band with few distinct values."""
-    counted = band.groupBy(F.col(column).alias("v")).agg(F.count(F.lit(1)).alias("c"))
-    ordered = Window.orderBy("v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    row = (
-        counted.withColumn("cum", F.sum("c").over(ordered))
-        .where(F.col("cum") >= F.lit(target))
-        .agg(F.min("v").alias("v"))
-        .first()
-    )
-    return float(row["v"])
+    band, low, high = values, None, None
+    below, rows = 0, n  # rows up to ``low``, and rows between ``low`` and ``high``
+    while True:
+        target = (k - below) / rows
+        ranks = [max(0.0, target - 2 / accuracy), target, min(1.0, target + 2 / accuracy)]
+        tried = sorted(set(band.agg(F.percentile_approx(v, ranks, accuracy)).first()[0]))
+        counts = band.agg(*(c for p in tried for c in (F.count_if(v < F.lit(p)), F.count_if(v <= F.lit(p))))).first()
+        start, end = below, below + rows
+        for at, pivot in enumerate(tried):
+            less, up_to = start + counts[2 * at], start + counts[2 * at + 1]
+            if k <= less:
+                high, end = pivot, less
+                break
+            if k <= up_to:
+                return float(pivot)
+            low, below = pivot, up_to
+        rows = end - below
+        band = values
+        if low is not None:
+            band = band.where(v > F.lit(low))
+        if high is not None:
+            band = band.where(v < F.lit(high))

@@ -1,74 +1,58 @@
-"""Hot keys: find them cheaply with a bounded result, and salt joins on them.
+"""Hot keys: find them cheaply with a bounded result, and join them apart.
 
 A key is hot when it holds more than about half a partition's share of the
-rows and at least ``MIN_HOT_ROWS`` rows. Hot keys are found from a seeded random sample of about
-``SAMPLE_ROWS_PER_PARTITION * partitions`` rows, counted per key, so finding
-them costs one column count and a tiny shuffle; fewer than
-``2 * partitions`` keys can qualify, so the list has a proven size bound and
-may be broadcast. The sample only decides which keys are split: every row of
-every key is still joined, so results never depend on it.
-
-Each hot key gets a number of salts proportional to its estimated share, so
-its rows spread over about as many partitions as that share needs; the
-matching rows of the (unique-keyed) other side are repeated once per salt.
+rows, whatever the size of the table. Hot keys are found from a seeded random
+sample of about ``SAMPLE_ROWS_PER_PARTITION * partitions`` rows, counted per
+key, so finding them costs one column count and a tiny shuffle; fewer than
+``2 * partitions`` keys can qualify. The sample only decides which keys are
+joined apart: every row of every key is joined, so results never depend on it.
 """
 
 from __future__ import annotations
 
-import math
+from collections.abc import Sequence
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 SAMPLE_ROWS_PER_PARTITION = 200
 SAMPLE_SEED = 17
-# Rows a key must hold before splitting it pays off; below this one task
-# handles it comfortably whatever its share.
-MIN_HOT_ROWS = 100_000
 
 
-def hot_keys(
-    keys: DataFrame, key: str, partitions: int, min_rows: int = MIN_HOT_ROWS
-) -> list[tuple[str, int]]:
-    """(key, salts) for the keys of ``keys`` that hold more than about half of
-    one partition's share of its rows and at least ``min_rows`` rows; fewer
-    than 2 * partitions pairs. Tables with fewer than ``min_rows`` rows are
-    settled by their row count alone."""
-    column = F.col(key)
-    present = keys.where(column.isNotNull())
+def hot_keys(rows: DataFrame, key: str, partitions: int) -> list[str]:
+    """The keys that hold more than about half of one partition's share of
+    ``rows``; fewer than 2 * partitions of them, in order."""
+    present = rows.select(key).where(F.col(key).isNotNull())
     total = present.count()
-    if total == 0 or partitions <= 1 or total < min_rows:
+    if total == 0 or partitions <= 1:
         return []
     fraction = min(1.0, SAMPLE_ROWS_PER_PARTITION * partitions / total)
-    sample = present if fraction >= 1.0 else present.sample(fraction=fraction, seed=SAMPLE_SEED)
-    expected = total * fraction
+    sample = present.sample(fraction=fraction, seed=SAMPLE_SEED)
     counted = (
-        sample.groupBy(column.alias("k"))
+        sample.groupBy(F.col(key).alias("k"))
         .agg(F.count(F.lit(1)).alias("n"))
-        .where(F.col("n") * F.lit(2 * partitions) > F.lit(expected))
-        .where(F.col("n") / F.lit(fraction) >= F.lit(min_rows))
+        .where(F.col("n") * F.lit(2 * partitions) > F.lit(total * fraction))
+        .select("k")
         .collect()
     )
-    return [(r["k"], max(1, math.ceil(r["n"] * partitions / expected))) for r in counted]
-
+    return sorted(r["k"] for r in counted)
 
-def hot_table(spark: SparkSession, pairs: list[tuple[str, int]]) -> DataFrame:
-    """The hot keys as a small DataFrame (_hot_key, _salts) for broadcasting."""
-    return spark.createDataFrame(pairs, "_hot_key string, _salts int")
 
+def join_unique(rows: DataFrame, sides: Sequence[DataFrame], key: str, hot: Sequence[str]) -> DataFrame:
+    """Left join of ``rows`` with tables that hold one row per ``key``.
 
-def salt_rows(df: DataFrame, key: Column, spread_by: Column, hot: DataFrame, salt: str) -> DataFrame:
-    """Give each row a salt: for hot keys a hash of ``spread_by`` modulo the key's
-    salt count, else 0. ``hot`` is broadcast (its size is bounded)."""
-    tagged = df.join(F.broadcast(hot), key == F.col("_hot_key"), "left")
-    value = F.when(F.col("_salts").isNotNull(), F.pmod(F.xxhash64(spread_by), F.col("_salts"))).otherwise(F.lit(0))
-    return tagged.withColumn(salt, value.cast("int")).drop("_hot_key", "_salts")
+    Rows of the ``hot`` keys stay where they are and meet broadcast copies of
+    those keys' rows, at most one per hot key and table; all others are shuffled.
+    """
 
+    def joined(part: DataFrame, tables: Sequence[DataFrame]) -> DataFrame:
+        return reduce(lambda left, right: left.join(right, key, "left"), tables, part)
 
-def repeat_rows(df: DataFrame, key: Column, hot: DataFrame, salt: str) -> DataFrame:
-    """Repeat each row of a hot key once per salt (0 .. salts-1); other rows get salt 0."""
-    tagged = df.join(F.broadcast(hot), key == F.col("_hot_key"), "left")
-    salts = F.when(
-        F.col("_salts").isNotNull(), F.sequence(F.lit(0), F.col("_salts") - F.lit(1))
-    ).otherwise(F.array(F.lit(0)))
-    return tagged.withColumn(salt, F.explode(salts)).drop("_hot_key", "_salts")
+    if not hot:
+        return joined(rows, sides)
+    is_hot = F.col(key).isin(list(hot))
+    others = rows.where(~is_hot | F.col(key).isNull())
+    return joined(others, sides).unionByName(
+        joined(rows.where(is_hot), [F.broadcast(side.where(is_hot)) for side in sides])
+    )

@@ -6,11 +6,10 @@ a lazy DataFrame; the two thresholds are evaluated once per builder (one
 small job each) and then inlined as literals, so every mart built from one
 builder shares them.
 
-Join plan of the fact: payments, orders and item totals are all keyed by
-``order_id`` and joined in one stage after a single shuffle of the payments;
-the customer join then shuffles on ``customer_id``. Payments whose order is
-unknown have no customer id; their join key is spread by order id so they
-do not pile into one task.
+Join plan of the fact: customers are joined to orders, one row per order. The
+payments, the largest table, then meet orders and item totals, all keyed by
+``order_id``, after a single shuffle. Accounts and orders that hold a large
+share of the rows are joined apart (see ``paymart.operators.skew``).
 """
 
 from __future__ import annotations
@@ -18,7 +17,7 @@ from __future__ import annotations
 from functools import cached_property
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paymart.functions.columns import (
@@ -38,7 +37,7 @@ from paymart.functions.columns import (
 from paymart.operators.cleaning import clean_customers, clean_orders, order_item_totals, paid_payments
 from paymart.operators.preference import preferred_payment_type, spend_by_customer_type
 from paymart.operators.quantiles import DEFAULT_ACCURACY, Threshold, approx_threshold, exact_threshold
-from paymart.operators.skew import MIN_HOT_ROWS, hot_keys, hot_table, repeat_rows, salt_rows
+from paymart.operators.skew import hot_keys, join_unique
 from paymart.schemas import (
     CUSTOMER_MART,
     CUSTOMER_SCHEMA,
@@ -52,6 +51,8 @@ from paymart.schemas import (
 from paymart.sources.raw import RawInputs
 
 PERSON_KEY = ("customer_unique_id", "customer_city", "customer_state")
+# What the customer and regional marts read of the fact.
+PERSON_PAYMENT_COLUMNS = (*PERSON_KEY, "order_id", "payment_type", "payment_installments", "payment_value")
 
 
 def conform(df: DataFrame, schema) -> DataFrame:
@@ -85,14 +86,12 @@ class FinanceMarts:
         fact: DataFrame | None = None,
         customer: DataFrame | None = None,
         skew_partitions: int | None = None,
-        skew_min_rows: int = MIN_HOT_ROWS,
     ):
         self.inputs = inputs
         self.exact = exact
         self.quantile = quantile
         self.accuracy = accuracy
         self._skew_partitions = skew_partitions
-        self.skew_min_rows = skew_min_rows
         if payment_threshold is not None:
             self.__dict__["payment_threshold"] = payment_threshold
         if customer_threshold is not None:
@@ -154,14 +153,6 @@ class FinanceMarts:
             return self._skew_partitions
         return int(self.orders.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
-    def _order_accounts(self) -> DataFrame:
-        """The account of every order row, for finding hot accounts. Read from
-        the raw orders when available, so it does not wait for their
-        de-duplication; repeated rows barely move the counts."""
-        if self.inputs is not None:
-            return self.inputs.orders.select(clean_text("customer_id").alias("customer_id"))
-        return self.orders.select("customer_id")
-
     # -- cleaned inputs -----------------------------------------------------
 
     @cached_property
@@ -182,11 +173,27 @@ class FinanceMarts:
 
     # -- fact ---------------------------------------------------------------
 
+    @cached_property
+    def placed_orders(self) -> DataFrame:
+        """One row per order with the customer row of its account."""
+        # Hot accounts are looked for in the raw orders when there are any, so as not to
+        # wait for their de-duplication; repeated rows barely move the shares.
+        found_in = self.inputs.orders if self.inputs is not None else self.orders
+        accounts = found_in.select(clean_text("customer_id").alias("customer_id"))
+        return join_unique(
+            self.orders, [self.customers], "customer_id", hot_keys(accounts, "customer_id", self.skew_partitions)
+        )
+
+    @cached_property
+    def grouped_payments(self) -> DataFrame:
+        """The fact's rows with the columns that payments alone give, so without a join."""
+        return self.payments.withColumn("installment_group", installment_group("payment_installments"))
+
     @cached_property
     def fact_base(self) -> DataFrame:
         """Payments joined to order, customer and item totals; no flag yet."""
-        by_order = self._join_orders()
-        joined = self._join_customers(by_order)
+        hot = hot_keys(self.payments, "order_id", self.skew_partitions)
+        joined = join_unique(self.payments, [self.placed_orders, self.item_totals], "order_id", hot)
         item_value = F.coalesce(F.col("total_item_value"), F.lit(0.0))
         freight_value = F.coalesce(F.col("total_freight_value"), F.lit(0.0))
         return joined.select(
@@ -210,93 +217,32 @@ class FinanceMarts:
             cents_to_money(to_cents(item_value) + to_cents(freight_value)).alias("total_order_value"),
         )
 
-    def _join_orders(self) -> DataFrame:
-        """Payments with their order row and item totals (all keyed by order id).
-
-        Orders holding more than about half a partition's share of payments
-        are joined apart: their few order and item rows are broadcast (the hot
-        list is bounded), so their payments never meet in one task. All other
-        payments take the shuffled join.
-        """
-        hot = hot_keys(self.payments.select("order_id"), "order_id", self.skew_partitions, self.skew_min_rows)
-        if not hot:
-            return self.payments.join(self.orders, "order_id", "left").join(self.item_totals, "order_id", "left")
-        is_hot = F.col("order_id").isin([k for k, _ in hot])
-        cold = (
-            self.payments.where(~is_hot)
-            .join(self.orders, "order_id", "left")
-            .join(self.item_totals, "order_id", "left")
-        )
-        hot_rows = (
-            self.payments.where(is_hot)
-            .join(F.broadcast(self.orders.where(is_hot)), "order_id", "left")
-            .join(F.broadcast(self.item_totals.where(is_hot)), "order_id", "left")
-        )
-        return cold.unionByName(hot_rows)
-
-    def _join_customers(self, by_order: DataFrame) -> DataFrame:
-        """Add the customer row of each payment's account.
-
-        Accounts holding more than about half a partition's share of orders
-        are salted: their payments spread over several partitions by order
-        id, and their customer row is repeated once per salt. Payments whose
-        order is unknown have no customer id; their key is spread by order id.
-        """
-        customers = self.customers.withColumnRenamed("customer_id", "_cust_id")
-        spread_key = F.coalesce(F.col("customer_id"), F.concat(F.lit("\u0000"), F.col("order_id")))
-        hot = hot_keys(self._order_accounts(), "customer_id", self.skew_partitions, self.skew_min_rows)
-        if not hot:
-            return by_order.withColumn("_cust_key", spread_key).join(
-                customers, (F.col("_cust_key") == F.col("_cust_id")) & F.col("customer_id").isNotNull(), "left"
-            )
-        table = hot_table(self.payments.sparkSession, hot)
-        salted = salt_rows(by_order, F.col("customer_id"), F.col("order_id"), table, "_salt")
-        repeated = repeat_rows(customers, F.col("_cust_id"), table, "_cust_salt")
-        return salted.withColumn("_cust_key", spread_key).join(
-            repeated,
-            (F.col("_cust_key") == F.col("_cust_id"))
-            & (F.col("_salt") == F.col("_cust_salt"))
-            & F.col("customer_id").isNotNull(),
-            "left",
-        )
-
     @cached_property
     def fact(self) -> DataFrame:
         """finance_order_payments_mart: one row per payment with an order id."""
-        flagged = self.fact_base.withColumn(
-            "high_value_order_flag", at_or_above_flag("payment_value", self.payment_threshold.value)
-        )
-        return conform(flagged, FACT_SCHEMA)
+        return conform(self._flagged(self.fact_base), FACT_SCHEMA)
+
+    def _flagged(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumn("high_value_order_flag", at_or_above_flag("payment_value", self.payment_threshold.value))
 
     @cached_property
-    def shared_base(self) -> DataFrame:
-        """Fact rows as read by the derived marts, without depending on the flag.
+    def person_payments(self) -> DataFrame:
+        """What the customer and regional marts read of the fact's rows.
 
         A fact given to the builder (for example one already written) is used
-        as is. Otherwise the joined rows are persisted once, because the
-        customer totals, preferred types, method mart and regional grain each
-        read them and would otherwise repeat the joins. Marts that do not use
-        the high-value flag never wait for the payment threshold.
+        as is. Otherwise these columns are persisted, because customer totals,
+        preferred types and the regional grain each read them and would
+        otherwise repeat the joins.
         """
         if self._fact_given:
             return self.fact
-        return self.fact_base.persist(StorageLevel.MEMORY_AND_DISK)
-
-    @cached_property
-    def shared_fact(self) -> DataFrame:
-        """The full fact mart over the persisted rows (flag included)."""
-        if self._fact_given:
-            return self.fact
-        flagged = self.shared_base.withColumn(
-            "high_value_order_flag", at_or_above_flag("payment_value", self.payment_threshold.value)
-        )
-        return conform(flagged, FACT_SCHEMA)
+        return self.fact_base.select(*PERSON_PAYMENT_COLUMNS).persist(StorageLevel.MEMORY_AND_DISK)
 
     # -- customer value -----------------------------------------------------
 
     @cached_property
     def spend_by_type(self) -> DataFrame:
-        return spend_by_customer_type(self.shared_base)
+        return spend_by_customer_type(self.person_payments)
 
     @cached_property
     def preferred(self) -> DataFrame:
@@ -310,7 +256,7 @@ class FinanceMarts:
         output of the largest aggregation after the fact itself.
         """
         totals = (
-            self.shared_base.where(non_blank("customer_unique_id"))
+            self.person_payments.where(non_blank("customer_unique_id"))
             .groupBy(*PERSON_KEY)
             .agg(
                 F.sum(to_cents("payment_value")).alias("_cents"),
@@ -347,9 +293,7 @@ class FinanceMarts:
     @cached_property
     def method(self) -> DataFrame:
         """finance_payment_method_summary: per payment type and instalment group."""
-        # One pass over the fact: reuse the persisted rows only if another mart
-        # of this builder already needs them, rather than persisting for one read.
-        source = self.shared_fact if "shared_base" in self.__dict__ else self.fact
+        source = self.fact if self._fact_given else self._flagged(self.grouped_payments)
         agg = source.groupBy("payment_type", "installment_group").agg(
             F.count_distinct("order_id").alias("total_orders"),
             money_sum("payment_value").alias("total_payment_value"),
@@ -365,37 +309,33 @@ class FinanceMarts:
 
         Taken from the customer rows' totals and the segment threshold, which
         is all the segment depends on, so the preferred-type branch of the
-        customer mart is not computed for the regional mart.
+        customer mart is not computed for the regional mart. Without
+        ``high_value`` only the locations are counted.
         """
-        if "customer" in self.__dict__ and self._customer_given:
+        if self._customer_given:
             source = self.customer
             is_high = F.col("customer_value_segment") == F.lit(HIGH_VALUE)
-        else:
+        elif high_value:
             source = self.customer_totals
-            is_high = (
-                F.col("total_payment_value") >= F.lit(float(self.customer_threshold.value)) if high_value else F.lit(False)
-            )
+            is_high = F.col("total_payment_value") >= F.lit(float(self.customer_threshold.value))
+        else:
+            source = self.person_payments.where(non_blank("customer_unique_id")).select(*PERSON_KEY).distinct()
+            is_high = F.lit(False)
         return source.groupBy("customer_unique_id").agg(
             F.count(F.lit(1)).alias("_locations"),
             F.max(is_high).alias("_high_value"),
         )
 
-    def geo_grain(self, approx_orders: bool = False) -> DataFrame:
+    def geo_grain(self, *measures: Column) -> DataFrame:
         """Fact rows with a non-blank state, reduced to (state, city, person).
 
-        Every order belongs to one person and location, so distinct orders
-        add up across persons. At this grain a person has one row per
-        location, which keeps the person join free of skew.
+        At this grain a person has one row per location, which keeps the person
+        join free of skew. ``measures`` are aggregated beside value and rows.
         """
-        orders = (
-            F.hll_sketch_agg("order_id", 14).alias("_orders")
-            if approx_orders
-            else F.count_distinct("order_id").alias("_orders")
-        )
         return (
-            self.shared_base.where(non_blank("customer_state"))
+            self.person_payments.where(non_blank("customer_state"))
             .groupBy("customer_state", "customer_city", "customer_unique_id")
-            .agg(F.sum(to_cents("payment_value")).alias("_cents"), F.count(F.lit(1)).alias("_rows"), orders)
+            .agg(F.sum(to_cents("payment_value")).alias("_cents"), F.count(F.lit(1)).alias("_rows"), *measures)
         )
 
     def geo(self, fan_out: bool = True, high_value: bool = True) -> DataFrame:
@@ -407,7 +347,9 @@ class FinanceMarts:
         pairs. Without it, each payment counts once. Either way a person is
         high-value when any of their customer rows is.
         """
-        weighted = self._geo_weighted(self.geo_grain(), fan_out, high_value)
+        # Every order belongs to one person and location, so distinct orders add up across persons.
+        grain = self.geo_grain(F.count_distinct("order_id").alias("_orders"))
+        weighted = self._geo_weighted(grain, fan_out, high_value)
         agg = weighted.groupBy("customer_state", "customer_city").agg(
             F.count("customer_unique_id").alias("total_customers"),
             F.sum("_orders").cast("bigint").alias("total_orders"),
@@ -439,22 +381,26 @@ class FinanceMarts:
         ).withColumn("_high_value", F.coalesce(F.col("_high_value"), F.lit(False)))
 
     def geo_approx(self) -> DataFrame:
-        """Regional mart with approximate distinct orders (mergeable sketches).
+        """Regional mart with approximate distinct orders.
 
-        Customers are exact for free at the (state, city, person) grain; the
-        order count unions per-person HLL sketches instead of shuffling order
-        ids. Money columns keep the fan-out and are exact.
+        One sketch per city counts the orders, so order ids are not shuffled.
+        Customers are exact for free at the (state, city, person) grain. Money
+        columns keep the fan-out and are exact.
         """
-        weighted = self._geo_weighted(self.geo_grain(approx_orders=True), fan_out=True, high_value=False)
-        agg = weighted.groupBy("customer_state", "customer_city").agg(
+        city = ["customer_state", "customer_city"]
+        orders = (
+            self.person_payments.where(non_blank("customer_state"))
+            .groupBy(*city)
+            .agg(F.approx_count_distinct("order_id", 0.01).alias("approx_orders"))
+        )
+        weighted = self._geo_weighted(self.geo_grain(), fan_out=True, high_value=False)
+        agg = weighted.groupBy(*city).agg(
             F.count("customer_unique_id").alias("approx_customers"),
-            F.hll_sketch_estimate(F.hll_union_agg("_orders")).alias("approx_orders"),
             F.sum("_wcents").alias("_cents"),
             F.sum("_wrows").alias("_rows"),
         )
-        return agg.select(
-            "customer_state",
-            "customer_city",
+        return agg.join(orders, city).select(
+            *city,
             F.col("approx_customers").cast("bigint"),
             F.col("approx_orders").cast("bigint"),
             cents_to_money("_cents").alias("total_payment_value"),
@@ -462,17 +408,17 @@ class FinanceMarts:
         )
 
     def marts(self) -> dict[str, DataFrame]:
-        """All four marts, sharing one computation of the fact."""
+        """All four marts; the customer and regional ones share one computation."""
         return {
-            FACT_MART: self.shared_fact,
+            FACT_MART: self.fact,
             CUSTOMER_MART: self.customer,
             METHOD_MART: self.method,
             GEO_MART: self.geo(),
         }
 
     def release(self) -> None:
-        """Drop the cached fact and customer totals once results are written."""
-        for name in ("shared_base", "customer_totals"):
+        """Drop the cached payments and customer totals once results are written."""
+        for name in ("person_payments", "customer_totals"):
             if name in self.__dict__:
                 self.__dict__[name].unpersist()
 

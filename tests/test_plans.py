@@ -58,3 +58,20 @@ def test_fact_scans_are_pruned_and_filtered(spark):
 def test_top_customers_avoids_a_full_sort(spark):
     plan = _plan(jobs.top_customers(spark, data_dir("sf0.01")))
     assert "TakeOrderedAndProject" in plan
+
+
+@pytest.mark.parametrize(
+    "name", ["mart_payment_method_exact", "revenue_by_payment_type", "avg_by_payment_type", "card_installment_impact"]
+)
+def test_payment_reports_plan_no_join(spark, name):
+    assert "Join" not in _plan(getattr(jobs, name)(spark, data_dir("sf0.01")))
+
+
+@pytest.mark.parametrize("name", ["top_customers", "top_states"])
+def test_customer_and_regional_reports_do_not_read_items(spark, name):
+    assert "order_items" not in _plan(getattr(jobs, name)(spark, data_dir("sf0.01")))
+
+
+def test_approximate_regional_counts_plan_no_exact_distinct_orders(spark):
+    plan = _plan(jobs.geo_distinct_approx(spark, data_dir("sf0.01")))
+    assert "count(distinct order_id" not in plan

@@ -26,7 +26,7 @@ def test_kth_smallest_with_narrowing_rounds(spark, seed):
     df = spark.createDataFrame([(v,) for v in values], "v double").repartition(7)
     ordered = sorted(values)
     for k in (1, 17, 2500, 4000, 4999, 5000):
-        got = kth_smallest(df, "v", k, len(values), accuracy=200, band_limit=50)
+        got = kth_smallest(df, "v", k, len(values), accuracy=200)
         assert got == ordered[k - 1], k
 
 
@@ -36,7 +36,7 @@ def test_exact_threshold_ignores_partitioning(spark):
     base = spark.createDataFrame([(v,) for v in values], "v double")
     expected = sorted(values)[rank_of(0.8, len(values)) - 1]
     for parts in (1, 3, 16):
-        assert exact_threshold(base.repartition(parts), "v", band_limit=100).value == expected
+        assert exact_threshold(base.repartition(parts), "v", accuracy=100).value == expected
 
 
 def test_sketch_within_rank_bound(spark):

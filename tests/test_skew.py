@@ -8,7 +8,9 @@ and a block of payments names orders that do not exist (NULL customer keys).
 import duckdb
 import pytest
 from helpers import rows_match
+from pyspark.sql import functions as F
 
+from paymart.operators.skew import hot_keys
 from paymart.plans import marts_sql
 from paymart.plans.marts import FinanceMarts
 from paymart.sources.raw import RawInputs
@@ -58,8 +60,8 @@ def skewed(spark):
     ):
         con.register(f"{name}_df", df.toPandas())
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM {name}_df")
-    # measured against 64 partitions, each hot account (a ninth of all orders) gets eight salts
-    return FinanceMarts(inputs, exact=True, skew_partitions=64, skew_min_rows=0), con
+    # measured against 64 partitions, where each hot account holds a ninth of all orders
+    return FinanceMarts(inputs, exact=True, skew_partitions=64), con
 
 
 @pytest.mark.parametrize(
@@ -106,26 +108,38 @@ def test_mart_plans_gather_only_partial_aggregates(skewed):
 
 
 def test_hot_accounts_and_orders_are_found(skewed):
-    from paymart.operators.skew import hot_keys
-
     marts, _ = skewed
-    accounts = dict(hot_keys(marts.orders.select("customer_id"), "customer_id", 64, min_rows=0))
-    assert accounts == {"hot0": 8, "hot1": 8, "hot2": 8}
-    orders = dict(hot_keys(marts.payments.select("order_id"), "order_id", 64, min_rows=0))
-    assert list(orders) == ["o1"]
-    assert hot_keys(marts.orders.select("customer_id"), "customer_id", 64) == []
-    plan = marts.fact._jdf.queryExecution().executedPlan().toString()
-    assert "BroadcastHashJoin" in plan and "Union" in plan
-
+    assert hot_keys(marts.orders, "customer_id", 64) == ["hot0", "hot1", "hot2"]
+    assert hot_keys(marts.payments, "order_id", 64) == ["o1"]
 
-def test_sampled_detection_is_bounded(spark):
-    from paymart.operators.skew import SAMPLE_ROWS_PER_PARTITION, hot_keys
 
-    # made-up keys: one holds 40% of 200,000 rows, the rest are spread thinly
-    n = 200_000
+@pytest.mark.parametrize("n", [500, 200_000])
+def test_hot_keys_are_bounded_and_found_at_every_size(spark, n):
+    # made-up keys: one holds 40% of the rows, the rest are spread thinly
     keys = spark.range(n).selectExpr("CASE WHEN id % 5 < 2 THEN 'hot' ELSE concat('k', CAST(id AS STRING)) END AS k")
     for partitions in (4, 16, 64):
-        hot = dict(hot_keys(keys, "k", partitions, min_rows=0))
+        hot = hot_keys(keys, "k", partitions)
         assert "hot" in hot and len(hot) < 2 * partitions
-        assert hot["hot"] >= 0.3 * partitions
-    assert SAMPLE_ROWS_PER_PARTITION * 64 < n
+
+
+def test_payments_of_a_hot_order_do_not_meet_in_one_task(spark):
+    """Half of the payments are of one order, and half of the orders of one account (made up)."""
+    n = 20_000
+    payments = spark.range(n, numPartitions=8).selectExpr(
+        "CASE WHEN id % 2 = 0 THEN 'o0' ELSE concat('o', id) END AS order_id", "id AS payment_sequential",
+        "'voucher' AS payment_type", "1 AS payment_installments", "1.0D AS payment_value",
+    )
+    orders = spark.range(n, numPartitions=8).selectExpr(
+        "concat('o', id) AS order_id", "CASE WHEN id % 2 = 0 THEN 'c0' ELSE concat('c', id) END AS customer_id",
+        "'delivered' AS order_status", "'2020-01-01 00:00:00' AS order_purchase_timestamp",
+    )
+    customers = spark.range(n).selectExpr(
+        "concat('c', id) AS customer_id", "concat('u', id) AS customer_unique_id", "'x' AS customer_city", "'S' AS customer_state"
+    )
+    items = spark.range(n).selectExpr("concat('o', id) AS order_id", "2.0D AS price", "1.0D AS freight_value")
+    inputs = RawInputs(customers=customers, orders=orders, payments=payments, items=items)
+    fact = FinanceMarts(inputs, skew_partitions=16).fact_base
+    per_task = fact.groupBy(F.spark_partition_id()).count().agg(F.max("count"), F.sum("count")).first()
+    assert per_task[1] == n
+    assert per_task[0] <= 2 * n / 8
+    assert fact.where("customer_unique_id IS NULL OR total_order_value <> 3").count() == 0
