@@ -14,7 +14,7 @@ from paymart.operators import cleaning
 from paymart.operators.preference import preferred_payment_type as _preferred
 from paymart.operators.preference import spend_by_customer_type as _spend
 from paymart.operators.quantiles import approx_quantile_frame
-from paymart.plans import reports
+from paymart.plans import months, reports
 from paymart.plans.marts import FinanceMarts
 from paymart.sources.raw import RawInputs, raw_table_counts
 
@@ -329,6 +329,15 @@ def finance_refresh(
     return _refreshed(spark, root, out_root, warehouse_url or _local_warehouse_url()).counts_frame(spark)
 
 
+def landing_to_marts(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
+    """Take the delivered CSV drops to the four committed marts; rows and value per mart."""
+    from paymart.plans.refresh import refresh_from_landing
+    from paymart.session import work_dir
+
+    base = (out_root or work_dir(spark, "landing_to_marts")).rstrip("/")
+    return refresh_from_landing(spark, _landing(spark, root), f"{base}/landed", f"{base}/marts")
+
+
 def mart_row_counts(spark: SparkSession, root: str) -> DataFrame:
     """Rows per built mart, without judging them."""
     from paymart.plans import checks
@@ -420,6 +429,14 @@ def fact_stream_build(spark: SparkSession, root: str, out_root: str | None = Non
 # -- further reports -----------------------------------------------------------------
 
 
+def installment_cash_schedule(spark: SparkSession, root: str) -> DataFrame:
+    return months.installment_cash_schedule(_marts(spark, root).fact_base)
+
+
+def customer_retention(spark: SparkSession, root: str) -> DataFrame:
+    return months.customer_retention(_marts(spark, root).fact_base)
+
+
 def split_payment_orders(spark: SparkSession, root: str) -> DataFrame:
     return reports.split_payment_orders(_marts(spark, root).fact_base)
 

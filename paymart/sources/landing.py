@@ -212,6 +212,12 @@ def _landed_table(records: DataFrame, table: str, columns: list[str]) -> DataFra
     )
 
 
+def latest_deliveries(landing: DataFrame) -> DataFrame:
+    """Each path once, as it was delivered last (ties: the greatest file id)."""
+    newest = F.max_by(F.struct(*landing.columns), F.struct("landed_at", "file_id"))
+    return landing.groupBy(F.col("path").alias("_path")).agg(newest.alias("_file")).select("_file.*")
+
+
 def ingest_landing(
     spark: SparkSession,
     landing: DataFrame,
@@ -279,16 +285,16 @@ def landed_drops(spark: SparkSession, out_root: str) -> DataFrame:
 
 def read_landed(spark: SparkSession, out_root: str, table: str) -> DataFrame:
     """A landed table: for each drop, the rows of the latest run that landed it."""
-    current = landed_drops(spark, out_root).where(F.col("table_name") == F.lit(table)).collect()
-    if not current:
+    current = landed_drops(spark, out_root).where(F.col("table_name") == F.lit(table)).select("run_path", "drop")
+    runs = sorted(r["run_path"] for r in current.select("run_path").distinct().collect())
+    if not runs:
         raise FileNotFoundError(f"no landed drops of '{table}' under {out_root}")
-    by_run: dict[str, list[str]] = {}
-    for r in current:
-        by_run.setdefault(r["run_path"], []).append(f"{r['run_path']}/drop={r['drop']}")
     with versioned.text_partition_values(spark):
         frames = [
-            spark.read.option("basePath", run_path).option("mergeSchema", "true").parquet(*paths)
-            for run_path, paths in sorted(by_run.items())
+            spark.read.option("mergeSchema", "true")
+            .parquet(run)
+            .join(current.where(F.col("run_path") == F.lit(run)).select("drop"), "drop", "left_semi")
+            for run in runs
         ]
     out = frames[0]
     for f in frames[1:]:

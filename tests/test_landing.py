@@ -12,6 +12,7 @@ import os
 import pytest
 from helpers import data_dir, duck
 
+from paymart.plans.refresh import committed_marts, refresh_from_landing
 from paymart.sources import landing
 
 TOKENS = set(landing.C.MISSING_VALUE_TOKENS)
@@ -194,3 +195,24 @@ def test_ingest_from_a_directory_of_csv_files(spark, tmp_path):
     assert report[("d2", "order_items")] == ("missing", None)
     rows = landing.payment_rows(files).collect()
     assert sorted(r.order_id for r in rows) == ["a,3", "a1", "a2"]
+
+
+def test_csv_drops_become_marts_and_repeats_change_nothing(spark, tmp_path):
+    """Two complete drops, one delivered again with other content, and one without its items (all made up)."""
+    def drop(name, order, value):
+        return [
+            (f"{name}/customers.csv", f"customer_id,customer_unique_id,customer_city,customer_state\nc{order},u{order},x,S\n".encode()),
+            (f"{name}/orders.csv", f"order_id,customer_id,order_status,order_purchase_timestamp\n{order},c{order},delivered,2020-01-02 03:04:05\n".encode()),
+            (f"{name}/order_payments.csv", f"order_id,payment_sequential,payment_type,payment_installments,payment_value\n{order},1,voucher,1,{value}\n".encode()),
+            (f"{name}/order_items.csv", f"order_id,price,freight_value\n{order},5,1\n".encode()),
+            (f"{name}/geolocation.csv", b"geolocation_city\nx\n"),
+        ]
+
+    files = drop("2022-01-01T10:00", 1, 1.0) + drop("a/b", 2, 20.5) + drop("bad", 3, 300.0)[:3]
+    later = drop("2022-01-01T10:00", 1, 4.25)
+    once = _made_up_landing(spark, files + later)
+    landed, marts = str(tmp_path / "landed"), str(tmp_path / "marts")
+    for delivered in (once, once, _made_up_landing(spark, files + later + later)):
+        got = {r.table_name: (r.row_count, r.total_payment_value) for r in refresh_from_landing(spark, delivered, landed, marts).collect()}
+        assert len(got) == 4 and set(got.values()) == {(2, 24.75), (1, 24.75)}
+    assert all(df.count() for df in committed_marts(spark, marts).values())

@@ -7,7 +7,7 @@ import pytest
 from helpers import assert_matches_sql, duck
 
 from paymart import jobs
-from paymart.plans import marts_sql, reports_sql
+from paymart.plans import marts_sql, months, reports_sql
 
 CASES = {
     "clean_customers": marts_sql.CLEAN_CUSTOMERS,
@@ -42,6 +42,8 @@ CASES = {
     "underoptimized_regions": reports_sql.UNDEROPTIMIZED_REGIONS,
     "split_payment_orders": reports_sql.SPLIT_PAYMENT_ORDERS,
     "installment_interest": reports_sql.INSTALLMENT_INTEREST,
+    "installment_cash_schedule": months.INSTALLMENT_CASH_SCHEDULE_SQL,
+    "customer_retention": months.CUSTOMER_RETENTION_SQL,
     "city_spelling_variants": reports_sql.CITY_SPELLING_VARIANTS,
 }
 
