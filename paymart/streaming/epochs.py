@@ -4,8 +4,11 @@ Each micro-batch writes to a new attempt folder and then appends a marker
 (epoch id, attempt) to an epoch log. If the job stops between the two, the
 attempt is never read; if it stops after the marker but before the stream's
 checkpoint records the batch, the replayed batch writes a second, identical
-attempt and readers keep only the first committed attempt per epoch. Either
+attempt and readers take only one committed attempt per epoch. Either
 way each input row is counted once, and nothing is deleted or overwritten.
+
+An output whose batches can be combined may be folded: the combined rows are
+written as an epoch of their own, and readers open them instead of the batches.
 """
 
 from __future__ import annotations
@@ -13,7 +16,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.utils import AnalysisException
@@ -62,28 +65,36 @@ def write_epoch(
     return attempt
 
 
-def committed_paths(spark: SparkSession, root: str, output: str, latest_only: bool = False) -> list[str]:
-    """Paths of the first committed attempt of each epoch (or of the latest epoch)."""
-    log = spark.read.schema(EPOCH_LOG_SCHEMA).parquet(f"{root.rstrip('/')}/_epochs").where(
-        F.col("output") == F.lit(output)
-    )
-    first = Window.partitionBy("epoch_id").orderBy("attempt")
-    chosen = log.withColumn("_n", F.row_number().over(first)).where(F.col("_n") == 1)
-    if latest_only:
-        chosen = chosen.orderBy(F.desc("epoch_id")).limit(1)
-    return [r["path"] for r in chosen.select("path").collect()]
+def _folded(output: str) -> str:
+    return f"folded/{output}"
 
 
-def read_committed(
-    spark: SparkSession, root: str, output: str, schema: str, latest_only: bool = False
-) -> DataFrame:
-    """Union of the committed micro-batch outputs; empty with ``schema`` if none."""
+def fold_epochs(combined: DataFrame, root: str, output: str, last_epoch: int) -> None:
+    """Let ``combined`` stand for all of an output's micro-batches up to ``last_epoch``."""
+    write_epoch({_folded(output): combined}, root, last_epoch)
+
+
+def committed_paths(spark: SparkSession, root: str, output: str, before: int | None = None) -> list[str]:
+    """Paths to read for an output: its latest fold, if any, and one committed
+    attempt of each epoch after it. Only epochs below ``before`` count when it is given."""
     try:
-        paths = committed_paths(spark, root, output, latest_only)
+        log = spark.read.schema(EPOCH_LOG_SCHEMA).parquet(f"{root.rstrip('/')}/_epochs")
     except AnalysisException as exc:
         if exc.getCondition() != "PATH_NOT_FOUND":  # nothing has been committed yet
             raise
-        paths = []
+        return []
+    if before is not None:
+        log = log.where(F.col("epoch_id") < before)
+    own, fold = F.col("output") == F.lit(output), F.col("output") == F.lit(_folded(output))
+    last = log.where(fold).agg(F.max("epoch_id")).first()[0]
+    chosen = own if last is None else (own & (F.col("epoch_id") > last)) | (fold & (F.col("epoch_id") == last))
+    attempts = log.where(chosen).groupBy("output", "epoch_id").agg(F.min_by("path", "attempt").alias("path"))
+    return [r["path"] for r in attempts.select("path").collect()]
+
+
+def read_committed(spark: SparkSession, root: str, output: str, schema: str) -> DataFrame:
+    """Union of the committed micro-batch outputs; empty with ``schema`` if none."""
+    paths = committed_paths(spark, root, output)
     if not paths:
         return spark.createDataFrame([], schema)
     from paymart.sinks.versioned import text_partition_values

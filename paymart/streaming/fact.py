@@ -2,24 +2,21 @@
 
 Two streaming queries share one output folder:
 
-* payments: paid payment rows, cleaned, appended as they arrive (stateless);
-* orders: one streaming aggregation keyed by order id over the order and item
-  streams together. Its state is one row per order -- the chosen order row
-  (the smallest, as the batch cleaning picks it) and the running item and
-  freight totals in cents -- and every micro-batch emits the current row of
-  each order it touched.
-
-The fact is assembled when read: payments joined to the latest emitted row of
-their order and to the customer snapshot, by the same code that builds the
-batch fact, then flagged with a threshold over the current rows. Payments
-that arrive before their order, and items that arrive late, are thereby
-corrected. State size does not depend on how many payments an order has, and
-everything runs in built-in operators.
+* payments: paid payment rows, cleaned, appended as they arrive;
+* orders: the order and item streams together, each micro-batch reduced to one
+  row per order id -- the chosen order row (the smallest, as the batch cleaning
+  picks it) and the item and freight totals in cents.
+
+The fact is assembled when read: payments joined to the combined row of their
+order and to the customer snapshot, by the same code that builds the batch
+fact, then flagged with a threshold over the current rows. Payments that arrive
+before their order, and items that arrive late, are thereby corrected.
+Everything runs in built-in operators.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paymart.functions.columns import cents_to_money, clean_text, parse_purchase_time, to_cents
@@ -27,46 +24,48 @@ from paymart.operators.cleaning import clean_customers, paid_payments
 from paymart.operators.quantiles import DEFAULT_ACCURACY
 from paymart.plans.marts import FinanceMarts
 from paymart.sources.raw import read_raw_table
-from paymart.streaming.epochs import finish, read_committed, write_epoch
+from paymart.streaming.epochs import finish
+from paymart.streaming.running import read_totals, run_totals
 from paymart.streaming.sources import table_stream
 
 PAYMENT_SCHEMA = (
     "order_id string, payment_sequential int, payment_type string, payment_installments int, payment_value double"
 )
 ORDER_SCHEMA = (
-    "order_id string, epoch bigint, _order struct<customer_id: string, order_status: string, "
+    "order_id string, _order struct<customer_id: string, order_status: string, "
     "_purchase_text: string>, _item_cents bigint, _freight_cents bigint"
 )
 
 
-def order_state(orders: DataFrame, items: DataFrame) -> DataFrame:
-    """Streaming aggregate per order id: chosen order row and item totals in cents."""
-    order_events = orders.select(
+def order_events(orders: DataFrame, items: DataFrame) -> DataFrame:
+    """What each order row and each item row adds to its order, in ORDER_SCHEMA's columns."""
+    from_orders = orders.select(
         clean_text("order_id").alias("order_id"),
         F.struct(
             clean_text("customer_id").alias("customer_id"),
             clean_text("order_status").alias("order_status"),
             F.col("order_purchase_timestamp").cast("string").alias("_purchase_text"),
         ).alias("_order"),
-        F.lit(None).cast("bigint").alias("_item"),
-        F.lit(None).cast("bigint").alias("_freight"),
+        F.lit(None).cast("bigint").alias("_item_cents"),
+        F.lit(None).cast("bigint").alias("_freight_cents"),
     )
-    item_events = items.select(
+    from_items = items.select(
         clean_text("order_id").alias("order_id"),
-        F.lit(None).cast(order_events.schema["_order"].dataType).alias("_order"),
-        F.coalesce(to_cents(F.coalesce(F.col("price").try_cast("double"), F.lit(0.0))), F.lit(0)).alias("_item"),
+        F.lit(None).cast(from_orders.schema["_order"].dataType).alias("_order"),
+        F.coalesce(to_cents(F.coalesce(F.col("price").try_cast("double"), F.lit(0.0))), F.lit(0)).alias("_item_cents"),
         F.coalesce(to_cents(F.coalesce(F.col("freight_value").try_cast("double"), F.lit(0.0))), F.lit(0)).alias(
-            "_freight"
+            "_freight_cents"
         ),
     )
-    return (
-        order_events.unionByName(item_events)
-        .groupBy("order_id")
-        .agg(
-            F.min("_order").alias("_order"),
-            F.sum("_item").alias("_item_cents"),
-            F.sum("_freight").alias("_freight_cents"),
-        )
+    return from_orders.unionByName(from_items)
+
+
+def combine_orders(events: DataFrame) -> DataFrame:
+    """One row per order id: the smallest order row, and summed items."""
+    return events.groupBy("order_id").agg(
+        F.min("_order").alias("_order"),
+        F.sum("_item_cents").alias("_item_cents"),
+        F.sum("_freight_cents").alias("_freight_cents"),
     )
 
 
@@ -82,29 +81,20 @@ def run_fact_stream(
     the checkpoints under ``out_root``."""
     base = out_root.rstrip("/")
     payments = paid_payments(table_stream(spark, root, "order_payments", max_files_per_trigger))
+    # Spark's file sink keeps its own log of what is committed, and compacts it.
     pay_query = (
-        payments.writeStream.foreachBatch(lambda df, epoch: write_epoch({"payments": df}, f"{base}/payments", epoch))
-        .option("checkpointLocation", f"{base}/payments/_checkpoint")
+        payments.writeStream.format("parquet")
+        .option("path", f"{base}/payments")
+        .option("checkpointLocation", f"{base}/_payments_checkpoint")
         .trigger(availableNow=True)
         .start()
     )
     finish(pay_query, timeout_seconds)
-    state = order_state(
+    events = order_events(
         table_stream(spark, root, "shop_orders", max_files_per_trigger),
         table_stream(spark, root, "order_items", max_files_per_trigger),
     )
-    order_query = (
-        state.writeStream.outputMode("update")
-        .foreachBatch(
-            lambda df, epoch: write_epoch(
-                {"orders": df.withColumn("epoch", F.lit(epoch).cast("bigint"))}, f"{base}/orders", epoch
-            )
-        )
-        .option("checkpointLocation", f"{base}/orders/_checkpoint")
-        .trigger(availableNow=True)
-        .start()
-    )
-    finish(order_query, timeout_seconds)
+    run_totals(events, f"{base}/orders", combine_orders, timeout_seconds=timeout_seconds)
 
 
 def current_fact(
@@ -118,10 +108,8 @@ def current_fact(
 ) -> DataFrame:
     """The fact as of the committed micro-batches."""
     base = out_root.rstrip("/")
-    payments = read_committed(spark, f"{base}/payments", "payments", PAYMENT_SCHEMA)
-    emitted = read_committed(spark, f"{base}/orders", "orders", ORDER_SCHEMA)
-    latest = Window.partitionBy("order_id").orderBy(F.desc("epoch"))
-    orders_now = emitted.withColumn("_n", F.row_number().over(latest)).where(F.col("_n") == 1)
+    payments = spark.read.schema(PAYMENT_SCHEMA).parquet(f"{base}/payments")
+    orders_now = read_totals(spark, f"{base}/orders", ORDER_SCHEMA, combine_orders)
     orders = orders_now.where(F.col("_order").isNotNull()).select(
         "order_id",
         F.col("_order.customer_id").alias("customer_id"),

@@ -3,11 +3,15 @@
 import os
 
 from helpers import data_dir
+from pyspark.sql import functions as F
 
 from paymart.plans import reports
 from paymart.plans.marts import FinanceMarts
+from paymart.streaming.epochs import committed_paths
 from paymart.streaming.landing import run_landing_stream
 from paymart.streaming.payments import run_monthly_totals
+from paymart.streaming.running import read_totals, run_totals
+from paymart.streaming.sources import table_stream
 
 
 def _split_copy(spark, src_root, dst_root, table, parts):
@@ -88,3 +92,33 @@ def test_fact_stream_corrects_late_orders_and_items(spark, tmp_path):
     streamed = current_fact(spark, out, customers, exact=True)
     batch = FinanceMarts.load(spark, src, exact=True).fact
     assert streamed.exceptAll(batch).count() == 0 and batch.exceptAll(streamed).count() == 0
+
+
+def test_payment_before_its_order_moves_to_the_right_month(spark, tmp_path):
+    src = data_dir("odd")
+    root = str(tmp_path / "raw")
+    payments = _split_copy(spark, src, root, "order_payments", 5)
+    orders = _split_copy(spark, src, root, "shop_orders", 2)
+    out = str(tmp_path / "totals")
+    _arrive(payments, os.path.join(root, "order_payments"))
+    _arrive(orders[:1], os.path.join(root, "shop_orders"))
+    early = run_monthly_totals(spark, root, out, max_files_per_trigger=1).collect()
+    _arrive(orders[1:], os.path.join(root, "shop_orders"))
+    late = run_monthly_totals(spark, root, out)
+    batch = reports.monthly_payment_type_mix(FinanceMarts.load(spark, src).fact).drop("share_of_month")
+    unknown = lambda rows: sum(r["total_payments"] for r in rows if r["order_purchase_month"] == "unknown")
+    assert unknown(early) > unknown(late.collect())
+    assert late.exceptAll(batch).count() == 0 and batch.exceptAll(late).count() == 0
+
+
+def test_readers_open_few_tables_however_many_batches_there_were(spark, tmp_path):
+    root, out = str(tmp_path / "raw"), str(tmp_path / "totals")
+    folder = os.path.join(root, "rows")
+    for i in range(8):  # made-up rows, one file each
+        spark.createDataFrame([("a", 1), (f"b{i}", i)], "k string, n bigint").coalesce(1).write.mode("append").parquet(folder)
+    reduce = lambda rows: rows.groupBy("k").agg(F.sum("n").alias("n"))
+    run_totals(table_stream(spark, root, "rows", 1), out, reduce, fold_every=3)
+    paths = committed_paths(spark, out, "totals")
+    got = {r["k"]: r["n"] for r in read_totals(spark, out, "k string, n bigint", reduce).collect()}
+    assert got == {"a": 8} | {f"b{i}": i for i in range(8)}
+    assert len(paths) <= 4
