@@ -109,3 +109,12 @@ UNSIGNED_32_COLUMNS = (
 )
 UNSIGNED_8_COLUMNS = ("high_value_order_flag",)
 UNSIGNED_RANGES = {"unsigned_32": 4294967295, "unsigned_8": 255}
+
+
+def warehouse_type(field: T.StructField) -> str:
+    """The warehouse's type for a mart column."""
+    if field.name in UNSIGNED_8_COLUMNS:
+        return "UInt8"
+    if field.dataType in (I, L):
+        return "UInt32"
+    return {S: "String", D: "Float64", DT: "Date"}[field.dataType]
