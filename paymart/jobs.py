@@ -376,13 +376,22 @@ def clustered_write(spark: SparkSession, root: str, out_root: str | None = None)
 
 
 def publish_marts(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
-    """Refresh the marts and register them by name in the session catalog."""
+    """Refresh the marts and register them as tables by name."""
     from paymart.sinks.catalog import publish
 
     result = _refreshed(spark, root, out_root)
     return publish(spark, result.out_root)
 
 
+def warehouse_tables(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
+    """Refresh the marts, publish them as lasting tables and describe every column."""
+    from paymart.sinks.catalog import describe_tables, publish
+
+    result = _refreshed(spark, root, out_root)
+    publish(spark, result.out_root)
+    return describe_tables(spark)
+
+
 def warehouse_refresh(
     spark: SparkSession,
     root: str,
@@ -410,6 +419,14 @@ def payment_stream_monthly_totals(spark: SparkSession, root: str, out_root: str
     return run_monthly_totals(spark, root, out_root or work_dir(spark, "payment_stream"))
 
 
+def month_close_restatement(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
+    """Stream payment reports into value at month close and value that came later."""
+    from paymart.session import work_dir
+    from paymart.streaming.payments import run_month_close
+
+    return run_month_close(spark, root, out_root or work_dir(spark, "month_close"))
+
+
 def landing_stream_ingest(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
     """Stream landed files into raw tables; resumes from ``out_root``."""
     from paymart.session import work_dir
@@ -437,6 +454,15 @@ def customer_retention(spark: SparkSession, root: str) -> DataFrame:
     return months.customer_retention(_marts(spark, root).fact_base)
 
 
+def payment_map(spark: SparkSession, root: str) -> DataFrame:
+    """Payment value per zip prefix, with its coordinates."""
+    from paymart.plans.places import payment_map as build
+    from paymart.sources.raw import read_raw_table
+
+    m = _marts(spark, root)
+    return build(m.payments, m.orders, m.inputs.customers, read_raw_table(spark, root, "geolocation"))
+
+
 def split_payment_orders(spark: SparkSession, root: str) -> DataFrame:
     return reports.split_payment_orders(_marts(spark, root).fact_base)
 

@@ -175,3 +175,38 @@ def test_empty_input_gives_zero_thresholds_and_empty_marts(spark, marts):
         assert m.payment_threshold.value == 0.0 and m.payment_threshold.n_rows == 0
         assert m.customer_threshold.value == 0.0
         assert m.fact.count() == 0 and m.customer.count() == 0 and m.method.count() == 0 and m.geo().count() == 0
+
+
+def test_segment_and_customer_reports(marts):
+    high, regular = "High Value", "Regular"  # u1 in alpha and u3, against u1 in beta, u2 and u4
+    rows = lambda df: [tuple(pytest.approx(v) if isinstance(v, float) else v for v in r) for r in df.collect()]
+    paid, customer = marts.person_payments, marts.customer
+
+    assert rows(reports.segment_contribution(customer)) == [(high, 2, 900.0, 350.0), (regular, 3, 170.0, 110 / 3)]
+    assert rows(reports.segment_contribution_weighted(paid, customer)) == [(high, 2, 900.0, 300.0), (regular, 3, 170.0, 42.5)]
+    mix = reports.segment_payment_mix(paid, customer).orderBy("customer_value_segment", "payment_type")
+    assert rows(mix) == [
+        (high, "credit_card", 2, 800.0, 400.0, 8 / 9),
+        (high, "voucher", 1, 100.0, 100.0, 1 / 9),
+        (regular, "bank_slip", 1, 50.0, 50.0, 5 / 17),
+        (regular, "credit_card", 1, 60.0, 60.0, 6 / 17),
+        (regular, "debit_card", 1, 0.0, 0.0, 0.0),
+        (regular, "voucher", 1, 60.0, 60.0, 6 / 17),
+    ]
+    assert rows(reports.high_value_preferred_type(customer)) == [("credit_card", 2)]
+    by_segment = reports.preferred_type_by_segment(customer).orderBy("customer_value_segment", "preferred_payment_type")
+    assert rows(by_segment) == [(high, "credit_card", 2, 1.0), (regular, "credit_card", 2, 2 / 3), (regular, "debit_card", 1, 1 / 3)]
+    by_state = reports.high_value_customers_by_state(customer).orderBy("customer_state")
+    assert rows(by_state) == [("AA", 2, 1, 400.0), ("BB", 2, 1, 500.0)]
+    assert [r[0] for r in reports.top_customers(customer, 2).collect()] == ["u3", "u1"]
+    assert rows(reports.top_cities_by_high_value(marts.geo(), 1)) == [("BB", "beta", 2, 600.0)]
+
+
+def test_high_value_flag_by_month(marts):
+    got = [tuple(r) for r in reports.high_value_flag_by_month(marts.fact).collect()]
+    assert got == [
+        ("2018-01", 3, 1, pytest.approx(1 / 3)),
+        ("2018-02", 3, 0, 0.0),
+        ("2018-03", 2, 1, 0.5),
+        ("unknown", 2, 1, 0.5),
+    ]

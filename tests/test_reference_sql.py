@@ -7,7 +7,8 @@ import pytest
 from helpers import assert_matches_sql, duck
 
 from paymart import jobs
-from paymart.plans import marts_sql, months, reports_sql
+from paymart.plans import marts_sql, months, places, reports_sql
+from paymart.streaming import payments
 
 CASES = {
     "clean_customers": marts_sql.CLEAN_CUSTOMERS,
@@ -44,6 +45,8 @@ CASES = {
     "installment_interest": reports_sql.INSTALLMENT_INTEREST,
     "installment_cash_schedule": months.INSTALLMENT_CASH_SCHEDULE_SQL,
     "customer_retention": months.CUSTOMER_RETENTION_SQL,
+    "payment_map": places.PAYMENT_MAP_SQL,
+    "month_close_restatement": payments.MONTH_CLOSE_SQL,
     "city_spelling_variants": reports_sql.CITY_SPELLING_VARIANTS,
 }
 
