@@ -250,25 +250,20 @@ def ingest_landing(
     records = file_records(files).persist()
     columns_by_table = _columns_by_table(files)
     run_id = run_id or versioned.new_run_id()
-    written = []
     for table in KNOWN_FILES:
         columns = columns_by_table.get(table)
-        if not columns:
-            continue
-        rows = _landed_table(records.where(F.col("table_name") == F.lit(table)), table, columns)
-        versioned.write_version(rows, out_root, table, run_id, partition_by=("drop",))
-        written.append(table)
-    if written:
-        manifest = report.where((F.col("status") == F.lit("written")) & F.col("table_name").isin(*written)).select(
-            F.lit(run_id).alias("run_id"),
-            "table_name",
-            "drop",
-            F.concat(
-                F.lit(out_root.rstrip("/") + "/"), "table_name", F.lit(f"/run={run_id}")
-            ).alias("run_path"),
-            "row_count",
-        )
-        manifest.coalesce(1).write.mode("append").parquet(f"{out_root.rstrip('/')}/_landed")
+        if columns:
+            rows = _landed_table(records.where(F.col("table_name") == F.lit(table)), table, columns)
+            versioned.write_version(rows, out_root, table, run_id, partition_by=("drop",))
+    # A file without records has no rows to write, but replaces the drop's earlier ones.
+    manifest = report.where(F.col("status") == F.lit("written")).select(
+        F.lit(run_id).alias("run_id"),
+        "table_name",
+        "drop",
+        F.concat(F.lit(out_root.rstrip("/") + "/"), "table_name", F.lit(f"/run={run_id}")).alias("run_path"),
+        "row_count",
+    )
+    manifest.coalesce(1).write.mode("append").parquet(f"{out_root.rstrip('/')}/_landed")
     records.unpersist()
     return report
 
@@ -284,11 +279,15 @@ def landed_drops(spark: SparkSession, out_root: str) -> DataFrame:
 
 
 def read_landed(spark: SparkSession, out_root: str, table: str) -> DataFrame:
-    """A landed table: for each drop, the rows of the latest run that landed it."""
-    current = landed_drops(spark, out_root).where(F.col("table_name") == F.lit(table)).select("run_path", "drop")
+    """A landed table: for each drop, the rows of the latest run that landed it.
+
+    Fails when no drop has rows, since then nothing tells the columns.
+    """
+    held = (F.col("table_name") == F.lit(table)) & (F.col("row_count") > 0)
+    current = landed_drops(spark, out_root).where(held).select("run_path", "drop")
     runs = sorted(r["run_path"] for r in current.select("run_path").distinct().collect())
     if not runs:
-        raise FileNotFoundError(f"no landed drops of '{table}' under {out_root}")
+        raise FileNotFoundError(f"no landed rows of '{table}' under {out_root}")
     with versioned.text_partition_values(spark):
         frames = [
             spark.read.option("mergeSchema", "true")

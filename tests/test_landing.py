@@ -216,3 +216,16 @@ def test_csv_drops_become_marts_and_repeats_change_nothing(spark, tmp_path):
         got = {r.table_name: (r.row_count, r.total_payment_value) for r in refresh_from_landing(spark, delivered, landed, marts).collect()}
         assert len(got) == 4 and set(got.values()) == {(2, 24.75), (1, 24.75)}
     assert all(df.count() for df in committed_marts(spark, marts).values())
+
+
+def test_files_without_records_replace_earlier_rows(spark, tmp_path):
+    out, names = str(tmp_path / "raw"), landing.REQUIRED_FILES
+    drop = lambda d, first: [(f"{d}/{n}.csv", first if n == "orders" else SIMPLE) for n in names]
+    landing.ingest_landing(spark, _made_up_landing(spark, [*drop("d1", SIMPLE), *drop("d2", SIMPLE)]), out)
+    assert {r["drop"] for r in landing.read_landed(spark, out, "orders").collect()} == {"d1", "d2"}
+    for nothing in (b"", SIMPLE.split(b"\n")[0] + b"\n"):  # an empty file, and a header alone
+        report = landing.ingest_landing(spark, _made_up_landing(spark, drop("d1", nothing)), out)
+        orders = report.where("table_name = 'orders'").first()
+        assert (orders["status"], orders["row_count"]) == ("written", 0)
+        assert {r["drop"] for r in landing.read_landed(spark, out, "orders").collect()} == {"d2"}
+    assert {r["drop"] for r in landing.read_landed(spark, out, "customers").collect()} == {"d1", "d2"}
