@@ -27,7 +27,6 @@ SPACES = " \t\n\v\f\r"
 MIN_WORDS = 50
 MAX_REPEATED_SHARE = 50  # per cent of words
 MAX_LINE_DOCUMENTS = 20  # distinct documents of a host
-MIN_DISTINCT_SHARE = 0.5  # of a line's documents that differ otherwise
 MIN_WORDS_LEFT_SHARE = 0.3
 
 _LINE = T.StructType([T.StructField("line", T.LongType()), T.StructField("words", T.LongType()), T.StructField("other", T.LongType())])
@@ -94,11 +93,11 @@ def _common_lines(profiles: DataFrame, max_documents: int) -> DataFrame:
     """``host`` and ``line`` of lines in more than ``max_documents`` distinct documents."""
     return (
         profiles.select("host", F.explode("lines").alias("l"))
-        .groupBy("host", "l.line", "l.other")
-        .agg(F.count(F.lit(1)).alias("n"))
+        .select("host", "l.line", "l.other")
+        .distinct()
         .groupBy("host", "line")
-        .agg(F.sum("n").alias("held"), F.count(F.lit(1)).alias("different"))
-        .filter((F.col("different") > max_documents) & (F.col("different") >= MIN_DISTINCT_SHARE * F.col("held")))
+        .count()
+        .filter(F.col("count") > max_documents)
         .select("host", "line")
     )
 

@@ -65,6 +65,17 @@ def test_common_lines_go_and_depleted_documents_too(spark):
     assert texts[100] == dict((r[0], r[1]) for r in rows)[100]
 
 
+def test_copies_do_not_hide_a_common_line(spark):
+    rng = random.Random(5)
+    footer = "all rights are reserved by the owner of this site and its partners"
+    texts = ["\n".join([*prose(rng), footer]) for _ in range(30)]
+    rows = [(i, text, "site") for i, text in enumerate(texts + texts[:1] * 150)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    left = quality_rules.apply_quality_rules(docs).collect()
+    assert len(left) == len(rows)
+    assert not any(footer in r.text for r in left)
+
+
 def labelled_corpus(rng, count):
     rows, labels = [], []
     for i in range(count):
