@@ -2,17 +2,14 @@
 
 Lines are normalised and hashed, and each line's distinct documents are counted
 per host. Lines above the limits are removed as boilerplate, and a document
-that loses most of its words with them is rejected. Copies of one document do
-not count as distinct: a line is only boilerplate when the documents that hold
-it differ otherwise, which is judged by a few other lines of each document.
+that loses most of its words with them is rejected. Copies of one document
+count once: documents are distinct when their normalised texts differ.
 """
 
 from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Iterator
-from functools import reduce
-from operator import xor
 
 import pyarrow as pa
 import xxhash
@@ -29,7 +26,7 @@ MAX_REPEATED_SHARE = 50  # per cent of words
 MAX_LINE_DOCUMENTS = 20  # distinct documents of a host
 MIN_WORDS_LEFT_SHARE = 0.3
 
-_LINE = T.StructType([T.StructField("line", T.LongType()), T.StructField("words", T.LongType()), T.StructField("other", T.LongType())])
+_LINE = T.StructType([T.StructField("line", T.LongType()), T.StructField("words", T.LongType())])
 _COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
 
@@ -51,18 +48,19 @@ def text_counts(text: str) -> tuple[int, int, int, int, int]:
     return len(words), word_chars, sum(map(text.count, SYMBOLS)), len(lines) - len(set(lines)), repeated
 
 
-def line_entries(text: str) -> list[dict[str, int]]:
-    """Each distinct normalised line: its hash, its words over all occurrences and
-    the three lowest hashes of the document's other lines in one number."""
+def _hash(data: bytes) -> int:
+    return xxhash.xxh64_intdigest(data) - (1 << 63)
+
+
+def line_entries(text: str) -> tuple[int, list[dict[str, int]]]:
+    """A hash of all normalised lines, the same for copies, and each distinct line:
+    its hash and its words over all occurrences."""
+    split = [line.split() for line in text.encode().lower().split(b"\n")]
+    lines = [(b" ".join(parts), len(parts)) for parts in split if parts]
     words: Counter[int] = Counter()
-    for line in text.encode().lower().split(b"\n"):
-        parts = line.split()
-        if parts:
-            words[xxhash.xxh64_intdigest(b" ".join(parts)) - (1 << 63)] += len(parts)
-    low = sorted(words)[:4]
-    rest = reduce(xor, low[:3], 0)
-    last = low[3] if len(low) > 3 else 0
-    return [{"line": k, "words": n, "other": rest ^ k ^ last if k in low[:3] else rest} for k, n in words.items()]
+    for line, n in lines:
+        words[_hash(line)] += n
+    return _hash(b"\n".join(line for line, _ in lines)), [{"line": k, "words": n} for k, n in words.items()]
 
 
 def _profiles(docs: DataFrame, id_col: str, host_col: str, text_col: str) -> DataFrame:
@@ -73,9 +71,8 @@ def _profiles(docs: DataFrame, id_col: str, host_col: str, text_col: str) -> Dat
         F.xxhash64(text_col).alias("text_hash"),
         F.coalesce(text_col, F.lit("")).alias("text"),
     )
-    schema = T.StructType(
-        [*slim.schema.fields[:3], *(T.StructField(c, T.LongType()) for c in _COUNTS), T.StructField("lines", T.ArrayType(_LINE))]
-    )
+    numbers = [T.StructField(c, T.LongType()) for c in (*_COUNTS, "content")]
+    schema = T.StructType([*slim.schema.fields[:3], *numbers, T.StructField("lines", T.ArrayType(_LINE))])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         kind = pa.list_(pa.struct([(f.name, pa.int64()) for f in _LINE]))
@@ -83,8 +80,9 @@ def _profiles(docs: DataFrame, id_col: str, host_col: str, text_col: str) -> Dat
             texts = batch.column(3).to_pylist()
             counts = zip(*map(text_counts, texts), strict=True) if texts else [()] * len(_COUNTS)
             columns = [pa.array(c, pa.int64()) for c in counts]
-            lines = pa.array(list(map(line_entries, texts)), kind)
-            yield pa.RecordBatch.from_arrays([*batch.columns[:3], *columns, lines], schema.names)
+            found = list(map(line_entries, texts))
+            content, lines = pa.array([f[0] for f in found], pa.int64()), pa.array([f[1] for f in found], kind)
+            yield pa.RecordBatch.from_arrays([*batch.columns[:3], *columns, content, lines], schema.names)
 
     return stored(slim.mapInArrow(run, schema), "line-profiles")
 
@@ -92,8 +90,8 @@ def _profiles(docs: DataFrame, id_col: str, host_col: str, text_col: str) -> Dat
 def _common_lines(profiles: DataFrame, max_documents: int) -> DataFrame:
     """``host`` and ``line`` of lines in more than ``max_documents`` distinct documents."""
     return (
-        profiles.select("host", F.explode("lines").alias("l"))
-        .select("host", "l.line", "l.other")
+        profiles.select("host", "content", F.explode("lines").alias("l"))
+        .select("host", "l.line", "content")
         .distinct()
         .groupBy("host", "line")
         .count()
@@ -123,7 +121,7 @@ def _judged(docs: DataFrame, id_col: str, host_col: str, text_col: str, max_docu
     failed = (n_words < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED_SHARE * n_words)
     removed = removed.withColumnsRenamed({"id": "r_id", "text_hash": "r_hash"})
     return (
-        profiles.drop("lines")
+        profiles.drop("lines", "content")
         .join(removed, F.expr("id <=> r_id AND text_hash = r_hash"), "left")
         .drop("r_id", "r_hash")
         .withColumn("common_words", F.coalesce("common_words", F.lit(0)))
@@ -180,7 +178,7 @@ def _without_lines(docs: DataFrame, text_col: str, lines_col: str) -> DataFrame:
         if not gone:
             return text
         drop = set(gone)
-        key = lambda line: xxhash.xxh64_intdigest(b" ".join(line.encode().lower().split())) - (1 << 63)
+        key = lambda line: _hash(b" ".join(line.encode().lower().split()))
         return "\n".join(line for line in text.split("\n") if key(line) not in drop)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -34,7 +34,7 @@ def test_text_counts_match_their_definition(text):
 
 
 def made_up_site(rng):
-    """Documents that share a footer, copies of one document, and pages of little but menu lines."""
+    """Documents that share a footer, copies of one document, and pages of little but menu lines or fixed lines."""
     footer = ["read our terms and conditions before you use this site or any part", "all rights are reserved by the owner of this site and its partners"]
     rows = [(i, "\n".join(prose(rng) + footer), "site") for i in range(30)]
     copied = prose(rng)
@@ -45,6 +45,11 @@ def made_up_site(rng):
         rows.append((i, "\n".join(lines), "site"))
     menu = [" ".join(f"entry{k}-{i}" for i in range(12)) for k in range(30)]
     rows += [(200 + i, "\n".join([*rng.sample(menu, 6), " ".join(prose(rng, 1))]), "site") for i in range(200)]
+    short = " ".join(WORDS[:9])
+    more = [" ".join(f"fixed{k}-{i}" for i in range(12)) for k in range(4)]
+    rows += [(500 + i, "\n".join(more + footer + [short + f" {WORDS[-1 - i]}"]), "site") for i in range(30)]
+    template = [" ".join(f"part{k}-{i}" for i in range(12)) for k in range(20)]
+    rows += [(600 + i, "\n".join([*template, *prose(rng, 1)]), "site") for i in range(30)]
     return rows, footer
 
 
