@@ -5,14 +5,12 @@ the same order, smoothing and vocabulary. What a document costs per token under
 the target model less what it costs under the background model tells how much
 it resembles the target: the lower, the more.
 
-The corpus is counted whole. The models keep words and word pairs above a share
-of all tokens, so their size has a bound that no corpus exceeds; what is left
-out passes to single words, and to one unknown word.
+Counts and losses are stored tables that
+grow with the corpus; documents meet them in a join on their word pairs.
 """
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -24,16 +22,16 @@ from pyspark.sql import types as T
 
 from paymart.llm.storage import stored
 
-#: A word is kept from one in so many tokens on, a pair from one in so many pairs
-#: on; so these are also the most that there can be.
-WORD_SHARE = 60_000
-PAIR_SHARE = 1_000_000
+#: Rarer words count as one unknown word, and rarer pairs as single words: they
+#: would tell which documents were counted, not what these are like.
+MIN_COUNT = 3
 #: The target model is fitted on about this many of the target documents at most,
 #: chosen by a hash of the id.
 TARGET_DOCUMENTS = 20_000
 DISCOUNT = 0.5
 _FLUSH = 300_000
-_UNKNOWN, _START = 0, 1
+_START = 0
+_MIX = np.int64(-7046029254386353131)
 
 
 def tokens(text: str) -> list[bytes]:
@@ -42,91 +40,104 @@ def tokens(text: str) -> list[bytes]:
 
 
 class _Ids(dict):
-    """Word ids, looked up once by hash for each different word."""
-
-    def __init__(self, words: np.ndarray) -> None:
-        super().__init__()
-        self.words = words
+    """Word ids, which are hashes, made once for each different word."""
 
     def __missing__(self, word: bytes) -> int:
         if len(self) >= _FLUSH:
             self.clear()
-        key = xxhash.xxh64_intdigest(word) - (1 << 63)
-        at = int(np.searchsorted(self.words, key))
-        found = at + 2 if at < len(self.words) and self.words[at] == key else _UNKNOWN
-        self[word] = found
+        self[word] = found = xxhash.xxh64_intdigest(word) - (1 << 63)
         return found
 
 
-def _pairs(text: str, ids: _Ids) -> np.ndarray:
-    """Each token with the one before it, as one number."""
-    words = tokens(text)
-    found = np.fromiter(map(ids.__getitem__, words), np.int64, len(words))
-    before = np.empty_like(found)
-    before[:1], before[1:] = _START, found[:-1]
-    return before << 32 | found
+def _encoded(docs: DataFrame) -> DataFrame:
+    """``row``, ``id`` and ``words``, the word ids of the text, of every row."""
+    slim = docs.select(F.monotonically_increasing_id().alias("row"), "id", "text")
+    schema = slim.drop("text").schema.add("words", T.ArrayType(T.LongType()))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        ids = _Ids()
+        for batch in batches:
+            words = [np.fromiter(map(ids.__getitem__, tokens(t or "")), np.int64) for t in batch.column(2).to_pylist()]
+            yield pa.RecordBatch.from_arrays([*batch.columns[:2], pa.array(words, pa.list_(pa.int64()))], schema.names)
+
+    return stored(slim.mapInArrow(run, schema), "word-ids")
+
+
+def _pairs(lists: pa.ListArray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Each token's place in ``lists``, the word before it, itself, and both as one id."""
+    words = lists.flatten().to_numpy(zero_copy_only=False)
+    sizes = lists.value_lengths().to_numpy(zero_copy_only=False)
+    before = np.roll(words, 1)
+    before[(np.cumsum(sizes) - sizes)[sizes > 0]] = _START
+    return np.repeat(np.arange(len(sizes)), sizes), before, words, before * _MIX ^ words
+
 
+def _pair_counts(encoded: DataFrame) -> DataFrame:
+    """How often each pair occurs in all rows and in those with ``target``."""
 
-def _word_counts(docs: DataFrame) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def flush() -> pa.RecordBatch:
-            keys = [xxhash.xxh64_intdigest(w) - (1 << 63) for w in seen]
-            return pa.RecordBatch.from_arrays([pa.array(keys, pa.int64()), pa.array(list(seen.values()), pa.int64())], ["word", "n"])
+            before, word, pair, target = map(np.concatenate, zip(*held, strict=True))
+            keys, first, place, n = np.unique(pair, return_index=True, return_inverse=True, return_counts=True)
+            wanted = np.bincount(place, target, len(keys)).astype(np.int64)
+            return pa.RecordBatch.from_arrays(list(map(pa.array, (keys, before[first], word[first], n, wanted))), names)
 
-        seen: Counter[bytes] = Counter()
+        names = ["pair", "before", "word", "n", "target"]
+        held, size = [], 0
         for batch in batches:
-            for text in batch.column(0).to_pylist():
-                seen.update(tokens(text or ""))
-                if len(seen) >= _FLUSH:
-                    yield flush()
-                    seen.clear()
-        yield flush()
+            place, before, word, pair = _pairs(batch.column(0))
+            held.append((before, word, pair, batch.column(1).to_numpy(zero_copy_only=False)[place]))
+            size += len(pair)
+            if size >= 10 * _FLUSH:
+                yield flush()
+                held, size = [], 0
+        if held:
+            yield flush()
 
-    return docs.select("text").mapInArrow(run, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
+    counted = encoded.select("words", "target").mapInArrow(run, "pair long, before long, word long, n long, target long")
+    return counted.groupBy("pair").agg(*(F.first(c).alias(c) for c in ("before", "word")), *(F.sum(c).alias(c) for c in ("n", "target")))
 
 
-def _pair_counts(docs: DataFrame, words) -> DataFrame:
-    """How often each pair of ids occurs in all rows and in those with ``target``."""
+def pair_losses(counted: DataFrame, min_count: int = MIN_COUNT) -> DataFrame:
+    """``pair`` with what its second word costs after its first, in nats, under both models.
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ids = _Ids(words.value)
+    Absolute discounting of pair counts, interpolated with single words. Pairs
+    that are too rare have the loss of their second word in that context.
+    """
+    both = {"background": "n", "target": "target"}
+    held = {k: F.when(F.col("n") >= min_count, F.greatest(F.col(c) - DISCOUNT, F.lit(0.0))).otherwise(0.0) for k, c in both.items()}
+    words = stored(counted.groupBy("word").agg(F.sum("n").alias("n"), F.sum("target").alias("target")), "word-counts")
+    rare = F.col("n") < min_count
+    sums = [F.coalesce(F.sum(c), F.lit(0)) for c in both.values()] + [F.coalesce(F.sum(F.when(rare, F.col(c))), F.lit(0)) for c in both.values()]
+    *found, known = words.agg(*sums, F.count(F.when(~rare, 1))).first()
+    share = lambda i, c: (F.when(rare, F.lit(found[i + 2])).otherwise(F.col(c)) + 1) / (found[i] + known + 1)
+    words = words.select("word", *(share(i, c).alias(f"{k}_word") for i, (k, c) in enumerate(both.items())))
+    contexts = counted.groupBy("before").agg(
+        *(F.greatest(F.sum(c), F.lit(1)).alias(f"{k}_context") for k, c in both.items()),
+        *(F.sum(held[k]).alias(f"{k}_held") for k in both),
+    )
+    rest = lambda k: 1 - F.col(f"{k}_held") / F.col(f"{k}_context")
+    loss = lambda k: -F.log(held[k] / F.col(f"{k}_context") + rest(k) * F.col(f"{k}_word"))
+    joined = counted.join(stored(contexts, "context-counts"), "before").join(stored(words, "word-shares"), "word")
+    return joined.select("pair", *(loss(k).alias(f"{k}_loss") for k in both))
 
-        def flush() -> pa.RecordBatch:
-            keys, place = np.unique(np.concatenate([p for p, _ in held]), return_inverse=True)
-            wanted = np.repeat(np.array([t for _, t in held]), [len(p) for p, _ in held])
-            n, target = np.bincount(place, minlength=len(keys)), np.bincount(place, wanted, len(keys))
-            return pa.RecordBatch.from_arrays([pa.array(keys), pa.array(n), pa.array(target.astype(np.int64))], ["pair", "n", "target"])
 
-        held, size = [(np.zeros(0, np.int64), False)], 0
+def _document_pairs(encoded: DataFrame) -> DataFrame:
+    """``row``, ``pair`` and how often the row has it."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for text, target in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
-                held.append((_pairs(text or "", ids), target))
-                size += len(held[-1][0])
-                if size >= 10 * _FLUSH:
-                    yield flush()
-                    held, size = held[:1], 0
-        yield flush()
-
-    counted = docs.select("text", "target").mapInArrow(run, "pair long, n long, target long")
-    return counted.groupBy("pair").agg(F.sum("n").alias("n"), F.sum("target").alias("target"))
-
-
-def fit(
-    pairs: np.ndarray, counts: np.ndarray, before: np.ndarray, after: np.ndarray
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Absolute discounting of pair counts, interpolated with single words.
-
-    ``before`` and ``after`` count each word id as first and second of any pair,
-    kept or not. Returns losses in nats: of each of ``pairs``; of each first word
-    when the pair isn't among them; and, added to that, of each second word.
-    """
-    first, second = pairs >> 32, pairs & 0xFFFFFFFF
-    words = (after + 1) / (after.sum() + len(after))
-    held = np.maximum(counts - DISCOUNT, 0)
-    context = np.maximum(before, 1)
-    rest = 1 - np.bincount(first, held, len(before)) / context
-    p = held / context[first] + rest[first] * words[second]
-    return -np.log(p), -np.log(np.maximum(rest, 1e-12)), -np.log(words)
+            place, _, _, pair = _pairs(batch.column(1))
+            order = np.lexsort((pair, place))
+            place, pair = place[order], pair[order]
+            new = np.ones(len(pair), bool)
+            new[1:] = (pair[1:] != pair[:-1]) | (place[1:] != place[:-1])
+            at = np.flatnonzero(new)
+            rows = batch.column(0).to_numpy()[place[at]]
+            n = np.diff(np.append(at, len(pair))).astype(np.int32)
+            yield pa.RecordBatch.from_arrays([pa.array(rows), pa.array(pair[at]), pa.array(n)], ["row", "pair", "times"])
+
+    return encoded.select("row", "words").mapInArrow(run, "row long, pair long, times int")
 
 
 def score_documents(
@@ -134,69 +145,31 @@ def score_documents(
     targets: DataFrame,
     id_col: str = "doc_id",
     text_col: str = "text",
-    word_share: int = WORD_SHARE,
-    pair_share: int = PAIR_SHARE,
-    target_documents: int = TARGET_DOCUMENTS,
+    min_count: int = MIN_COUNT,
 ) -> DataFrame:
     """One row per row of ``docs``: what it costs under both models.
 
-    ``targets`` holds the ids of the documents that the target model is fitted
-    on, or of more, of which a sample is used. Columns: the id, ``n_tokens``, ``target_loss`` and ``background_loss``
+    ``targets`` holds the ids of the documents that the target model counts, or more, of which a sample is used.
+    Columns: the id, ``n_tokens``, ``target_loss`` and ``background_loss``
     (nats per token) and ``difference``, target less background. A text without
     words, or NULL, has 0 tokens and NULL losses. Without targets the target
     model knows no more than the vocabulary.
     """
-    spark = docs.sparkSession
-    slim = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    words = stored(_word_counts(slim), "word-counts")
-    total = words.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
-    common = words.filter(F.col("n") * word_share >= total).select("word").toArrow().column(0).to_numpy()
-    vocabulary = spark.sparkContext.broadcast(np.sort(common))
-    size = len(common) + 2
-
-    wanted = targets.select(F.col(id_col).alias("id")).na.drop().distinct()
-    share = min(1.0, target_documents / max(wanted.count(), 1))
-    chosen = wanted.filter(F.pmod(F.xxhash64("id"), F.lit(1_000_000)) < int(share * 1_000_000))
-    # The sample has a bound, so the texts needn't move to meet it.
-    marked = slim.join(F.broadcast(chosen.withColumn("is_target", F.lit(True))), "id", "left").select("text", F.col("is_target").isNotNull().alias("target"))
-    counted = stored(_pair_counts(marked, vocabulary), "pair-counts")
-    sums = {}
-    for side, place in (("before", F.shiftright("pair", 32)), ("after", F.col("pair").bitwiseAND(F.lit(0xFFFFFFFF)))):
-        found = counted.groupBy(place.alias("id")).agg(F.sum("n"), F.sum("target")).toArrow()
-        sums[side] = np.zeros((2, size))
-        sums[side][:, found.column(0).to_numpy()] = [found.column(i).to_numpy() for i in (1, 2)]
-    kept = counted.filter(F.col("n") * pair_share >= total).toArrow().sort_by("pair")
-    pairs, n, target = (kept.column(i).to_numpy() for i in range(3))
-    background = fit(pairs, n, sums["before"][0], sums["after"][0])
-    models = spark.sparkContext.broadcast((pairs, fit(pairs, target, sums["before"][1], sums["after"][1]), background))
-    schema = T.StructType(
-        [slim.schema["id"], T.StructField("n_tokens", T.LongType())]
-        + [T.StructField(c, T.DoubleType()) for c in ("target_loss", "background_loss")]
+    encoded = _encoded(docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")))
+    wanted = targets.select(F.col(id_col).alias("id")).na.drop().distinct().withColumn("wanted", F.lit(True))
+    part = int(min(1.0, TARGET_DOCUMENTS / max(wanted.count(), 1)) * 1_000_000)
+    wanted = wanted.filter(F.pmod(F.xxhash64("id"), F.lit(1_000_000)) < part)
+    marked = encoded.join(wanted, "id", "left").select("words", F.col("wanted").isNotNull().alias("target"))
+    losses = stored(pair_losses(stored(_pair_counts(marked), "pair-counts"), min_count), "pair-losses")
+    names = ("target_loss", "background_loss")
+    sums = (
+        _document_pairs(encoded)
+        .join(losses, "pair")
+        .groupBy("row")
+        .agg(*(F.sum(F.col("times") * F.col(c)).alias(c) for c in names))
     )
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pairs, *both = models.value
-        ids = _Ids(vocabulary.value)
-        for batch in batches:
-            rows = []
-            for text in batch.column(1).to_pylist():
-                found = _pairs(text or "", ids)
-                if not len(found):
-                    rows.append((0, None, None))
-                    continue
-                at = np.minimum(np.searchsorted(pairs, found), len(pairs) - 1)
-                hit = pairs[at] == found
-                first, second = found[~hit] >> 32, found[~hit] & 0xFFFFFFFF
-                losses = [pair[at[hit]].sum() + context[first].sum() + word[second].sum() for pair, context, word in both]
-                rows.append((len(found), *(float(x) / len(found) for x in losses)))
-            columns = [pa.array([r[i] for r in rows], kind) for i, kind in enumerate((pa.int64(), pa.float64(), pa.float64()))]
-            yield pa.RecordBatch.from_arrays([batch.column(0), *columns], schema.names)
-
-    scored = slim.mapInArrow(run, schema)
+    rows = encoded.select("row", "id", F.size("words").cast("long").alias("n_tokens"))
+    scored = rows.join(sums, "row", "left").select("id", "n_tokens", *((F.col(c) / F.col("n_tokens")).alias(c) for c in names))
     return scored.select(
-        F.col("id").alias(id_col),
-        "n_tokens",
-        "target_loss",
-        "background_loss",
-        (F.col("target_loss") - F.col("background_loss")).alias("difference"),
+        F.col("id").alias(id_col), "n_tokens", *names, (F.col("target_loss") - F.col("background_loss")).alias("difference")
     )

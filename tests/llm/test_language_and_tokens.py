@@ -99,12 +99,19 @@ def test_target_documents_have_the_lower_difference(spark):
     assert lm_scoring.score_documents(docs, targets.limit(0)).count() == len(rows)
 
 
-def test_pair_model_is_a_distribution():
-    pairs = np.array([(a << 32) | b for a in range(1, 4) for b in range(2, 4)])
-    counts = np.array([4, 1, 0, 3, 2, 2])
-    before, after = np.array([0, 5, 4, 6]), np.array([1, 0, 6, 8])
-    pair, context, word = lm_scoring.fit(pairs, counts, before, after)
-    for first in range(1, 4):
-        known = {p & 0xFFFFFFFF: x for p, x in zip(pairs.tolist(), pair, strict=True) if p >> 32 == first}
-        losses = [known.get(w, context[first] + word[w]) for w in range(4)]
-        assert np.exp(-np.array(losses)).sum() == pytest.approx(1)
+def test_pair_models_are_distributions(spark):
+    # Words 1 to 3 are common and 4 is rare; each follows each, some too seldom to count as a pair.
+    rows = [(10 * a + b, a, b, 1 if b == 4 else (a * b) % 4 + 1, (a + b) % 2 if b < 4 else 0) for a in (1, 2) for b in (1, 2, 3, 4)]
+    counted = spark.createDataFrame(rows, "pair long, before long, word long, n long, target long")
+    found = lm_scoring.pair_losses(counted, 3).collect()
+    for first in (1, 2):
+        for side in ("target_loss", "background_loss"):
+            assert sum(np.exp(-r[side]) for r in found if r.pair // 10 == first) == pytest.approx(1)
+
+
+def test_rare_words_of_a_large_corpus_are_known(spark):
+    # Made-up words: those of the targets are as rare as those of a few other documents.
+    rows = [(i, "rare pair" if i < 4 else "other text") for i in range(8)] + [(10 + i, "plain words " * 2_000) for i in range(70)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = {r.doc_id: r for r in lm_scoring.score_documents(docs, docs.filter("doc_id < 3")).collect()}
+    assert found[3].difference < found[4].difference - 1
