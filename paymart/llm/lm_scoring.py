@@ -5,7 +5,7 @@ the same order, smoothing and vocabulary. What a document costs per token under
 the target model less what it costs under the background model tells how much
 it resembles the target: the lower, the more.
 
-Counts and losses are stored tables that
+Both models count all their documents. Counts and losses are stored tables that
 grow with the corpus; documents meet them in a join on their word pairs.
 """
 
@@ -25,9 +25,6 @@ from paymart.llm.storage import stored
 #: Rarer words count as one unknown word, and rarer pairs as single words: they
 #: would tell which documents were counted, not what these are like.
 MIN_COUNT = 3
-#: The target model is fitted on about this many of the target documents at most,
-#: chosen by a hash of the id.
-TARGET_DOCUMENTS = 20_000
 DISCOUNT = 0.5
 _FLUSH = 300_000
 _START = 0
@@ -149,7 +146,7 @@ def score_documents(
 ) -> DataFrame:
     """One row per row of ``docs``: what it costs under both models.
 
-    ``targets`` holds the ids of the documents that the target model counts, or more, of which a sample is used.
+    ``targets`` holds the ids of the documents that the target model counts.
     Columns: the id, ``n_tokens``, ``target_loss`` and ``background_loss``
     (nats per token) and ``difference``, target less background. A text without
     words, or NULL, has 0 tokens and NULL losses. Without targets the target
@@ -157,8 +154,6 @@ def score_documents(
     """
     encoded = _encoded(docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")))
     wanted = targets.select(F.col(id_col).alias("id")).na.drop().distinct().withColumn("wanted", F.lit(True))
-    part = int(min(1.0, TARGET_DOCUMENTS / max(wanted.count(), 1)) * 1_000_000)
-    wanted = wanted.filter(F.pmod(F.xxhash64("id"), F.lit(1_000_000)) < part)
     marked = encoded.join(wanted, "id", "left").select("words", F.col("wanted").isNotNull().alias("target"))
     losses = stored(pair_losses(stored(_pair_counts(marked), "pair-counts"), min_count), "pair-losses")
     names = ("target_loss", "background_loss")

@@ -115,3 +115,10 @@ def test_rare_words_of_a_large_corpus_are_known(spark):
     docs = spark.createDataFrame(rows, "doc_id long, text string")
     found = {r.doc_id: r for r in lm_scoring.score_documents(docs, docs.filter("doc_id < 3")).collect()}
     assert found[3].difference < found[4].difference - 1
+
+
+def test_all_target_documents_count(spark):
+    rows = [(i, f"w{i // 3} v{i // 3}") for i in range(63_000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = lm_scoring.score_documents(docs, docs)
+    assert found.filter("abs(difference) > 1e-9").count() == 0
