@@ -105,6 +105,23 @@ def test_classifier_on_held_out_documents(spark):
     assert kept.columns == docs.columns and kept.count() == sum(r.kept for r in scored.values())
 
 
+def test_unlabelled_toxic_documents_go(spark):
+    # Made-up stand-ins for insults; toxic documents are otherwise written like good ones.
+    rng = random.Random(7)
+    rows, labels = [], []
+    for i in range(600):
+        toxic = i % 6 == 0
+        text = "\n".join(prose(rng, 5)) + (f" you {rng.choice(['zonk', 'Quib', 'vrax'])}!" if toxic else " you too!")
+        rows.append((i, text, f"host{i % 7}", "en"))
+        labels.append((i, 1, int(toxic)))
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, lang string")
+    known = spark.createDataFrame(labels[:400], "doc_id long, quality int, toxic int")
+    kept = {r.doc_id for r in quality_classifier.keep_good(docs, known).collect()}
+    unseen = range(400, 600)
+    assert not [i for i in unseen if i % 6 == 0 and i in kept]
+    assert sum(i in kept for i in unseen if i % 6) >= 0.98 * sum(i % 6 > 0 for i in unseen)
+
+
 def test_sparse_sites_rest_on_the_global_rate(spark):
     rng = random.Random(8)
     rows, labels = [], []
