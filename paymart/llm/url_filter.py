@@ -9,6 +9,7 @@ each rule is filed under one of its tokens, the rarest.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.ml.fpm import FPGrowth
@@ -17,7 +18,8 @@ from pyspark.sql import functions as F
 
 from paymart.llm.storage import stored
 
-MIN_SUPPORT = 0.002
+#: Bad pages that a rule needs, however many are labelled.
+MIN_BAD_PAGES = 9
 #: Of the lower end of the 95 % interval of a rule's confidence.
 MIN_CONFIDENCE = 0.7
 _Z2 = 1.96**2
@@ -59,7 +61,7 @@ def url_tokens(url: Column) -> Column:
 
 
 def mine_rules(
-    labelled: DataFrame, min_support: float = MIN_SUPPORT, min_confidence: float = MIN_CONFIDENCE
+    labelled: DataFrame, min_bad_pages: int = MIN_BAD_PAGES, min_confidence: float = MIN_CONFIDENCE
 ) -> DataFrame:
     """Token combinations that mark bad pages: ``tokens``, ``confidence``, ``support``.
 
@@ -69,8 +71,8 @@ def mine_rules(
     """
     total = labelled.count()
     # With fewer bad URLs than this, no rule reaches the confidence.
-    needed = _Z2 * min_confidence / (1 - min_confidence)
-    min_support = min(1.0, max(min_support, needed / max(total, 1)))
+    needed = max(min_bad_pages, math.ceil(_Z2 * min_confidence / (1 - min_confidence)))
+    min_support = min(1.0, (needed - 0.5) / max(total, 1))
     items = F.when(F.col("bad"), F.concat("tokens", F.array(F.lit(BAD)))).otherwise(F.col("tokens"))
     model = FPGrowth(minSupport=min_support, minConfidence=min_confidence).fit(labelled.select(items.alias("items")))
     share, n = F.col("confidence"), F.col("support") * total / F.col("confidence")
@@ -113,7 +115,7 @@ def judge_urls(
     id_col: str = "page_id",
     url_col: str = "url",
     label_id_col: str = "doc_id",
-    min_support: float = MIN_SUPPORT,
+    min_bad_pages: int = MIN_BAD_PAGES,
     min_confidence: float = MIN_CONFIDENCE,
 ) -> DataFrame:
     """One row per row of ``pages``: whether its URL is allowed or blocked.
@@ -132,7 +134,7 @@ def judge_urls(
         .na.drop()
     )
     labelled = stored(urls.select("id", "tokens").join(bad, "id"), "labelled-urls")
-    learned = mine_rules(labelled, min_support, min_confidence) if labelled.take(1) else None
+    learned = mine_rules(labelled, min_bad_pages, min_confidence) if labelled.take(1) else None
     if learned is None:
         judged = urls.select("id", "url", F.lit(None).cast("double").alias("bad_share"))
     else:

@@ -61,6 +61,14 @@ def test_learned_combinations(spark):
     assert {r.page_id for r in found.filter("verdict = 'block'").collect()} == set(range(0, 400, 4))
 
 
+def test_a_bad_host_is_found_among_many_pages(spark):
+    # Made-up addresses: 30 of 20,030 labelled pages are bad, all on one host.
+    pages = spark.range(20_050).selectExpr("id AS page_id", "concat('http://', if(id < 50, 'spam', 'fine'), '.net/', id) AS url")
+    labels = spark.range(20, 20_050).selectExpr("id AS doc_id", "int(id >= 50) AS quality", "0 AS toxic")
+    found = url_filter.judge_urls(pages, labels).filter("verdict = 'block'")
+    assert {r.page_id for r in found.collect()} == set(range(50))
+
+
 def test_pipeline_keeps_what_it_should(spark, odd):
     docs = spark.read.parquet(f"{odd}/documents.parquet")
     packed = corpus_pipeline.run(spark, odd)
