@@ -32,6 +32,7 @@ KEEP_FROM = 0.5
 #: errors from that of all; the clearest are taken.
 MIN_WORD_ERRORS = 5
 MAX_WORDS = 5_000
+_SLICE = 500
 
 FEATURES = ("upper", "digits", "marks", "stops", "word_length", "distinct_words", "same_as_last", "lines")
 _UPPER, _DIGITS = string.ascii_uppercase.encode(), string.digits.encode()
@@ -81,7 +82,8 @@ def _measured(
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         none = (None,) * len(kinds)
-        for batch in batches:
+        # Word lists take more memory than their texts, so few are held at a time.
+        for batch in (b.slice(i, _SLICE) for b in batches for i in range(0, b.num_rows, _SLICE)):
             texts = batch.column(last).field(at) if last < given else batch.column(last)
             found = [measure(t) if t and t.encode().split() else none for t in (x.as_py() for x in texts)]
             values = [pa.array([row[i] for row in found], kind) for i, kind in enumerate(kinds)]
@@ -137,7 +139,9 @@ def _fit(docs: DataFrame, known: DataFrame, text_col: str, id_col: str, good: fl
         sample = CountVectorizerModel.from_vocabulary(words, "words", "present").setBinary(True).transform(sample)
         inputs.append("present")
     rows = VectorAssembler(inputCols=inputs, outputCol="features").transform(sample)
-    fitted = LogisticRegression(labelCol="good", maxIter=50, regParam=1e-4).fit(rows.select("features", "good").cache())
+    rows = rows.select("features", "good").cache()
+    fitted = LogisticRegression(labelCol="good", maxIter=50, regParam=1e-4).fit(rows)
+    rows.unpersist()
     weights = fitted.coefficients.toArray().tolist()
     size = len(FEATURES)
     return TextModel(float(fitted.intercept), tuple(weights[:size]), dict(zip(words, weights[size:], strict=True)))
