@@ -20,6 +20,7 @@ from paymart.llm import (
     quality_rules,
     sharding,
     simhash,
+    token_lengths,
     url_filter,
 )
 from paymart.sources.raw import read_raw_table
@@ -73,6 +74,16 @@ def round_trip_tokens(spark: SparkSession, root: str) -> DataFrame:
     return bpe.round_trip(read_raw_table(spark, root, "documents"))
 
 
+#: Tokens that one training sequence holds.
+CONTEXT_TOKENS = 4096
+
+
+def measure_token_lengths(spark: SparkSession, root: str) -> DataFrame:
+    """Tokens of every document, and whether they exceed one training sequence."""
+    counted = token_lengths.count_tokens(read_raw_table(spark, root, "documents"))
+    return counted.withColumn("over_limit", F.col("n_tokens") > CONTEXT_TOKENS)
+
+
 def score_by_language_models(spark: SparkSession, root: str) -> DataFrame:
     """How much each document resembles those labelled as good."""
     docs, labels = (read_raw_table(spark, root, t) for t in ("documents", "labels"))
