@@ -13,6 +13,7 @@ import pytest
 
 from paymart.llm import conversation_repair, repair_grammar
 
+NOTHING = hashlib.sha256(b"").hexdigest()
 WELL_FORMED = re.compile("(s?(ua)+)?")
 
 
@@ -47,6 +48,37 @@ def cheapest(turns):
     return best
 
 
+def shortest(turns):
+    """The least (cost, edits) of a conversation of any length, found turn by turn, and its digest."""
+    steps = {(0, "s"): 1, (0, "u"): 2, (1, "u"): 2, (2, "a"): 3, (3, "u"): 2}
+    best = {0: (0, "", ())}
+
+    def insert(best):
+        for _ in range(2):
+            for (a, role), b in steps.items():
+                if a in best and role != "s":
+                    cost, edits, done = best[a]
+                    option = cost + 5, edits + "I", (*done, {"u": "user:", "a": "assistant:"}[role])
+                    best[b] = min(best.get(b, option), option)
+
+    for (_, role, text), fault in zip(turns, faults(turns), strict=True):
+        insert(best)
+        after = {p: (cost + 2, edits + "D", done) for p, (cost, edits, done) in best.items()}
+        more = 5 if fault == "truncated" else 0
+        for (a, step), b in steps.items():
+            if a in best and fault not in ("blank", "duplicate"):
+                cost, edits, done = best[a]
+                options = [(cost + more, edits + "K", (*done, f"{role}:{text}"))] if role[:1] == step else []
+                if step != "s":
+                    options.append((cost + more + 1, edits + "R", (*done, {"u": "user:", "a": "assistant:"}[step] + text)))
+                for option in options:
+                    after[b] = min(after.get(b, option), option)
+        best = after
+    insert(best)
+    cost, edits, lines = min(best[p] for p in (0, 3) if p in best)
+    return (cost, edits), hashlib.sha256("\n".join(lines).encode()).hexdigest()
+
+
 def expected(turns):
     found, numbers = faults(turns), {t for t, _, _ in turns if t is not None}
     gaps = max(numbers) - min(numbers) + 1 - len(numbers) if numbers else 0
@@ -85,11 +117,11 @@ def test_equals_trying_all_edits(spark, span, monkeypatch):
         turns.sort(key=digest_order)
     rows = [(c, *turn, "x") for c, turns in conversations.items() for turn in turns]
     reports, digests = repaired(spark, rows)
-    empty = hashlib.sha256(b"").hexdigest()
     for conv, turns in conversations.items():
         report, digest = expected(turns)
+        assert shortest(turns) == (report[-2:], digest)
         assert reports[conv] == report, turns
-        assert digests.get(conv, empty) == digest, turns
+        assert digests.get(conv, NOTHING) == digest, turns
 
 
 def test_nulls_and_no_rows(spark):
