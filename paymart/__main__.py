@@ -86,16 +86,17 @@ def main(argv: list[str] | None = None) -> int:
         print(f"committed run {result.run_id}")
         result.counts_frame(spark).show(truncate=False)
     elif args.command == "ingest":
-        from paymart.sources.landing import ingest_landing, landing_from_directory
+        from paymart.sources.landing import ingest_directory, ingest_landing
         from paymart.sources.raw import read_raw_table
 
         if args.csv_dir:
-            landing = landing_from_directory(spark, args.csv_dir)
+            report = ingest_directory(spark, args.csv_dir, args.out, fail_on_missing=args.fail_on_missing)
         elif args.landing:
             landing = read_raw_table(spark, args.landing, "landing_files")
+            report = ingest_landing(spark, landing, args.out, fail_on_missing=args.fail_on_missing)
         else:
             parser.error("ingest needs --landing or --csv-dir")
-        ingest_landing(spark, landing, args.out, fail_on_missing=args.fail_on_missing).show(1000, truncate=False)
+        report.show(1000, truncate=False)
     elif args.command == "report":
         df = getattr(jobs, args.name)(spark, args.raw)
         if args.out:

@@ -42,9 +42,14 @@ MISSING_VALUE_TOKENS = (
 
 # A quote opens a quoted part only where a field begins; it may span lines.
 _QUOTED = r'"(?:[^"]++|"")*+"'
-_FIELD = rf"(?:{_QUOTED}[^,\r\n]*+|[^,\r\n]*+)"
+# A carriage return ends a record only before a line feed or at the text's end.
+_LINE_END = r"\r?(?:\n|\z)"
+_PLAIN = rf"(?:[^,\r\n]++|(?!{_LINE_END})\r)*+"
+_FIELD = rf"(?:{_QUOTED}{_PLAIN}|{_PLAIN})"
 # One record: fields and their commas up to a line end; blank lines are none.
-RECORD_PATTERN = rf"(?=[^\r\n]){_FIELD}(?:,{_FIELD})*+"
+RECORD_PATTERN = rf"(?!{_LINE_END}){_FIELD}(?:,{_FIELD})*+"
+# A line, begun outside quotes, that ends inside them.
+OPEN_PATTERN = r'^(?:(?:"(?:[^"]++|"")*+"[^,]*+|(?!")[^,]*+),)*+"(?:[^"]++|"")*+\z'
 # One field of a record that has a comma put before it.
 FIELD_PATTERN = rf",({_QUOTED}[^,]*+|[^,]*+)"
 BYTE_ORDER_MARK = "\ufeff"
@@ -65,17 +70,14 @@ def chosen_encoding(content: Column) -> Column:
 
 
 def decode_content(content: Column) -> Column:
-    """File text decoded as UTF-8 when valid, else as Latin-1 (never per line).
-
-    A byte-order mark at the start is no part of the text."""
-    text = F.decode(content, UTF8)
-    unmarked = F.when(text.startswith(BYTE_ORDER_MARK), F.substring(text, 2, 2**31 - 1)).otherwise(text)
-    return F.when(is_utf8(content), unmarked).otherwise(F.decode(content, LATIN1))
+    """File text decoded as UTF-8 when valid, else as Latin-1 (never per line)."""
+    return F.when(is_utf8(content), F.decode(content, UTF8)).otherwise(F.decode(content, LATIN1))
 
 
 def split_records(text: Column) -> Column:
-    """Array of the CSV records of a file's text, header first."""
-    return F.regexp_extract_all(text, F.lit(RECORD_PATTERN), 0)
+    """Array of the CSV records of a file's text, header first, without a byte-order mark."""
+    unmarked = F.when(text.startswith(BYTE_ORDER_MARK), F.substring(text, 2, 2**31 - 1)).otherwise(text)
+    return F.regexp_extract_all(unmarked, F.lit(RECORD_PATTERN), 0)
 
 
 def split_fields(record: Column) -> Column:
@@ -96,15 +98,20 @@ def normalize_header(name: Column) -> Column:
     return F.translate(F.lower(trimmed), " -", "__")
 
 
-def unique_names(names: Column) -> Column:
-    """Column names with none blank or repeated, so that every field keeps a column.
+def unique_names(names: Column, reserved: tuple[str, ...] = ()) -> Column:
+    """Column names with none blank, reserved or repeated, so that every field keeps a column.
+
+    A blank name becomes ``column_N`` and a reserved or repeated one ``NAME_column_N``,
+    where N is the field's position; underscores follow where a given name is the same."""
+
+    def unlike(name: Column) -> Column:
+        tries = F.transform(F.sequence(F.lit(0), F.size(names)), lambda n: F.concat(name, F.repeat(F.lit("_"), n)))
+        return F.filter(tries, lambda t: ~F.array_contains(names, t))[0]
 
-    A blank name becomes ``column_N`` and a repeated one ``NAME_column_N``, where
-    N is the field's position."""
     return F.transform(
         names,
-        lambda name, i: F.when(name == "", F.concat(F.lit("column_"), i + 1))
-        .when(F.array_position(names, name) <= i, F.concat(name, F.lit("_column_"), i + 1))
+        lambda name, i: F.when(name == "", unlike(F.concat(F.lit("column_"), i + 1)))
+        .when(name.isin(*reserved) | (F.array_position(names, name) <= i), unlike(F.concat(name, F.lit("_column_"), i + 1)))
         .otherwise(name),
     )
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every paymart job relies on: UTC wall-clock times, ANSI casts with
 # explicit try_* fallbacks, and adaptive execution to coalesce small shuffle
@@ -78,3 +78,14 @@ def work_dir(spark: SparkSession, *parts: str, unique: bool = True) -> str:
     if unique:
         path = f"{path}/{uuid.uuid4().hex}"
     return path
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written to a fresh folder below the checkpoint folder and read back.
+
+    Several readers then share the work, a lost executor costs none of it, and
+    no cached table stays behind in the session.
+    """
+    path = work_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -2,18 +2,21 @@
 
 ``landing_files`` holds one row per delivered file: an id, a path
 ``DROP/NAME.csv`` (a drop is one delivery folder), the bytes and the arrival
-time. Files are decoded and split into records on the executors; a file's
-records are exploded into rows only once it is known which table and drop
-they belong to.
+time. Files are decoded and split into records on the executors. Files in a
+folder can be landed from there, which lets many tasks read a large one.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from paymart.functions import csv_text as C
+from paymart.session import stored, work_dir
 from paymart.sinks import versioned
+from paymart.sources.large_csv import BLOCK_BYTES, LargeCsv
 
 REQUIRED_FILES = ("customers", "orders", "order_payments", "order_items", "geolocation")
 OPTIONAL_FILES = ("category_translation", "closed_deals", "mql", "order_reviews", "products", "sellers")
@@ -37,6 +40,9 @@ COLUMN_TYPES = {
     },
 }
 
+# Columns that every landed table has beside those of its files.
+ORIGIN_COLUMNS = ("drop", "file_id", "row_number")
+
 PAYMENT_COLUMNS = ("order_id", "payment_sequential", "payment_type", "payment_installments", "payment_value")
 
 
@@ -67,26 +73,23 @@ def landing_from_directory(spark: SparkSession, root: str, pattern: str = "*.csv
     )
 
 
-def decoded_files(landing: DataFrame) -> DataFrame:
-    """One row per file: ids, drop, table name, chosen encoding and decoded text."""
+def _named(files: DataFrame, *columns: str | F.Column) -> DataFrame:
+    """File id, drop (the directory part of the path), table name and ``columns``."""
     path = F.col("path")
-    return landing.select(
+    return files.select(
         "file_id",
-        "path",
         F.regexp_extract(path, r"^(.*)/[^/]*$", 1).alias("drop"),
-        F.regexp_extract(path, r"([^/]*)$", 1).alias("_file"),
-        C.chosen_encoding(F.col("content")).alias("encoding"),
-        C.decode_content(F.col("content")).alias("text"),
-    ).select(
-        "file_id",
-        "path",
-        "drop",
-        F.regexp_replace("_file", r"\.csv$", "").alias("table_name"),
-        "encoding",
-        "text",
+        F.regexp_replace(F.regexp_extract(path, r"([^/]*)$", 1), r"\.csv$", "").alias("table_name"),
+        *columns,
     )
 
 
+def decoded_files(landing: DataFrame) -> DataFrame:
+    """One row per file: ids, drop, table name, chosen encoding and decoded text."""
+    content = F.col("content")
+    return _named(landing, "path", C.chosen_encoding(content).alias("encoding"), C.decode_content(content).alias("text"))
+
+
 def file_encodings(landing: DataFrame) -> DataFrame:
     """Per file: the encoding it is read with and its length in characters."""
     return decoded_files(landing).select(
@@ -94,6 +97,11 @@ def file_encodings(landing: DataFrame) -> DataFrame:
     )
 
 
+def _column_names(header: str) -> F.Column:
+    """The column of each header field; names of the origin columns are taken."""
+    return C.unique_names(F.transform(header, C.normalize_header), ORIGIN_COLUMNS)
+
+
 def split_files(landing: DataFrame) -> DataFrame:
     """Per file: drop, table name, normalized header and the array of data records."""
     files = decoded_files(landing).select(
@@ -106,9 +114,7 @@ def split_files(landing: DataFrame) -> DataFrame:
         "table_name",
         F.coalesce(header, F.array().cast("array<string>")).alias("raw_header"),
         F.slice("_records", 2, F.greatest(F.size("_records") - 1, F.lit(0))).alias("records"),
-    ).withColumn(
-        "header", C.unique_names(F.transform("raw_header", C.normalize_header))
-    )
+    ).withColumn("header", _column_names("raw_header"))
 
 
 def header_names(landing: DataFrame) -> DataFrame:
@@ -124,13 +130,11 @@ def header_names(landing: DataFrame) -> DataFrame:
 
 def file_records(files: DataFrame) -> DataFrame:
     """Explode split files into one row per data record with its parsed fields."""
-    return files.select(
-        "file_id",
-        "drop",
-        "table_name",
-        "header",
-        F.posexplode("records").alias("_pos", "_record"),
-    ).select(
+    return _exploded(files, F.posexplode)
+
+
+def _exploded(files: DataFrame, explode) -> DataFrame:
+    return files.select("file_id", "drop", "table_name", "header", explode("records").alias("_pos", "_record")).select(
         "file_id",
         "drop",
         "table_name",
@@ -160,13 +164,17 @@ def payment_rows(landing: DataFrame) -> DataFrame:
 
 
 def ingest_report(landing: DataFrame) -> DataFrame:
-    """Per drop and known table: written, failed, missing or skipped, and rows.
+    """Per drop and known table: written, failed, missing or skipped, and rows."""
+    return _report(split_files(landing).select("drop", "table_name", F.size("records").cast("bigint").alias("n")))
+
+
+def _report(files: DataFrame) -> DataFrame:
+    """The report on files of which drop, table name and number of records (``n``) are known.
 
     One aggregation per drop carries a presence flag and a record count per
     known table name, so its size does not depend on how many files a drop
     holds; the grid of drops and names is then unpivoted.
     """
-    files = split_files(landing).select("drop", "table_name", F.size("records").cast("bigint").alias("n"))
     per_drop = files.groupBy("drop").agg(
         *[F.max(F.col("table_name") == F.lit(n)).alias(f"_has_{i}") for i, n in enumerate(KNOWN_FILES)],
         *[F.sum(F.when(F.col("table_name") == F.lit(n), F.col("n"))).alias(f"_rows_{i}") for i, n in enumerate(KNOWN_FILES)],
@@ -206,16 +214,20 @@ def ingest_report(landing: DataFrame) -> DataFrame:
     )
 
 
-def _landed_table(records: DataFrame, table: str, columns: list[str]) -> DataFrame:
-    return records.select(
-        "drop", "file_id", "row_number", *[typed_column(table, c) for c in columns]
-    )
-
-
 def latest_deliveries(landing: DataFrame) -> DataFrame:
-    """Each path once, as it was delivered last (ties: the greatest file id)."""
-    newest = F.max_by(F.struct(*landing.columns), F.struct("landed_at", "file_id"))
-    return landing.groupBy(F.col("path").alias("_path")).agg(newest.alias("_file")).select("_file.*")
+    """Each path once, as it was delivered last (ties: the greatest file id).
+
+    Contents are shuffled only where the last delivery of a path is repeated."""
+    delivered = landing.groupBy("path", "landed_at", "file_id").agg(F.count(F.lit(1)).alias("_rows"))
+    last = delivered.groupBy(F.col("path").alias("_path")).agg(F.max(F.struct("landed_at", "file_id", "_rows")).alias("_last"))
+    same = (
+        F.col("path").eqNullSafe(F.col("_path"))
+        & F.col("landed_at").eqNullSafe(F.col("_last.landed_at"))
+        & F.col("file_id").eqNullSafe(F.col("_last.file_id"))
+    )
+    once = landing.join(last.where("_last._rows = 1"), same, "left_semi")
+    repeated = landing.join(last.where("_last._rows > 1"), same, "left_semi").dropDuplicates(["path"])
+    return once.unionByName(repeated)
 
 
 def ingest_landing(
@@ -226,49 +238,95 @@ def ingest_landing(
     fail_on_missing: bool = False,
     run_id: str | None = None,
 ) -> DataFrame:
-    """Land every complete drop as raw Parquet tables and report per drop and table.
+    """Land every complete drop of a landing table as raw Parquet tables (see ``_ingest``)."""
+    records = _exploded(split_files(landing), F.posexplode_outer)
+    return _ingest(spark, _named(landing), records, out_root, fail_on_missing, run_id)
+
+
+def ingest_directory(
+    spark: SparkSession,
+    root: str,
+    out_root: str,
+    *,
+    pattern: str = "*.csv",
+    block_bytes: int = BLOCK_BYTES,
+    fail_on_missing: bool = False,
+    run_id: str | None = None,
+) -> DataFrame:
+    """Land every complete drop of the CSV files ``root/DROP/NAME.csv`` (see ``_ingest``).
+
+    Files may have any size: many tasks read a large one."""
+    listed = spark.read.format("binaryFile").option("pathGlobFilter", pattern).option("recursiveFileLookup", "true").load(root)
+    files = _named(listed.select(*_file_name(F.col("path"))))
+    return _ingest(spark, files, directory_records(spark, root, pattern, block_bytes), out_root, fail_on_missing, run_id)
+
+
+def directory_records(spark: SparkSession, root: str, pattern: str = "*.csv", block_bytes: int = BLOCK_BYTES) -> DataFrame:
+    """Data records of the CSV files ``root/DROP/NAME.csv``, shaped like ``file_records``.
+
+    A file with nothing but a header has one row without ``row_number`` and ``fields``."""
+    large = LargeCsv(spark, root, pattern, block_bytes)
+    path = F.url_decode(F.replace("file", F.lit("+"), F.lit("%2B")))
+    headers = _named(large.files.select("file", "header", *_file_name(path)), "file", _column_names("header").alias("header"))
+    return headers.join(large.records, "file", "left").select(*headers.drop("file").columns, "row_number", "fields")
+
 
-    Required files are checked for every drop before anything is written.
+def _file_name(path: F.Column) -> tuple[F.Column, F.Column]:
+    """File id and path below the landing folder of a file on storage."""
+    relative = F.regexp_extract(path, r"([^/]+/[^/]+)$", 1)
+    return F.xxhash64(relative).alias("file_id"), relative.alias("path")
+
+
+def _ingest(
+    spark: SparkSession, files: DataFrame, records: DataFrame, out_root: str, fail_on_missing: bool, run_id: str | None
+) -> DataFrame:
+    """Write complete drops as raw tables and report per drop and table.
+
+    Required files are checked for every drop, by name, before any is parsed.
     With ``fail_on_missing`` one error names every missing required file and
     nothing is written; otherwise incomplete drops are reported as failed and
-    only complete drops are written. Each table is one write partitioned by
-    drop into a new run folder; once all are written, one append to the
-    landing manifest records (run, table, drop, rows) for every written drop.
-    A drop's table is replaced by the latest run that landed that drop (see
-    ``read_landed``); other drops keep their earlier runs.
+    only complete drops are written. Records are parsed once, into the session's
+    shared folder. Each table is then one write partitioned by drop into a new run
+    folder; once all are written, one append to the landing manifest records
+    (run, table, drop, rows, columns) for every written drop. A drop's table is
+    replaced by the latest run that landed that drop (see ``read_landed``); other
+    drops keep their earlier runs.
     """
-    report = ingest_report(landing).persist()
-    missing = report.where(F.col("status") == F.lit("missing")).select(
-        F.concat_ws("/", "drop", F.concat("table_name", F.lit(".csv"))).alias("f")
-    )
+    known = files.where(F.col("table_name").isin(*KNOWN_FILES)).select("drop", "table_name")
+    named = _report(files.select("drop", "table_name", F.lit(0).alias("n")))
     if fail_on_missing:
+        missing = named.where("status = 'missing'").select(F.concat_ws("/", F.nullif("drop", F.lit("")), F.concat("table_name", F.lit(".csv"))).alias("f"))
         names = [r["f"] for r in missing.orderBy("f").collect()]
         if names:
             raise MissingRequiredFilesError(f"{len(names)} missing required files: " + ", ".join(names))
-    good_drops = report.where(F.col("status") == F.lit("written")).select("drop").distinct()
-    files = split_files(landing).join(good_drops, "drop", "left_semi")
-    records = file_records(files).persist()
-    columns_by_table = _columns_by_table(files)
+    good = named.where("status = 'written'").select("drop").distinct()
+    staged = work_dir(spark, "landed_records")
+    held = records.where(F.col("table_name").isin(*KNOWN_FILES)).join(good, "drop", "left_semi")
+    held.write.partitionBy("table_name").parquet(staged)
+    parsed = spark.read.schema(held.schema).parquet(staged)
+    columns = _columns_by_table(parsed)
     run_id = run_id or versioned.new_run_id()
-    for table in KNOWN_FILES:
-        columns = columns_by_table.get(table)
-        if columns:
-            rows = _landed_table(records.where(F.col("table_name") == F.lit(table)), table, columns)
-            versioned.write_version(rows, out_root, table, run_id, partition_by=("drop",))
+    for table, names in columns.items():
+        rows = parsed.where((F.col("table_name") == F.lit(table)) & F.col("row_number").isNotNull())
+        landed = rows.select(*ORIGIN_COLUMNS, *[typed_column(table, c) for c in names])
+        versioned.write_version(landed, out_root, table, run_id, partition_by=("drop",))
+    counts = parsed.groupBy("drop", "table_name").agg(F.count("row_number").alias("n"))
+    report = stored(_report(known.distinct().join(counts, ["drop", "table_name"], "left").na.fill(0, ["n"])), "ingest_report")
     # A file without records has no rows to write, but replaces the drop's earlier ones.
-    manifest = report.where(F.col("status") == F.lit("written")).select(
+    listed = spark.createDataFrame(list(columns.items()), "table_name string, columns array<string>")
+    manifest = report.where("status = 'written'").join(F.broadcast(listed), "table_name", "left").select(
         F.lit(run_id).alias("run_id"),
         "table_name",
         "drop",
         F.concat(F.lit(out_root.rstrip("/") + "/"), "table_name", F.lit(f"/run={run_id}")).alias("run_path"),
         "row_count",
+        "columns",
     )
     manifest.coalesce(1).write.mode("append").parquet(f"{out_root.rstrip('/')}/_landed")
-    records.unpersist()
     return report
 
 
-LANDED_SCHEMA = "run_id string, table_name string, drop string, run_path string, row_count bigint"
+LANDED_SCHEMA = "run_id string, table_name string, drop string, run_path string, row_count bigint, columns array<string>"
 
 
 def landed_drops(spark: SparkSession, out_root: str) -> DataFrame:
@@ -281,30 +339,35 @@ def landed_drops(spark: SparkSession, out_root: str) -> DataFrame:
 def read_landed(spark: SparkSession, out_root: str, table: str) -> DataFrame:
     """A landed table: for each drop, the rows of the latest run that landed it.
 
-    Fails when no drop has rows, since then nothing tells the columns.
+    Empty, with the columns of its files' headers, when no drop has rows. Files
+    that lay in no folder belong to the drop ``''``.
     """
-    held = (F.col("table_name") == F.lit(table)) & (F.col("row_count") > 0)
-    current = landed_drops(spark, out_root).where(held).select("run_path", "drop")
-    runs = sorted(r["run_path"] for r in current.select("run_path").distinct().collect())
-    if not runs:
-        raise FileNotFoundError(f"no landed rows of '{table}' under {out_root}")
+    current = landed_drops(spark, out_root).where(F.col("table_name") == F.lit(table))
+    runs = current.groupBy("run_path").agg(F.sum("row_count").alias("rows"), F.first("columns", ignorenulls=True).alias("columns"))
+    found = sorted(runs.collect(), key=lambda r: r["run_path"])
+    if not found:
+        raise FileNotFoundError(f"'{table}' was never landed under {out_root}")
+    names = dict.fromkeys(c for r in found for c in r["columns"] or ())
+    kinds = {"file_id": "bigint", "row_number": "bigint", **COLUMN_TYPES.get(table, {})}
+    schema = ", ".join(f"`{n.replace('`', '``')}` {kinds.get(n, 'string')}" for n in (*ORIGIN_COLUMNS, *names))
     with versioned.text_partition_values(spark):
         frames = [
             spark.read.option("mergeSchema", "true")
-            .parquet(run)
-            .join(current.where(F.col("run_path") == F.lit(run)).select("drop"), "drop", "left_semi")
-            for run in runs
+            .parquet(r["run_path"])
+            .withColumn("drop", F.coalesce("drop", F.lit("")))
+            .join(current.where(F.col("run_path") == F.lit(r["run_path"])).select("drop"), "drop", "left_semi")
+            for r in found
+            if r["rows"]
         ]
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f, allowMissingColumns=True)
-    return out
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames, spark.createDataFrame([], schema))
 
 
-def _columns_by_table(files: DataFrame) -> dict[str, list[str]]:
+def _columns_by_table(records: DataFrame) -> dict[str, list[str]]:
     """Column names per table in first-seen header order (a small metadata pull)."""
     names = (
-        files.select("table_name", F.posexplode("header").alias("pos", "name"))
+        records.select("table_name", "header")
+        .distinct()
+        .select("table_name", F.posexplode("header").alias("pos", "name"))
         .groupBy("table_name", "name")
         .agg(F.min("pos").alias("pos"))
         .collect()

@@ -186,6 +186,12 @@ def test_ingest_from_a_directory_of_csv_files(spark, tmp_path):
         (drops / drop).mkdir(parents=True)
         for name in names:
             (drops / drop / f"{name}.csv").write_bytes(PAYMENTS_CSV if name == "order_payments" else LATIN1_CSV)
+    out = str(tmp_path / "raw")
+    landed = {(r["drop"], r["table_name"]): r["row_count"] for r in landing.ingest_directory(spark, str(drops), out, block_bytes=40).collect()}
+    assert landed["d1", "order_payments"] == 3 and landed["d1", "customers"] == 2 and landed["d2", "customers"] is None
+    assert sorted(r.customer_city or "" for r in landing.read_landed(spark, out, "customers").collect()) == ["", "São Paulo"]
+    got = landing.read_landed(spark, out, "order_payments").select("order_id", "payment_type", "payment_value").collect()
+    assert sorted(map(tuple, got))[0] == ("a,3", 'bank "slip"\r\nx', 7.0)
     files = landing.landing_from_directory(spark, str(drops))
     assert sorted(r.path for r in files.collect())[0] == "d1/customers.csv"
     report = {(r.drop, r.table_name): (r.status, r.row_count) for r in landing.ingest_report(files).collect()}
@@ -229,3 +235,56 @@ def test_files_without_records_replace_earlier_rows(spark, tmp_path):
         assert (orders["status"], orders["row_count"]) == ("written", 0)
         assert {r["drop"] for r in landing.read_landed(spark, out, "orders").collect()} == {"d2"}
     assert {r["drop"] for r in landing.read_landed(spark, out, "customers").collect()} == {"d1", "d2"}
+
+
+def test_header_names_that_are_taken_keep_their_fields(spark, tmp_path):
+    """Headers that name a column of every landed table, or one made for a blank header (made up)."""
+    out = str(tmp_path / "raw")
+    content = b"drop,file_id,column_4,,b,b,,row_number\n1,2,3,4,5,6,7,8\n"
+    landing.ingest_landing(spark, _made_up_landing(spark, [(f"d/{n}.csv", content) for n in landing.REQUIRED_FILES]), out)
+    row = landing.read_landed(spark, out, "orders").first().asDict()
+    assert row.pop("drop") == "d" and row.pop("row_number") == 1 and row.pop("file_id") == 1
+    assert row == {
+        "drop_column_1": "1",
+        "file_id_column_2": "2",
+        "column_4": "3",
+        "column_4_": "4",
+        "b": "5",
+        "b_column_6": "6",
+        "column_7": "7",
+        "row_number_column_8": "8",
+    }
+
+
+def test_files_outside_any_folder_are_a_drop(spark, tmp_path):
+    out = str(tmp_path / "raw")
+    files = _made_up_landing(spark, [(f"{n}.csv", SIMPLE) for n in landing.REQUIRED_FILES])
+    assert landing.ingest_landing(spark, files, out).where("status = 'written'").count() == 5
+    assert [(r["drop"], r["h1"]) for r in landing.read_landed(spark, out, "orders").collect()] == [("", "1")]
+
+
+def test_headers_alone_give_an_empty_table(spark, tmp_path):
+    out = str(tmp_path / "raw")
+    header = b"order_id,price,freight_value\n"
+    files = [(f"d/{n}.csv", header if n == "order_items" else SIMPLE) for n in landing.REQUIRED_FILES]
+    landing.ingest_landing(spark, _made_up_landing(spark, files), out)
+    items = landing.read_landed(spark, out, "order_items")
+    assert items.count() == 0 and dict(items.dtypes)["price"] == "double" and "order_id" in items.columns
+
+
+def test_only_line_feeds_end_records(spark):
+    content = "\ufeffa,b\r\nx\ry,1\r\n\r\n\"p\rq\",2\r\n".encode()
+    files = _made_up_landing(spark, [("d/x.csv", content)])
+    assert [r.fields for r in landing.file_records(landing.split_files(files)).collect()] == [["x\ry", "1"], ["p\rq", "2"]]
+    assert landing.file_encodings(files).first()["n_chars"] == len(content.decode())
+    assert [r.raw_header for r in landing.header_names(files).collect()] == ["a", "b"]
+
+
+def test_the_last_delivery_counts_once(spark):
+    files = _made_up_landing(spark, [("d/a.csv", b"1"), ("d/b.csv", b"2"), ("d/a.csv", b"3"), ("c.csv", b"4")])
+    repeated = files.unionByName(files.where("file_id = 2")).unionByName(files.where("file_id = 0"))
+    assert sorted((r.path, bytes(r.content)) for r in landing.latest_deliveries(repeated).collect()) == [
+        ("c.csv", b"4"),
+        ("d/a.csv", b"3"),
+        ("d/b.csv", b"2"),
+    ]
