@@ -338,6 +338,18 @@ def landing_to_marts(spark: SparkSession, root: str, out_root: str | None = None
     return refresh_from_landing(spark, _landing(spark, root), f"{base}/landed", f"{base}/marts")
 
 
+def order_update_refresh(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
+    """Update the four marts with the order versions delivered after the export; returns the fact."""
+    from paymart.plans.order_updates import UpdatedMarts
+    from paymart.schemas import FACT_MART
+    from paymart.session import work_dir
+    from paymart.sources.raw import read_raw_table
+
+    kept = UpdatedMarts(spark, RawInputs.load(spark, root), out_root or work_dir(spark, "updated_marts"))
+    kept.update(read_raw_table(spark, root, "order_updates"))
+    return kept.marts()[FACT_MART]
+
+
 def mart_row_counts(spark: SparkSession, root: str) -> DataFrame:
     """Rows per built mart, without judging them."""
     from paymart.plans import checks

@@ -199,3 +199,17 @@ UNION ALL SELECT 'order_items', count(*) FROM order_items"""
 MART_PAYMENT_METHOD_EXACT = FACT_EXACT_CTES + "\nSELECT * FROM method_mart"
 
 MART_GEO_PAYMENTS_EXACT = FACT_EXACT_CTES + "\nSELECT * FROM geo_mart"
+
+# The fact over orders that take their latest version from order_updates.
+UPDATED_ORDER_PAYMENTS = (
+    r"""
+WITH updated_orders AS (
+    SELECT order_id, customer_id, order_status, order_purchase_timestamp FROM (
+        SELECT *, row_number() OVER (PARTITION BY order_id ORDER BY updated_at DESC, update_id DESC) AS version
+        FROM order_updates) WHERE version = 1
+    UNION ALL
+    SELECT order_id, customer_id, order_status, order_purchase_timestamp
+    FROM shop_orders WHERE order_id NOT IN (SELECT order_id FROM order_updates)
+),"""
+    + MART_ORDER_PAYMENTS_EXACT.replace("FROM shop_orders", "FROM updated_orders").lstrip().removeprefix("WITH")
+)

@@ -75,21 +75,26 @@ def fold_epochs(combined: DataFrame, root: str, output: str, last_epoch: int) ->
 
 
 def committed_paths(spark: SparkSession, root: str, output: str, before: int | None = None) -> list[str]:
-    """Paths to read for an output: its latest fold, if any, and one committed
-    attempt of each epoch after it. Only epochs below ``before`` count when it is given."""
+    """Paths to read for an output. Only epochs below ``before`` count when it is given."""
+    return list(committed_epochs(spark, root, output, before).values())
+
+
+def committed_epochs(spark: SparkSession, root: str, output: str, before: int | None = None) -> dict[int, str]:
+    """Path by epoch to read for an output: its latest fold, if any, and one committed
+    attempt of each epoch after it."""
     try:
         log = spark.read.schema(EPOCH_LOG_SCHEMA).parquet(f"{root.rstrip('/')}/_epochs")
     except AnalysisException as exc:
         if exc.getCondition() != "PATH_NOT_FOUND":  # nothing has been committed yet
             raise
-        return []
+        return {}
     if before is not None:
         log = log.where(F.col("epoch_id") < before)
     own, fold = F.col("output") == F.lit(output), F.col("output") == F.lit(_folded(output))
     last = log.where(fold).agg(F.max("epoch_id")).first()[0]
     chosen = own if last is None else (own & (F.col("epoch_id") > last)) | (fold & (F.col("epoch_id") == last))
     attempts = log.where(chosen).groupBy("output", "epoch_id").agg(F.min_by("path", "attempt").alias("path"))
-    return [r["path"] for r in attempts.select("path").collect()]
+    return {r["epoch_id"]: r["path"] for r in attempts.collect()}
 
 
 def read_committed(spark: SparkSession, root: str, output: str, schema: str) -> DataFrame:
