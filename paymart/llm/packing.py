@@ -18,6 +18,7 @@ from collections.abc import Callable, Iterator, Sequence
 
 import pandas as pd
 import pyarrow as pa
+import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -27,6 +28,8 @@ from paymart.llm.storage import stored
 LENGTHS = (2048, 4096, 8192)
 #: Pieces that one task packs together; more would hardly fill bins better.
 GROUP_PIECES = 20_000
+LONG_SPACE = 10_000
+_LONG_SPACES = regex.compile(rf"\s{{{LONG_SPACE},}}")
 SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
 
@@ -134,11 +137,31 @@ def pack(
     )
 
 
-def _encoding(ranks: bytes):
+def _encoding(ranks: bytes, pattern: str = SPLIT_PATTERN):
     import tiktoken
 
     table = {base64.b64decode(a): int(b) for a, b in map(bytes.split, ranks.splitlines())}
-    return tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=table, special_tokens={})
+    return tiktoken.Encoding("ranks", pat_str=pattern, mergeable_ranks=table, special_tokens={})
+
+
+class _Counter:
+    """Counts the tokens of texts.
+
+    The library fails on very long white space before a word. Such a run but for
+    its last character is one piece, so it is encoded on its own."""
+
+    def __init__(self, ranks: bytes) -> None:
+        self.encode = _encoding(ranks).encode_ordinary
+        self.encode_piece = _encoding(ranks, "(?s:.+)").encode_ordinary
+
+    def __call__(self, text: str) -> int:
+        total = at = 0
+        if len(text) >= LONG_SPACE:
+            for run in _LONG_SPACES.finditer(text):
+                end = run.end() - (run.end() < len(text))
+                total += len(self.encode(text[at : run.start()])) + len(self.encode_piece(text[run.start() : end]))
+                at = end
+        return total + len(self.encode(text[at:]))
 
 
 def token_counts(
@@ -155,9 +178,9 @@ def token_counts(
     slim = docs.select(F.col(id_col), F.col(text_col).alias("n_tokens"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = _encoding(ranks.value).encode_ordinary
+        count = _Counter(ranks.value)
         for batch in batches:
-            counts = [len(encode(text or "")) + 1 for text in batch.column(1).to_pylist()]
+            counts = [count(text or "") + 1 for text in batch.column(1).to_pylist()]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(counts, pa.int64())], batch.schema.names)
 
     return slim.mapInArrow(run, T.StructType([slim.schema[0], T.StructField("n_tokens", T.LongType())]))

@@ -6,7 +6,7 @@ from collections import Counter, defaultdict
 
 import pytest
 
-from paymart.llm import packing, sharding
+from paymart.llm import bpe, packing, sharding
 
 
 @pytest.mark.parametrize("group", [20_000, 40])
@@ -51,6 +51,16 @@ def test_token_counts(spark):
     assert found == {1: len(encoding.encode_ordinary("The cat sat.")) + 1, 2: 1, 3: 1}
 
 
+def test_very_long_white_space_is_counted(spark):
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as file:
+        codec = bpe.Codec(file.read())
+    long = " " * 1_000_000
+    texts = [long + "word", "a" + long, long + "\n\tb " + "\u00a0\n" * 9000 + " c", "x" + " " * 10_000 + "y z", "w" * 20_000, ""]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert dict(packing.token_counts(docs).collect()) == {i: len(codec.encode(t)) + 1 for i, t in enumerate(texts)}
+    assert packing.pack(packing.token_counts(docs.limit(0))).count() == 0
+
+
 @pytest.mark.parametrize("count", [0, 5, 16, 1000])
 def test_shards_have_equal_rows_and_gapless_slots(spark, count):
     rows = [(i, "é" * (i % 7) if i % 5 else None, i) for i in range(count)] + [(3, "again", 0)] * (count // 3)
