@@ -5,17 +5,22 @@ the same order, smoothing and vocabulary. What a document costs per token under
 the target model less what it costs under the background model tells how much
 it resembles the target: the lower, the more.
 
-Both models count all their documents. Counts and losses are stored tables that
-grow with the corpus; documents meet them in a join on their word pairs.
+Both models count all their documents. Most pairs of words occur once or twice
+and need no count of their own, so a first pass finds where the hashes of
+more frequent ones lie, and only these are counted. What a document costs is then
+a sum over its words, contexts and frequent pairs. The most frequent of these
+travel to the documents; the others are joined.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 import xxhash
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -26,9 +31,15 @@ from paymart.llm.storage import stored
 #: would tell which documents were counted, not what these are like.
 MIN_COUNT = 3
 DISCOUNT = 0.5
+#: Costs that are sent to every task: the most frequent, 16 bytes each.
+SENT_COSTS = 1_000_000
 _FLUSH = 300_000
-_START = 0
 _MIX = np.int64(-7046029254386353131)
+# Ids that stand in for words: a text's beginning, no context, and any word.
+_START, _ALONE, _ANY = 0, 1, 2
+#: Bits of the map of frequent hashes, of a fixed size. A full map only lets more pairs be counted.
+_MAP_BITS = 27
+_KEYS_PER_SLICE = 1 << 20
 
 
 def tokens(text: str) -> list[bytes]:
@@ -60,81 +71,160 @@ def _encoded(docs: DataFrame) -> DataFrame:
     return stored(slim.mapInArrow(run, schema), "word-ids")
 
 
-def _pairs(lists: pa.ListArray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Each token's place in ``lists``, the word before it, itself, and both as one id."""
+def _keys(lists: pa.ListArray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """What the models count of each token: the pair that it ends, itself, and its
+    context. For each its place in ``lists``, both its words, and their key."""
     words = lists.flatten().to_numpy(zero_copy_only=False)
     sizes = lists.value_lengths().to_numpy(zero_copy_only=False)
     before = np.roll(words, 1)
     before[(np.cumsum(sizes) - sizes)[sizes > 0]] = _START
-    return np.repeat(np.arange(len(sizes)), sizes), before, words, before * _MIX ^ words
+    before, words = np.concatenate([before, np.full_like(words, _ALONE), before]), np.concatenate([words, words, np.full_like(words, _ANY)])
+    return np.tile(np.repeat(np.arange(len(sizes)), sizes), 3), before, words, before * _MIX ^ words
 
 
-def _pair_counts(encoded: DataFrame) -> DataFrame:
-    """How often each pair occurs in all rows and in those with ``target``."""
+def _frequent_map(encoded: DataFrame, n_tokens: int, min_count: int) -> np.ndarray:
+    """For each value of a key's first bits, whether keys seen ``min_count`` times may have it.
+
+    Tasks send the first 32 and more bits of their keys, each at most ``min_count`` times."""
+    bits = min(18, max(3, (n_tokens // _KEYS_PER_SLICE).bit_length()))
+    low = np.uint64(32 - bits)
+
+    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def flush() -> pa.RecordBatch:
+            keys = np.sort(np.concatenate(held).view(np.uint64) >> low)
+            keys = keys[np.concatenate([np.ones(min(min_count, len(keys)), bool), keys[min_count:] != keys[:-min_count]])]
+            part = (keys >> np.uint64(32)).astype(np.int64)
+            starts = np.flatnonzero(np.diff(part, prepend=-1))
+            marks = [m.tobytes() for m in np.split(keys.astype(np.uint32), starts[1:])]
+            return pa.RecordBatch.from_arrays([pa.array(part[starts]), pa.array(marks, pa.binary())], ["slice", "marks"])
+
+        held, size = [], 0
+        for batch in batches:
+            keys = _keys(batch.column(0))[3]
+            if len(keys):
+                held.append(keys)
+                size += len(keys)
+            if size >= 30 * _FLUSH:
+                yield flush()
+                held, size = [], 0
+        if held:
+            yield flush()
+
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: dict[int, list[np.ndarray]] = {}
+        for batch in batches:
+            for part, marks in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+                held.setdefault(part, []).append(np.frombuffer(marks, np.uint32))
+        for part, marks in held.items():
+            found = np.sort(np.concatenate(marks))
+            often = found[min_count - 1 :][found[min_count - 1 :] == found[: len(found) - min_count + 1]]
+            flags = np.zeros(1 << (_MAP_BITS - bits), bool)
+            flags[often >> np.uint32(32 - _MAP_BITS + bits)] = True
+            yield pa.RecordBatch.from_arrays([pa.array([part]), pa.array([np.packbits(flags).tobytes()])], ["slice", "marks"])
+
+    schema = "slice long, marks binary"
+    found = encoded.select("words").mapInArrow(send, schema).repartition("slice").mapInArrow(find, schema)
+    whole = np.zeros(1 << (_MAP_BITS - 3), np.uint8)
+    width = len(whole) >> bits
+    for row in found.toLocalIterator():
+        whole[row["slice"] * width : (row["slice"] + 1) * width] = np.frombuffer(row["marks"], np.uint8)
+    return whole
+
+
+def _marked(frequent: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    at = keys.view(np.uint64) >> np.uint64(64 - _MAP_BITS)
+    return frequent[at >> np.uint64(3)] << (at & np.uint64(7)).astype(np.uint8) & 128 > 0
+
+
+def _counts(encoded: DataFrame, frequent: Broadcast[np.ndarray], min_count: int) -> DataFrame:
+    """How often each frequent key occurs in all rows and in those with ``target``."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def flush() -> pa.RecordBatch:
-            before, word, pair, target = map(np.concatenate, zip(*held, strict=True))
-            keys, first, place, n = np.unique(pair, return_index=True, return_inverse=True, return_counts=True)
+            before, word, key, target = map(np.concatenate, zip(*held, strict=True))
+            keys, first, place, n = np.unique(key, return_index=True, return_inverse=True, return_counts=True)
             wanted = np.bincount(place, target, len(keys)).astype(np.int64)
             return pa.RecordBatch.from_arrays(list(map(pa.array, (keys, before[first], word[first], n, wanted))), names)
 
-        names = ["pair", "before", "word", "n", "target"]
+        names = ["key", "before", "word", "n", "target"]
         held, size = [], 0
         for batch in batches:
-            place, before, word, pair = _pairs(batch.column(0))
-            held.append((before, word, pair, batch.column(1).to_numpy(zero_copy_only=False)[place]))
-            size += len(pair)
-            if size >= 10 * _FLUSH:
+            place, before, word, key = _keys(batch.column(0))
+            often = np.flatnonzero(_marked(frequent.value, key))
+            held.append((before[often], word[often], key[often], batch.column(1).to_numpy(zero_copy_only=False)[place[often]]))
+            size += len(often)
+            if size >= 20 * _FLUSH:
                 yield flush()
                 held, size = [], 0
         if held:
             yield flush()
 
-    counted = encoded.select("words", "target").mapInArrow(run, "pair long, before long, word long, n long, target long")
-    return counted.groupBy("pair").agg(*(F.first(c).alias(c) for c in ("before", "word")), *(F.sum(c).alias(c) for c in ("n", "target")))
+    counted = encoded.select("words", "target").mapInArrow(run, "key long, before long, word long, n long, target long")
+    sums = [*(F.first(c).alias(c) for c in ("before", "word")), *(F.sum(c).alias(c) for c in ("n", "target"))]
+    return counted.groupBy("key").agg(*sums).filter(F.col("n") >= min_count)
 
 
-def pair_losses(counted: DataFrame, min_count: int = MIN_COUNT) -> DataFrame:
-    """``pair`` with what its second word costs after its first, in nats, under both models.
+def key_costs(counted: DataFrame, n_tokens: int, n_target: int) -> tuple[DataFrame, tuple[float, float]]:
+    """What each counted key adds to a text's loss, in nats, under both models, and
+    the loss of a rare word.
 
-    Absolute discounting of pair counts, interpolated with single words. Pairs
-    that are too rare have the loss of their second word in that context.
+    Absolute discounting of pair counts, interpolated with single words; all rare
+    words count as one. A pair's loss is that of its word in that context, which both have
+    a cost of their own, and what its count changes in it.
     """
-    both = {"background": "n", "target": "target"}
-    held = {k: F.when(F.col("n") >= min_count, F.greatest(F.col(c) - DISCOUNT, F.lit(0.0))).otherwise(0.0) for k, c in both.items()}
-    words = stored(counted.groupBy("word").agg(F.sum("n").alias("n"), F.sum("target").alias("target")), "word-counts")
-    rare = F.col("n") < min_count
-    sums = [F.coalesce(F.sum(c), F.lit(0)) for c in both.values()] + [F.coalesce(F.sum(F.when(rare, F.col(c))), F.lit(0)) for c in both.values()]
-    *found, known = words.agg(*sums, F.count(F.when(~rare, 1))).first()
-    share = lambda i, c: (F.when(rare, F.lit(found[i + 2])).otherwise(F.col(c)) + 1) / (found[i] + known + 1)
-    words = words.select("word", *(share(i, c).alias(f"{k}_word") for i, (k, c) in enumerate(both.items())))
-    contexts = counted.groupBy("before").agg(
-        *(F.greatest(F.sum(c), F.lit(1)).alias(f"{k}_context") for k, c in both.items()),
-        *(F.sum(held[k]).alias(f"{k}_held") for k in both),
+    sides = {"target": n_target, "background": n_tokens}
+    count = {"target": F.col("target"), "background": F.col("n")}
+    words = counted.filter(F.col("before") == _ALONE)
+    *seen, known = words.agg(*(F.coalesce(F.sum(c), F.lit(0)) for c in count.values()), F.count(F.lit(1))).first()
+    unknown = {k: -math.log((total - s + 1) / (total + known + 1)) for (k, total), s in zip(sides.items(), seen, strict=True)}
+    alone = {k: -F.log((count[k] + 1) / F.lit(total + known + 1.0)) for k, total in sides.items()}
+    words = stored(words.select("key", "word", "n", *(alone[k].alias(f"{k}_word") for k in sides)), "word-losses")
+    pairs = counted.filter((F.col("before") != _ALONE) & (F.col("word") != _ANY))
+    held = {k: F.greatest(count[k] - DISCOUNT, F.lit(0.0)) for k in sides}
+    kept = pairs.groupBy("before").agg(*(F.sum(held[k]).alias(f"{k}_held") for k in sides))
+    contexts = counted.filter(F.col("word") == _ANY).select(
+        "key", "before", "n", *(F.greatest(count[k], F.lit(1)).alias(f"{k}_context") for k in sides)
+    )
+    rest = {k: 1 - F.coalesce(f"{k}_held", F.lit(0.0)) / F.col(f"{k}_context") for k in sides}
+    contexts = stored(
+        contexts.join(kept, "before", "left").select("key", "before", "n", *(f"{k}_context" for k in sides), *(rest[k].alias(f"{k}_rest") for k in sides)),
+        "context-rests",
     )
-    rest = lambda k: 1 - F.col(f"{k}_held") / F.col(f"{k}_context")
-    loss = lambda k: -F.log(held[k] / F.col(f"{k}_context") + rest(k) * F.col(f"{k}_word"))
-    joined = counted.join(stored(contexts, "context-counts"), "before").join(stored(words, "word-shares"), "word")
-    return joined.select("pair", *(loss(k).alias(f"{k}_loss") for k in both))
+    own = {k: held[k] / F.col(f"{k}_context") / F.col(f"{k}_rest") * F.exp(f"{k}_word") for k in sides}
+    joined = pairs.join(contexts.drop("key", "n"), "before").join(words.drop("key", "n"), "word")
+    parts = [
+        joined.select("key", "n", *((-F.log1p(own[k])).alias(k) for k in sides)),
+        words.select("key", "n", *((F.col(f"{k}_word") - unknown[k]).alias(k) for k in sides)),
+        contexts.select("key", "n", *((-F.log(f"{k}_rest")).alias(k) for k in sides)),
+    ]
+    return parts[0].union(parts[1]).union(parts[2]), (unknown["target"], unknown["background"])
 
 
-def _document_pairs(encoded: DataFrame) -> DataFrame:
-    """``row``, ``pair`` and how often the row has it."""
+def _looked_up(encoded: DataFrame, sent: Broadcast[tuple], frequent: Broadcast[np.ndarray]) -> DataFrame:
+    """``row`` with its sums of the costs that were sent, and one row with ``key``
+    and ``times`` for each further key that may have a cost."""
+    names = ["row", "key", "times", "target", "background"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known, *costs = sent.value
         for batch in batches:
-            place, _, _, pair = _pairs(batch.column(1))
-            order = np.lexsort((pair, place))
-            place, pair = place[order], pair[order]
-            new = np.ones(len(pair), bool)
-            new[1:] = (pair[1:] != pair[:-1]) | (place[1:] != place[:-1])
-            at = np.flatnonzero(new)
-            rows = batch.column(0).to_numpy()[place[at]]
-            n = np.diff(np.append(at, len(pair))).astype(np.int32)
-            yield pa.RecordBatch.from_arrays([pa.array(rows), pa.array(pair[at]), pa.array(n)], ["row", "pair", "times"])
-
-    return encoded.select("row", "words").mapInArrow(run, "row long, pair long, times int")
+            rows = batch.column(0).to_numpy()
+            place, _, _, key = _keys(batch.column(1))
+            at = np.minimum(np.searchsorted(known, key), max(len(known) - 1, 0))
+            hit = known[at] == key if len(known) else np.zeros(len(key), bool)
+            sums = [pa.array(np.bincount(place[hit], cost[at[hit]], len(rows)).astype(float)) for cost in costs]
+            none = pa.nulls(len(rows), pa.int64())
+            yield pa.RecordBatch.from_arrays([batch.column(0), none, none, *sums], names)
+            left = np.flatnonzero(~hit)
+            left = left[_marked(frequent.value, key[left])]
+            order = left[np.lexsort((key[left], place[left]))]
+            place, key = place[order], key[order]
+            new = np.flatnonzero(np.concatenate([[True], (key[1:] != key[:-1]) | (place[1:] != place[:-1])])) if len(key) else order
+            times = np.diff(np.append(new, len(key)))
+            none = pa.nulls(len(new), pa.float64())
+            yield pa.RecordBatch.from_arrays([pa.array(rows[place[new]]), pa.array(key[new]), pa.array(times), none, none], names)
+
+    return encoded.select("row", "words").mapInArrow(run, "row long, key long, times long, target double, background double")
 
 
 def score_documents(
@@ -155,16 +245,23 @@ def score_documents(
     encoded = _encoded(docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")))
     wanted = targets.select(F.col(id_col).alias("id")).na.drop().distinct().withColumn("wanted", F.lit(True))
     marked = encoded.join(wanted, "id", "left").select("words", F.col("wanted").isNotNull().alias("target"))
-    losses = stored(pair_losses(stored(_pair_counts(marked), "pair-counts"), min_count), "pair-losses")
-    names = ("target_loss", "background_loss")
-    sums = (
-        _document_pairs(encoded)
-        .join(losses, "pair")
-        .groupBy("row")
-        .agg(*(F.sum(F.col("times") * F.col(c)).alias(c) for c in names))
-    )
-    rows = encoded.select("row", "id", F.size("words").cast("long").alias("n_tokens"))
-    scored = rows.join(sums, "row", "left").select("id", "n_tokens", *((F.col(c) / F.col("n_tokens")).alias(c) for c in names))
-    return scored.select(
-        F.col("id").alias(id_col), "n_tokens", *names, (F.col("target_loss") - F.col("background_loss")).alias("difference")
-    )
+    size = F.size("words").cast("long")
+    n_tokens, n_target = marked.agg(
+        F.coalesce(F.sum(size), F.lit(0)), F.coalesce(F.sum(F.when(F.col("target"), size)), F.lit(0))
+    ).first()
+    context = docs.sparkSession.sparkContext
+    frequent = context.broadcast(_frequent_map(encoded, n_tokens, min_count))
+    counted = stored(_counts(marked, frequent, min_count), "key-counts")
+    costs, unknown = key_costs(counted, n_tokens, n_target)
+    costs = stored(costs, "key-costs")
+    most = costs.orderBy(F.desc("n"), "key").limit(SENT_COSTS).select("key", "target", "background").toArrow().sort_by("key")
+    sent = context.broadcast(tuple(c.to_numpy() for c in most.columns))
+    found = stored(_looked_up(encoded, sent, frequent), "document-keys")
+    names = ("target", "background")
+    joined = found.filter("key IS NOT NULL").join(costs.drop("n"), "key")
+    further = joined.select("row", *((F.col("times") * costs[c]).alias(c) for c in names))
+    sums = found.filter("key IS NULL").select("row", *names).union(further).groupBy("row").agg(*(F.sum(c).alias(c) for c in names))
+    rows = encoded.select("row", "id", size.alias("n_tokens"))
+    loss = [F.when(F.col("n_tokens") > 0, F.col(c) / F.col("n_tokens") + u).alias(f"{c}_loss") for c, u in zip(names, unknown, strict=True)]
+    scored = rows.join(sums, "row", "left").select(F.col("id").alias(id_col), "n_tokens", *loss)
+    return scored.withColumn("difference", F.col("target_loss") - F.col("background_loss"))

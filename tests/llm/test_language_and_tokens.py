@@ -2,6 +2,7 @@
 
 import os
 import random
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -99,14 +100,47 @@ def test_target_documents_have_the_lower_difference(spark):
     assert lm_scoring.score_documents(docs, targets.limit(0)).count() == len(rows)
 
 
-def test_pair_models_are_distributions(spark):
-    # Words 1 to 3 are common and 4 is rare; each follows each, some too seldom to count as a pair.
-    rows = [(10 * a + b, a, b, 1 if b == 4 else (a * b) % 4 + 1, (a + b) % 2 if b < 4 else 0) for a in (1, 2) for b in (1, 2, 3, 4)]
-    counted = spark.createDataFrame(rows, "pair long, before long, word long, n long, target long")
-    found = lm_scoring.pair_losses(counted, 3).collect()
-    for first in (1, 2):
-        for side in ("target_loss", "background_loss"):
-            assert sum(np.exp(-r[side]) for r in found if r.pair // 10 == first) == pytest.approx(1)
+def _model_losses(texts, targets, min_count=3, discount=0.5):
+    """Loss per token of every text by plain counting, and each model's distribution over words."""
+    lists = [t.lower().split() for t in texts]
+    pairs = [list(zip([None, *words], words)) for words in lists]
+    every = Counter(p for ps in pairs for p in ps)
+    words = Counter(w for ws in lists for w in ws)
+    known = [w for w, n in words.items() if n >= min_count]
+    name = lambda w: w if words[w] >= min_count else "?"
+    models = []
+    for chosen in (targets, range(len(texts))):
+        seen = Counter(p for i in chosen for p in pairs[i])
+        single = Counter(name(w) for i in chosen for w in lists[i])
+        context = Counter(p[0] for i in chosen for p in pairs[i])
+        kept = {p: max(seen[p] - discount, 0) for p, n in every.items() if n >= min_count}
+        held = Counter()
+        for (before, _), n in kept.items():
+            held[before] += n
+
+        def chance(before, word, single=single, context=context, kept=kept, held=held):
+            total = max(context[before], 1)
+            share = (single[name(word)] + 1) / (sum(single.values()) + len(known) + 1)
+            return kept.get((before, word), 0) / total + (1 - held[before] / total) * share
+
+        for before in [None, *known]:
+            assert sum(chance(before, w) for w in [*known, "?"]) == pytest.approx(1)
+        models.append([sum(-np.log(chance(*p)) for p in ps) / len(ps) if ps else None for ps in pairs])
+    return models
+
+
+@pytest.mark.parametrize("sent", [10**6, 20, 0])
+def test_losses_equal_plain_counting(spark, monkeypatch, sent):
+    monkeypatch.setattr(lm_scoring, "SENT_COSTS", sent)
+    rng = random.Random(5)
+    texts = [" ".join(f"w{int(rng.paretovariate(0.7)) % 90}" for _ in range(rng.randrange(40))) for _ in range(150)]
+    texts += [texts[0]] * 4 + ["long text " * 30_000, "", " \n"]
+    docs = spark.createDataFrame([(i, t, i) for i, t in enumerate(texts)], "doc_id long, text string, key long").repartition(5)
+    targets = range(0, 150, 3)
+    wanted = _model_losses(texts, targets)
+    found = {r.doc_id: r for r in lm_scoring.score_documents(docs, docs.filter("doc_id % 3 = 0 AND doc_id < 150")).collect()}
+    for side, losses in zip(("target_loss", "background_loss"), wanted, strict=True):
+        assert [found[i][side] for i in range(len(texts))] == pytest.approx(losses)
 
 
 def test_rare_words_of_a_large_corpus_are_known(spark):
