@@ -71,15 +71,37 @@ def _encoded(docs: DataFrame) -> DataFrame:
     return stored(slim.mapInArrow(run, schema), "word-ids")
 
 
-def _keys(lists: pa.ListArray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """What the models count of each token: the pair that it ends, itself, and its
-    context. For each its place in ``lists``, both its words, and their key."""
+def _parts(batches: Iterator[pa.RecordBatch], lists: int) -> Iterator[pa.RecordBatch]:
+    """The batches in parts of at most ``_FLUSH`` words in column ``lists``, or one row."""
+    for batch in batches:
+        part = np.cumsum(batch.column(lists).value_lengths().to_numpy(zero_copy_only=False)) // _FLUSH
+        cuts = np.flatnonzero(np.diff(part, prepend=-1))
+        for start, end in zip(cuts, [*cuts[1:], len(part)], strict=True):
+            yield batch.slice(start, end - start)
+
+
+def _pairs(lists: pa.ListArray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each word's place in ``lists``, the word before it, and itself."""
     words = lists.flatten().to_numpy(zero_copy_only=False)
     sizes = lists.value_lengths().to_numpy(zero_copy_only=False)
     before = np.roll(words, 1)
     before[(np.cumsum(sizes) - sizes)[sizes > 0]] = _START
-    before, words = np.concatenate([before, np.full_like(words, _ALONE), before]), np.concatenate([words, words, np.full_like(words, _ANY)])
-    return np.tile(np.repeat(np.arange(len(sizes)), sizes), 3), before, words, before * _MIX ^ words
+    return np.repeat(np.arange(len(sizes)), sizes), before, words
+
+
+def _keys(lists: pa.ListArray, frequent: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """What the models count of each word: the pair that it ends, itself, and its
+    context. For each that may be frequent its place in ``lists``, both its words, and their key."""
+    place, before, words = _pairs(lists)
+    pair, alone = before * _MIX ^ words, _ALONE * _MIX ^ words
+    known = _marked(frequent, alone)
+    context = np.roll(known, 1) | (before == _START)  # else it is the word before
+    often = [np.flatnonzero(m) for m in (_marked(frequent, pair), known, context)]
+    before, words = (
+        np.concatenate([before[often[0]], np.full(len(often[1]), _ALONE), before[often[2]]]),
+        np.concatenate([words[often[0]], words[often[1]], np.full(len(often[2]), _ANY)]),
+    )
+    return place[np.concatenate(often)], before, words, before * _MIX ^ words
 
 
 def _frequent_map(encoded: DataFrame, n_tokens: int, min_count: int) -> np.ndarray:
@@ -99,12 +121,12 @@ def _frequent_map(encoded: DataFrame, n_tokens: int, min_count: int) -> np.ndarr
             return pa.RecordBatch.from_arrays([pa.array(part[starts]), pa.array(marks, pa.binary())], ["slice", "marks"])
 
         held, size = [], 0
-        for batch in batches:
-            keys = _keys(batch.column(0))[3]
-            if len(keys):
-                held.append(keys)
-                size += len(keys)
-            if size >= 30 * _FLUSH:
+        for batch in _parts(batches, 0):
+            _, before, words = _pairs(batch.column(0))
+            if len(words):
+                held += [before * _MIX ^ words, _ALONE * _MIX ^ words]
+                size += 2 * len(words)
+            if size >= 20 * _FLUSH:
                 yield flush()
                 held, size = [], 0
         if held:
@@ -148,12 +170,11 @@ def _counts(encoded: DataFrame, frequent: Broadcast[np.ndarray], min_count: int)
 
         names = ["key", "before", "word", "n", "target"]
         held, size = [], 0
-        for batch in batches:
-            place, before, word, key = _keys(batch.column(0))
-            often = np.flatnonzero(_marked(frequent.value, key))
-            held.append((before[often], word[often], key[often], batch.column(1).to_numpy(zero_copy_only=False)[place[often]]))
-            size += len(often)
-            if size >= 20 * _FLUSH:
+        for batch in _parts(batches, 0):
+            place, before, word, key = _keys(batch.column(0), frequent.value)
+            held.append((before, word, key, batch.column(1).to_numpy(zero_copy_only=False)[place]))
+            size += len(key)
+            if size >= 10 * _FLUSH:
                 yield flush()
                 held, size = [], 0
         if held:
@@ -207,16 +228,15 @@ def _looked_up(encoded: DataFrame, sent: Broadcast[tuple], frequent: Broadcast[n
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known, *costs = sent.value
-        for batch in batches:
+        for batch in _parts(batches, 1):
             rows = batch.column(0).to_numpy()
-            place, _, _, key = _keys(batch.column(1))
+            place, _, _, key = _keys(batch.column(1), frequent.value)
             at = np.minimum(np.searchsorted(known, key), max(len(known) - 1, 0))
             hit = known[at] == key if len(known) else np.zeros(len(key), bool)
             sums = [pa.array(np.bincount(place[hit], cost[at[hit]], len(rows)).astype(float)) for cost in costs]
             none = pa.nulls(len(rows), pa.int64())
             yield pa.RecordBatch.from_arrays([batch.column(0), none, none, *sums], names)
             left = np.flatnonzero(~hit)
-            left = left[_marked(frequent.value, key[left])]
             order = left[np.lexsort((key[left], place[left]))]
             place, key = place[order], key[order]
             new = np.flatnonzero(np.concatenate([[True], (key[1:] != key[:-1]) | (place[1:] != place[:-1])])) if len(key) else order
