@@ -33,6 +33,8 @@ MIN_COUNT = 3
 DISCOUNT = 0.5
 #: Costs that are sent to every task: the most frequent, 16 bytes each.
 SENT_COSTS = 1_000_000
+#: Target ids that are broadcast; about 50 MB in memory.
+BROADCAST_IDS = 1_000_000
 _FLUSH = 300_000
 _MIX = np.int64(-7046029254386353131)
 # Ids that stand in for words: a text's beginning, no context, and any word.
@@ -58,19 +60,31 @@ class _Ids(dict):
 
 
 def _encoded(docs: DataFrame) -> DataFrame:
-    """``row``, ``id`` and ``words``, the word ids of the text, of every row."""
+    """``row``, ``id``, ``words`` (the word ids of the text) and ``n_tokens`` of every row."""
     slim = docs.select(F.monotonically_increasing_id().alias("row"), "id", "text")
-    schema = slim.drop("text").schema.add("words", T.ArrayType(T.LongType()))
+    schema = slim.drop("text").schema.add("words", T.ArrayType(T.LongType())).add("n_tokens", T.LongType())
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ids = _Ids()
         for batch in batches:
             words = [np.fromiter(map(ids.__getitem__, tokens(t or "")), np.int64) for t in batch.column(2).to_pylist()]
-            yield pa.RecordBatch.from_arrays([*batch.columns[:2], pa.array(words, pa.list_(pa.int64()))], schema.names)
+            columns = [pa.array(words, pa.list_(pa.int64())), pa.array(map(len, words), pa.int64())]
+            yield pa.RecordBatch.from_arrays([*batch.columns[:2], *columns], schema.names)
 
     return stored(slim.mapInArrow(run, schema), "word-ids")
 
 
+def _marked_targets(encoded: DataFrame, ids: DataFrame) -> DataFrame:
+    """``encoded`` with ``target``: whether ``ids`` has the row's id.
+
+    Up to ``BROADCAST_IDS`` ids are sent to the rows; for more, the rows are shuffled, once."""
+    wanted = stored(ids.na.drop().distinct().withColumn("wanted", F.lit(True)), "target-ids")
+    few = wanted.count() <= BROADCAST_IDS
+    joined = encoded.join(F.broadcast(wanted) if few else wanted, "id", "left")
+    marked = joined.select("words", "n_tokens", F.col("wanted").isNotNull().alias("target"))
+    return marked if few else stored(marked, "marked-words")
+
+
 def _parts(batches: Iterator[pa.RecordBatch], lists: int) -> Iterator[pa.RecordBatch]:
     """The batches in parts of at most ``_FLUSH`` words in column ``lists``, or one row."""
     for batch in batches:
@@ -263,12 +277,9 @@ def score_documents(
     model knows no more than the vocabulary.
     """
     encoded = _encoded(docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")))
-    wanted = targets.select(F.col(id_col).alias("id")).na.drop().distinct().withColumn("wanted", F.lit(True))
-    marked = encoded.join(wanted, "id", "left").select("words", F.col("wanted").isNotNull().alias("target"))
-    size = F.size("words").cast("long")
-    n_tokens, n_target = marked.agg(
-        F.coalesce(F.sum(size), F.lit(0)), F.coalesce(F.sum(F.when(F.col("target"), size)), F.lit(0))
-    ).first()
+    marked = _marked_targets(encoded, targets.select(F.col(id_col).alias("id")))
+    n_target = F.sum(F.when(F.col("target"), F.col("n_tokens")))
+    n_tokens, n_target = marked.agg(F.coalesce(F.sum("n_tokens"), F.lit(0)), F.coalesce(n_target, F.lit(0))).first()
     context = docs.sparkSession.sparkContext
     frequent = context.broadcast(_frequent_map(encoded, n_tokens, min_count))
     counted = stored(_counts(marked, frequent, min_count), "key-counts")
@@ -281,7 +292,7 @@ def score_documents(
     joined = found.filter("key IS NOT NULL").join(costs.drop("n"), "key")
     further = joined.select("row", *((F.col("times") * costs[c]).alias(c) for c in names))
     sums = found.filter("key IS NULL").select("row", *names).union(further).groupBy("row").agg(*(F.sum(c).alias(c) for c in names))
-    rows = encoded.select("row", "id", size.alias("n_tokens"))
+    rows = encoded.select("row", "id", "n_tokens")
     loss = [F.when(F.col("n_tokens") > 0, F.col(c) / F.col("n_tokens") + u).alias(f"{c}_loss") for c, u in zip(names, unknown, strict=True)]
     scored = rows.join(sums, "row", "left").select(F.col("id").alias(id_col), "n_tokens", *loss)
     return scored.withColumn("difference", F.col("target_loss") - F.col("background_loss"))

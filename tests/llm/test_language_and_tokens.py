@@ -132,6 +132,7 @@ def _model_losses(texts, targets, min_count=3, discount=0.5):
 @pytest.mark.parametrize("sent", [10**6, 20, 0])
 def test_losses_equal_plain_counting(spark, monkeypatch, sent):
     monkeypatch.setattr(lm_scoring, "SENT_COSTS", sent)
+    monkeypatch.setattr(lm_scoring, "BROADCAST_IDS", sent)
     rng = random.Random(5)
     texts = [" ".join(f"w{int(rng.paretovariate(0.7)) % 90}" for _ in range(rng.randrange(40))) for _ in range(150)]
     texts += [texts[0]] * 4 + ["long text " * 30_000, "", " \n"]
