@@ -485,3 +485,36 @@ def installment_interest(spark: SparkSession, root: str) -> DataFrame:
 
 def city_spelling_variants(spark: SparkSession, root: str) -> DataFrame:
     return reports.city_spelling_variants(_marts(spark, root).customers)
+
+
+def month_value_history(spark: SparkSession, root: str) -> DataFrame:
+    """Each purchase month's value as it was known at every month's end."""
+    from paymart.plans.history import month_value_history as build
+    from paymart.sources.raw import read_raw_table
+
+    return build(*(read_raw_table(spark, root, t) for t in ("payment_arrivals", "shop_orders", "order_updates")))
+
+
+def product_recommendations(spark: SparkSession, root: str) -> DataFrame:
+    """Products that each customer is likely to buy next."""
+    from paymart.plans.customers_together import product_recommendations as build
+
+    raw = RawInputs.load(spark, root)
+    return build(raw.items, raw.orders, raw.customers)
+
+
+def shared_customers(spark: SparkSession, root: str) -> DataFrame:
+    """How many customers of one month also buy in another, per state."""
+    from paymart.plans.customers_together import shared_customers as build
+
+    return build(_marts(spark, root).fact_base)
+
+
+def month_span_summary(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
+    """Value, customers and high-value threshold of every span of months, from stored monthly summaries."""
+    from paymart.plans.month_spans import month_spans, read_summaries, store_summaries
+    from paymart.session import work_dir
+
+    out_root = out_root or work_dir(spark, "month_summaries")
+    store_summaries(_marts(spark, root).fact_base, out_root)
+    return month_spans(read_summaries(spark, out_root))

@@ -8,7 +8,7 @@ import os
 
 import duckdb
 
-TABLES = ("customers", "shop_orders", "order_payments", "order_items", "geolocation", "landing_files", "payment_arrivals", "documents")
+TABLES = ("customers", "shop_orders", "order_payments", "order_items", "geolocation", "landing_files", "payment_arrivals", "order_updates", "documents")
 
 
 def data_dir(scale: str) -> str:
