@@ -19,8 +19,8 @@ from paymart.plans.marts import FinanceMarts
 from paymart.sources.raw import RawInputs, raw_table_counts
 
 
-def _marts(spark: SparkSession, root: str, exact: bool = False) -> FinanceMarts:
-    return FinanceMarts.load(spark, root, exact=exact)
+def _marts(spark: SparkSession, root: str, exact: bool = False, share: bool = True) -> FinanceMarts:
+    return FinanceMarts.load(spark, root, exact=exact, share=share)
 
 
 # -- cleaning and building blocks -------------------------------------------------
@@ -52,11 +52,11 @@ def payment_p80_exact(spark: SparkSession, root: str) -> DataFrame:
 
 
 def customer_totals(spark: SparkSession, root: str) -> DataFrame:
-    return _marts(spark, root).customer_totals
+    return _marts(spark, root, share=False).customer_totals
 
 
 def customer_p80(spark: SparkSession, root: str) -> DataFrame:
-    m = _marts(spark, root)
+    m = _marts(spark, root, share=False)
     return approx_quantile_frame(m.customer_totals, "total_payment_value", m.quantile, m.accuracy)
 
 
@@ -112,7 +112,6 @@ def mart_customer_value(spark: SparkSession, root: str, out_root: str | None = N
 
     m = _marts(spark, root)
     written = _written(spark, m.customer, CUSTOMER_MART, out_root)
-    m.release()
     return written
 
 
@@ -143,7 +142,6 @@ def mart_geo_payments(spark: SparkSession, root: str, out_root: str | None = Non
 
     m = _marts(spark, root)
     written = _written(spark, m.geo(fan_out=True), GEO_MART, out_root)
-    m.release()
     return written
 
 
@@ -375,7 +373,7 @@ def contract_violations(spark: SparkSession, root: str) -> DataFrame:
 def mart_reconciliation(spark: SparkSession, root: str) -> DataFrame:
     from paymart.plans import checks
 
-    m = _marts(spark, root)
+    m = _marts(spark, root).on_stored_fact()
     return checks.mart_reconciliation(m.inputs.payments, m.fact, m.method, m.customer, m.geo(fan_out=False))
 
 

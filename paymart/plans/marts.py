@@ -16,7 +16,6 @@ from __future__ import annotations
 
 from functools import cached_property
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -48,6 +47,7 @@ from paymart.schemas import (
     METHOD_MART,
     METHOD_SCHEMA,
 )
+from paymart.session import shared
 from paymart.sources.raw import RawInputs
 
 PERSON_KEY = ("customer_unique_id", "customer_city", "customer_state")
@@ -68,6 +68,8 @@ def non_blank(column: str):
 class FinanceMarts:
     """Builder for the finance marts over one snapshot of the raw tables.
 
+    What several marts read is written to the session's checkpoint folder once;
+    with ``share=False``, or without such a folder, each reader computes it.
     ``exact=True`` uses exact 80th-percentile thresholds (distributed
     selection) instead of the one-pass sketch, making every column a function
     of the input alone. Thresholds may also be passed in, for example to
@@ -86,12 +88,14 @@ class FinanceMarts:
         fact: DataFrame | None = None,
         customer: DataFrame | None = None,
         skew_partitions: int | None = None,
+        share: bool = True,
     ):
         self.inputs = inputs
         self.exact = exact
         self.quantile = quantile
         self.accuracy = accuracy
         self._skew_partitions = skew_partitions
+        self._share = share
         if payment_threshold is not None:
             self.__dict__["payment_threshold"] = payment_threshold
         if customer_threshold is not None:
@@ -230,13 +234,16 @@ class FinanceMarts:
         """What the customer and regional marts read of the fact's rows.
 
         A fact given to the builder (for example one already written) is used
-        as is. Otherwise these columns are persisted, because customer totals,
-        preferred types and the regional grain each read them and would
-        otherwise repeat the joins.
+        as is. Otherwise these columns are written to the session's checkpoint
+        folder, because customer totals, preferred types and the regional grain
+        each read them and would otherwise repeat the joins.
         """
         if self._fact_given:
             return self.fact
-        return self.fact_base.select(*PERSON_PAYMENT_COLUMNS).persist(StorageLevel.MEMORY_AND_DISK)
+        return self._shared(self.fact_base.select(*PERSON_PAYMENT_COLUMNS), "person_payments")
+
+    def _shared(self, df: DataFrame, name: str) -> DataFrame:
+        return shared(df, name) if self._share else df
 
     # -- customer value -----------------------------------------------------
 
@@ -252,7 +259,7 @@ class FinanceMarts:
     def customer_totals(self) -> DataFrame:
         """Per non-blank person and location: total, orders, mean, most instalments.
 
-        Persisted: the threshold and the mart both read it, and it is the
+        Stored: the threshold and the mart both read it, and it is the
         output of the largest aggregation after the fact itself.
         """
         totals = (
@@ -272,7 +279,7 @@ class FinanceMarts:
                 F.col("max_installments").cast("int").alias("max_installments"),
             )
         )
-        return totals.persist(StorageLevel.MEMORY_AND_DISK)
+        return self._shared(totals, "customer_totals")
 
     @cached_property
     def customer(self) -> DataFrame:
@@ -407,19 +414,20 @@ class FinanceMarts:
             safe_ratio(cents_to_money("_cents"), "_rows").alias("avg_payment_value"),
         )
 
-    def marts(self) -> dict[str, DataFrame]:
-        """All four marts; the customer and regional ones share one computation."""
-        return {
-            FACT_MART: self.fact,
-            CUSTOMER_MART: self.customer,
-            METHOD_MART: self.method,
-            GEO_MART: self.geo(),
-        }
-
-    def release(self) -> None:
-        """Drop the cached payments and customer totals once results are written."""
-        for name in ("person_payments", "customer_totals"):
-            if name in self.__dict__:
-                self.__dict__[name].unpersist()
-
+    def on_stored_fact(self) -> "FinanceMarts":
+        """A builder whose marts all read this one's fact, built and stored once."""
+        if self._fact_given:
+            return self
+        return FinanceMarts(
+            self.inputs,
+            exact=self.exact,
+            quantile=self.quantile,
+            accuracy=self.accuracy,
+            payment_threshold=self.payment_threshold,
+            fact=self._shared(self.fact, "fact"),
+        )
 
+    def marts(self) -> dict[str, DataFrame]:
+        """All four marts, built from one stored fact."""
+        m = self.on_stored_fact()
+        return {FACT_MART: m.fact, CUSTOMER_MART: m.customer, METHOD_MART: m.method, GEO_MART: m.geo()}

@@ -24,6 +24,7 @@ from paymart.functions.columns import (
 from paymart.operators.quantiles import kth_smallest, rank_of
 from paymart.operators.topk import sort_by_measure, top_k
 from paymart.plans.marts import PERSON_KEY, non_blank
+from paymart.session import shared
 
 CARD_TYPE = "credit_card"
 NO_INSTALLMENT = "No installment"
@@ -374,7 +375,7 @@ def underoptimized_regions(
     values at rank ceil(0.5 g) of the g mart rows, found by exact selection.
     """
     if min_customers is None or max_avg_payment is None:
-        geo = geo.persist()
+        geo = shared(geo, "regional_mart")
         g = geo.count()
         if g == 0:
             return geo.select(

@@ -89,3 +89,8 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     path = work_dir(df.sparkSession, name)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def shared(df: DataFrame, name: str) -> DataFrame:
+    """``df`` for several readers: stored if the session has a folder for it, else computed by each."""
+    return stored(df, name) if checkpoint_root(df.sparkSession) else df
