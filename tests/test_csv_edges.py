@@ -5,7 +5,7 @@ import io
 
 import pytest
 
-from paymart.functions.csv_text import decode_content, split_fields, split_records
+from paymart.functions.csv_text import decode_content, split_records, split_fields, split_records
 from paymart.sources.landing import header_names, ingest_landing, payment_rows, read_landed
 from paymart.streaming.epochs import finish, read_committed
 
@@ -42,7 +42,7 @@ def test_byte_order_mark_and_leading_empty_fields(spark):
     files = landing(spark, {"order_payments": text})
     rows = sorted((r.row_number, r.order_id, r.payment_sequential, r.payment_value) for r in payment_rows(files).collect())
     assert rows == [(1, "ab", 1, 2.5), (2, None, 2, 3.0)]
-    assert files.select(decode_content(files.content).alias("t")).first().t[0] == "o"
+    assert files.select(split_records(decode_content(files.content)).alias("t")).first().t[0][0] == "o"
     names = header_names(landing(spark, {"sellers": ",b,c\n"})).collect()
     assert sorted((r.position, r.column_name) for r in names) == [(1, ""), (2, "b"), (3, "c")]
 
