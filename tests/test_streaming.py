@@ -1,10 +1,12 @@
 """Streams resume after a stop without losing or repeating rows."""
 
+import datetime as dt
 import os
 
 from helpers import data_dir
 from pyspark.sql import functions as F
 
+from paymart import jobs
 from paymart.plans import reports
 from paymart.plans.marts import FinanceMarts
 from paymart.streaming.epochs import committed_paths
@@ -122,3 +124,43 @@ def test_readers_open_few_tables_however_many_batches_there_were(spark, tmp_path
     got = {r["k"]: r["n"] for r in read_totals(spark, out, "k string, n bigint", reduce).collect()}
     assert got == {"a": 8} | {f"b{i}": i for i in range(8)}
     assert len(paths) <= 4
+
+
+#: Small made-up tables.
+TABLES = {
+    "order_payments": (
+        "order_id string, payment_sequential int, payment_type string, payment_installments int, payment_value double",
+        [("o1", 1, "card", 2, 10.0), ("o1", 2, "slip", 1, 2.5), ("o2", 1, "card", 1, 4.0)],
+    ),
+    "shop_orders": (
+        "order_id string, customer_id string, order_status string, order_purchase_timestamp string",
+        [("o1", "c1", "shipped", "2018-01-05 10:00:00"), ("o2", "c2", "shipped", "2018-02-05 10:00:00")],
+    ),
+    "order_items": ("order_id string, price double, freight_value double", [("o1", 9.0, 1.0), ("o1", 2.0, 0.5), ("o2", 4.0, 0.0)]),
+    "customers": (
+        "customer_id string, customer_unique_id string, customer_city string, customer_state string",
+        [("c1", "p1", "lima", "LI"), ("c2", "p2", "cusco", "CU")],
+    ),
+    "landing_files": (
+        "file_id bigint, path string, content binary, landed_at timestamp",
+        [(i, f"drop-{i}/orders.csv", bytearray(b"order_id\n" + b"o1\n" * i), dt.datetime(2018, 1, i)) for i in (1, 2)],
+    ),
+    "payment_arrivals": (
+        "arrival_id bigint, order_id string, payment_type string, payment_value double, paid_at timestamp, arrived_at timestamp",
+        [(i, "o1", "card", 3.0, dt.datetime(2018, 1, 5), dt.datetime(2018, i, 9)) for i in (1, 2)],
+    ),
+}
+
+
+def _folders(spark, root, *names):
+    """Each table as a folder of two files, named like a single file."""
+    for name in names:
+        schema, rows = TABLES[name]
+        spark.createDataFrame(rows, schema).repartition(2).write.parquet(os.path.join(root, f"{name}.parquet"))
+    return str(root)
+
+
+def test_fact_stream_reads_folders_named_like_files(spark, tmp_path):
+    root = _folders(spark, tmp_path, "order_payments", "shop_orders", "order_items", "customers")
+    fact = jobs.fact_stream_build(spark, root).select("order_id", "payment_value", "customer_city", "total_item_value")
+    assert sorted(map(tuple, fact.collect())) == [("o1", 2.5, "lima", 11.0), ("o1", 10.0, "lima", 11.0), ("o2", 4.0, "cusco", 4.0)]
