@@ -164,3 +164,8 @@ def test_fact_stream_reads_folders_named_like_files(spark, tmp_path):
     root = _folders(spark, tmp_path, "order_payments", "shop_orders", "order_items", "customers")
     fact = jobs.fact_stream_build(spark, root).select("order_id", "payment_value", "customer_city", "total_item_value")
     assert sorted(map(tuple, fact.collect())) == [("o1", 2.5, "lima", 11.0), ("o1", 10.0, "lima", 11.0), ("o2", 4.0, "cusco", 4.0)]
+
+
+def test_landing_stream_reads_a_folder_named_like_a_file(spark, tmp_path):
+    found = jobs.landing_stream_ingest(spark, _folders(spark, tmp_path, "landing_files"))
+    assert sorted(map(tuple, found.collect())) == [(1, "drop-1", "orders", 1), (2, "drop-2", "orders", 2)]
