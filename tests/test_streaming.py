@@ -169,3 +169,8 @@ def test_fact_stream_reads_folders_named_like_files(spark, tmp_path):
 def test_landing_stream_reads_a_folder_named_like_a_file(spark, tmp_path):
     found = jobs.landing_stream_ingest(spark, _folders(spark, tmp_path, "landing_files"))
     assert sorted(map(tuple, found.collect())) == [(1, "drop-1", "orders", 1), (2, "drop-2", "orders", 2)]
+
+
+def test_month_close_reads_a_folder_named_like_a_file(spark, tmp_path):
+    found = jobs.month_close_restatement(spark, _folders(spark, tmp_path, "payment_arrivals"))
+    assert [tuple(r)[:5] for r in found.collect()] == [("2018-01", "card", 3.0, 3.0, 1)]
