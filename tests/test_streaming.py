@@ -174,3 +174,8 @@ def test_landing_stream_reads_a_folder_named_like_a_file(spark, tmp_path):
 def test_month_close_reads_a_folder_named_like_a_file(spark, tmp_path):
     found = jobs.month_close_restatement(spark, _folders(spark, tmp_path, "payment_arrivals"))
     assert [tuple(r)[:5] for r in found.collect()] == [("2018-01", "card", 3.0, 3.0, 1)]
+
+
+def test_monthly_totals_read_folders_named_like_files(spark, tmp_path):
+    found = jobs.payment_stream_monthly_totals(spark, _folders(spark, tmp_path, "order_payments", "shop_orders"))
+    assert sorted(map(tuple, found.collect())) == [("2018-01", "card", 10.0, 1), ("2018-01", "slip", 2.5, 1), ("2018-02", "card", 4.0, 1)]
