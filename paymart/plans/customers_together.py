@@ -8,8 +8,11 @@ from pyspark.sql import functions as F
 from paymart.operators.cleaning import clean_customers, clean_orders, drop_blank
 from paymart.plans.marts import non_blank
 from paymart.plans.marts_sql import FACT_EXACT_CTES
+from paymart.session import shared
 
 RECOMMENDED = 10
+#: Persons with more products than this meet all companions of each.
+SMALL_BASKET = 10
 
 PRODUCT_RECOMMENDATIONS_SQL = """
 WITH ord AS (
@@ -74,20 +77,53 @@ def products_together(items: DataFrame) -> DataFrame:
 
 
 def product_recommendations(items: DataFrame, orders: DataFrame, customers: DataFrame, top: int = RECOMMENDED) -> DataFrame:
-    """Per person the products most often bought together with what they have bought."""
+    """Per person the products most often bought together with what they have bought.
+
+    Popular products have many buyers and many companions, so not every buyer can
+    meet every companion. Of a person's products, one has the most companions. Those
+    that none of the others has can only be recommended if they are among its first.
+    """
     people = drop_blank(clean_customers(customers).select("customer_id", "customer_unique_id"), "customer_unique_id")
     buyers = clean_orders(orders).select("order_id", "customer_id").join(people, "customer_id")
     lines = drop_blank(drop_blank(items.select("order_id", "product_id"), "order_id"), "product_id")
     bought = lines.join(buyers, "order_id").select("customer_unique_id", "product_id").distinct()
+    together = shared(products_together(items), "products-together")
+    best = Window.partitionBy("product_id").orderBy(F.desc("orders"), "other_id")
+    firsts = together.withColumn("place", F.row_number().over(best)).where(F.col("place") <= top + SMALL_BASKET)
+
+    person = Window.partitionBy("customer_unique_id")
+    companions = together.groupBy("product_id").agg(F.count(F.lit(1)).alias("companions"))
+    known = shared(
+        bought.join(companions, "product_id").select(
+            "customer_unique_id",
+            "product_id",
+            F.max(F.struct("companions", "product_id")).over(person)["product_id"].alias("widest"),
+            F.count(F.lit(1)).over(person).alias("products"),
+        ),
+        "bought-products",
+    )
+    one = known.where("products = 1").join(firsts.where(F.col("place") <= top), "product_id")
+    several = known.where("products > 1").withColumn("widest", F.when(F.col("products") <= SMALL_BASKET, F.col("widest")))
+    widest = F.col("product_id").eqNullSafe(F.col("widest"))
+    of_others = (
+        several.where(~widest)
+        .join(together, "product_id")
+        .groupBy("customer_unique_id", "widest", "other_id")
+        .agg(F.sum("orders").alias("score"))
+        .join(together.withColumnRenamed("product_id", "widest"), ["widest", "other_id"], "left")
+        .select("customer_unique_id", "other_id", (F.col("score") + F.coalesce("orders", F.lit(0))).alias("score"))
+    )
+    of_widest = several.where(widest).join(firsts, "product_id").select("customer_unique_id", "other_id", F.col("orders").alias("score"))
     scored = (
-        bought.join(products_together(items), "product_id")
+        of_others.union(of_widest)
         .groupBy("customer_unique_id", F.col("other_id").alias("product_id"))
-        .agg(F.sum("orders").alias("score"))
-        .join(bought, ["customer_unique_id", "product_id"], "left_anti")
+        .agg(F.max("score").alias("score"))  # the whole score, where a product comes from both
+        .join(known, ["customer_unique_id", "product_id"], "left_anti")
+    )
+    ranked = scored.withColumn("rank", F.row_number().over(person.orderBy(F.desc("score"), "product_id"))).where(F.col("rank") <= top)
+    return one.select("customer_unique_id", F.col("place").alias("rank"), F.col("other_id").alias("product_id"), F.col("orders").alias("score")).union(
+        ranked.select("customer_unique_id", "rank", "product_id", "score")
     )
-    best = Window.partitionBy("customer_unique_id").orderBy(F.desc("score"), "product_id")
-    ranked = scored.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= top)
-    return ranked.select("customer_unique_id", "rank", "product_id", "score")
 
 
 def shared_customers(fact: DataFrame) -> DataFrame:

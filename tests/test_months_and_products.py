@@ -50,3 +50,32 @@ def test_spans_of_months_from_stored_summaries(spark, tmp_path):
         wanted = math.ceil(0.8 * n)
         assert lowest <= highest and lowest - n / 100 - 1 <= wanted <= highest + n / 100 + 1
     fact.unpersist()
+
+
+def _most_rows(node) -> int:
+    """The most rows that any step of an executed plan gave."""
+    kind = node.getClass().getSimpleName()
+    inner = [node.executedPlan()] if kind == "AdaptiveSparkPlanExec" else [node.plan()] if kind.endswith("QueryStageExec") else []
+    children = inner + [node.children().apply(i) for i in range(node.children().size())]
+    own = node.metrics().apply("numOutputRows").value() if node.metrics().contains("numOutputRows") else 0
+    return max([own, *map(_most_rows, children)])
+
+
+def test_buyers_of_a_popular_product_do_not_meet_all_its_companions(spark):
+    n = 200  # as many buy the popular product alone as buy it with a product that nobody else buys
+    items = [(f"o{i:03}", "popular") for i in range(2 * n)] + [(f"o{i:03}", f"c{i:03}") for i in range(n)]
+    found = customers_together.product_recommendations(
+        spark.createDataFrame(items, "order_id string, product_id string"),
+        spark.createDataFrame(
+            [(f"o{i:03}", f"a{i:03}", "shipped", None) for i in range(2 * n)],
+            "order_id string, customer_id string, order_status string, order_purchase_timestamp string",
+        ),
+        spark.createDataFrame(
+            [(f"a{i:03}", f"p{i:03}", "lima", "LI") for i in range(2 * n)],
+            "customer_id string, customer_unique_id string, customer_city string, customer_state string",
+        ),
+    )
+    rows = sorted(map(tuple, found.collect()))
+    firsts = {i: [k for k in range(11) if k != i][:10] for i in range(2 * n)}
+    assert rows == [(f"p{i:03}", rank, f"c{k:03}", 1) for i in range(2 * n) for rank, k in enumerate(firsts[i], 1)]
+    assert _most_rows(found._jdf.queryExecution().executedPlan()) < n * n / 2
