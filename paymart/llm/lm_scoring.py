@@ -37,6 +37,10 @@ SENT_COSTS = 1_000_000
 BROADCAST_IDS = 1_000_000
 _FLUSH = 300_000
 _MIX = np.int64(-7046029254386353131)
+#: Undoes a multiplication by ``_MIX``.
+_UNMIX = np.uint64(pow(int(_MIX), -1, 1 << 64)).astype(np.int64)
+#: Counts in one Arrow batch, so that no side has to hold many at once.
+_BATCH_ROWS = 50_000
 # Ids that stand in for words: a text's beginning, no context, and any word.
 _START, _ALONE, _ANY = 0, 1, 2
 #: Bits of the map of frequent hashes, of a fixed size. A full map only lets more pairs be counted.
@@ -173,30 +177,45 @@ def _marked(frequent: np.ndarray, keys: np.ndarray) -> np.ndarray:
 
 
 def _counts(encoded: DataFrame, frequent: Broadcast[np.ndarray], min_count: int) -> DataFrame:
-    """How often each frequent key occurs in all rows and in those with ``target``."""
+    """How often each frequent key occurs in all rows and in those with ``target``.
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def flush() -> pa.RecordBatch:
-            before, word, key, target = map(np.concatenate, zip(*held, strict=True))
-            keys, first, place, n = np.unique(key, return_index=True, return_inverse=True, return_counts=True)
-            wanted = np.bincount(place, target, len(keys)).astype(np.int64)
-            return pa.RecordBatch.from_arrays(list(map(pa.array, (keys, before[first], word[first], n, wanted))), names)
+    Only a key and its second word are shuffled, since the first word follows from both."""
 
-        names = ["key", "before", "word", "n", "target"]
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def flush() -> Iterator[pa.RecordBatch]:
+            key = np.concatenate([h[0] for h in held])
+            order = np.argsort(key)
+            key = key[order]
+            starts = np.flatnonzero(np.concatenate([[True], key[1:] != key[:-1]]))
+            n = np.diff(starts, append=len(key))
+            word = np.concatenate([h[1] for h in held])[order[starts]]
+            wanted = np.add.reduceat(np.concatenate([h[2] for h in held])[order], starts, dtype=np.int64)
+            columns = key[starts], word, n, wanted
+            held.clear()
+            for at in range(0, len(starts), _BATCH_ROWS):
+                yield pa.RecordBatch.from_arrays([pa.array(c[at : at + _BATCH_ROWS]) for c in columns], names)
+
+        names = ["key", "word", "n", "target"]
         held, size = [], 0
         for batch in _parts(batches, 0):
-            place, before, word, key = _keys(batch.column(0), frequent.value)
-            held.append((before, word, key, batch.column(1).to_numpy(zero_copy_only=False)[place]))
-            size += len(key)
+            place, _, word, key = _keys(batch.column(0), frequent.value)
+            if len(key):
+                held.append((key, word, batch.column(1).to_numpy(zero_copy_only=False)[place]))
+                size += len(key)
             if size >= 10 * _FLUSH:
-                yield flush()
-                held, size = [], 0
+                yield from flush()
+                size = 0
         if held:
-            yield flush()
+            yield from flush()
+
+    def with_first_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            key, word = (batch.column(i).to_numpy() for i in (0, 1))
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array((key ^ word) * _UNMIX), *batch.columns[1:]], ["key", "before", "word", "n", "target"])
 
-    counted = encoded.select("words", "target").mapInArrow(run, "key long, before long, word long, n long, target long")
-    sums = [*(F.first(c).alias(c) for c in ("before", "word")), *(F.sum(c).alias(c) for c in ("n", "target"))]
-    return counted.groupBy("key").agg(*sums).filter(F.col("n") >= min_count)
+    counted = encoded.select("words", "target").mapInArrow(run, "key long, word long, n long, target long")
+    sums = counted.groupBy("key").agg(F.first("word").alias("word"), F.sum("n").alias("n"), F.sum("target").alias("target"))
+    return sums.filter(F.col("n") >= min_count).mapInArrow(with_first_words, "key long, before long, word long, n long, target long")
 
 
 def key_costs(counted: DataFrame, n_tokens: int, n_target: int) -> tuple[DataFrame, tuple[float, float]]:
