@@ -46,6 +46,10 @@ _START, _ALONE, _ANY = 0, 1, 2
 #: Bits of the map of frequent hashes, of a fixed size. A full map only lets more pairs be counted.
 _MAP_BITS = 27
 _KEYS_PER_SLICE = 1 << 20
+#: Bits of a key, after those of its slice, that tell whether it may be frequent.
+_MARK_BITS = 26
+#: Most words of a file are repeated in it, so their ids take less room in a dictionary, if it can hold them.
+_DICTIONARY_BYTES = 8 << 20
 
 
 def tokens(text: str) -> list[bytes]:
@@ -75,7 +79,7 @@ def _encoded(docs: DataFrame) -> DataFrame:
             columns = [pa.array(words, pa.list_(pa.int64())), pa.array(map(len, words), pa.int64())]
             yield pa.RecordBatch.from_arrays([*batch.columns[:2], *columns], schema.names)
 
-    return stored(slim.mapInArrow(run, schema), "word-ids")
+    return stored(slim.mapInArrow(run, schema), "word-ids", {"parquet.dictionary.page.size": str(_DICTIONARY_BYTES)})
 
 
 def _marked_targets(encoded: DataFrame, ids: DataFrame) -> DataFrame:
@@ -122,21 +126,56 @@ def _keys(lists: pa.ListArray, frequent: np.ndarray) -> tuple[np.ndarray, np.nda
     return place[np.concatenate(often)], before, words, before * _MIX ^ words
 
 
+def _slice_bits(n_tokens: int) -> int:
+    """First bits of a key that name its slice; one task at a time takes all keys of a slice."""
+    return min(18, max(8, (n_tokens // _KEYS_PER_SLICE).bit_length()))
+
+
+def _packed(values: np.ndarray) -> bytes:
+    """Integers as bytes: the first of each, then the second of each, and so on. Small ones then compress well."""
+    return values.view(np.uint8).reshape(-1, values.itemsize).T.tobytes()
+
+
+def _unpacked(data: bytes, kind: type) -> np.ndarray:
+    return np.frombuffer(data, np.uint8).reshape(np.dtype(kind).itemsize, -1).T.copy().view(kind).ravel()
+
+
+def _in_slices(columns: dict[str, np.ndarray], bits: int) -> Iterator[pa.RecordBatch]:
+    """``columns`` packed, one row for each slice. The first one holds the unsigned keys, in order."""
+    key, *others = columns.values()
+    part = (key >> np.uint64(64 - bits)).astype(np.int64)
+    starts = np.flatnonzero(np.diff(part, prepend=-1))
+    steps = np.diff(key, prepend=np.uint64(0))
+    steps[starts] = key[starts]
+    ends = np.append(starts[1:], len(key))
+    several = max(1, _BATCH_ROWS * len(starts) // max(1, len(key)))
+    for at in range(0, len(starts), several):
+        some = slice(at, at + several)
+        cuts = list(zip(starts[some], ends[some], strict=True))
+        packed = [pa.array([_packed(c[i:j]) for i, j in cuts], pa.binary()) for c in (steps, *others)]
+        yield pa.RecordBatch.from_arrays([pa.array(part[starts[some]]), *packed], ["slice", *columns])
+
+
+def _keys_of(steps: bytes) -> np.ndarray:
+    return np.cumsum(_unpacked(steps, np.uint64), dtype=np.uint64)
+
+
 def _frequent_map(encoded: DataFrame, n_tokens: int, min_count: int) -> np.ndarray:
     """For each value of a key's first bits, whether keys seen ``min_count`` times may have it.
 
-    Tasks send the first 32 and more bits of their keys, each at most ``min_count`` times."""
-    bits = min(18, max(3, (n_tokens // _KEYS_PER_SLICE).bit_length()))
-    low = np.uint64(32 - bits)
+    Tasks send the first bits of their keys, each at most ``min_count`` times, as distances to the one before."""
+    bits = _slice_bits(n_tokens)
+    low = np.uint64(64 - _MARK_BITS - bits)
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def flush() -> pa.RecordBatch:
             keys = np.sort(np.concatenate(held).view(np.uint64) >> low)
             keys = keys[np.concatenate([np.ones(min(min_count, len(keys)), bool), keys[min_count:] != keys[:-min_count]])]
-            part = (keys >> np.uint64(32)).astype(np.int64)
+            part = (keys >> np.uint64(_MARK_BITS)).astype(np.int64)
             starts = np.flatnonzero(np.diff(part, prepend=-1))
-            marks = [m.tobytes() for m in np.split(keys.astype(np.uint32), starts[1:])]
-            return pa.RecordBatch.from_arrays([pa.array(part[starts]), pa.array(marks, pa.binary())], ["slice", "marks"])
+            marks = (keys & np.uint64((1 << _MARK_BITS) - 1)).astype(np.uint32)
+            steps = [_packed(np.diff(m, prepend=np.uint32(0))) for m in np.split(marks, starts[1:])]
+            return pa.RecordBatch.from_arrays([pa.array(part[starts]), pa.array(steps, pa.binary())], ["slice", "marks"])
 
         held, size = [], 0
         for batch in _parts(batches, 0):
@@ -154,12 +193,12 @@ def _frequent_map(encoded: DataFrame, n_tokens: int, min_count: int) -> np.ndarr
         held: dict[int, list[np.ndarray]] = {}
         for batch in batches:
             for part, marks in zip(*(c.to_pylist() for c in batch.columns), strict=True):
-                held.setdefault(part, []).append(np.frombuffer(marks, np.uint32))
+                held.setdefault(part, []).append(np.cumsum(_unpacked(marks, np.uint32), dtype=np.uint32))
         for part, marks in held.items():
             found = np.sort(np.concatenate(marks))
             often = found[min_count - 1 :][found[min_count - 1 :] == found[: len(found) - min_count + 1]]
             flags = np.zeros(1 << (_MAP_BITS - bits), bool)
-            flags[often >> np.uint32(32 - _MAP_BITS + bits)] = True
+            flags[often >> np.uint32(_MARK_BITS - _MAP_BITS + bits)] = True
             yield pa.RecordBatch.from_arrays([pa.array([part]), pa.array([np.packbits(flags).tobytes()])], ["slice", "marks"])
 
     schema = "slice long, marks binary"
@@ -176,46 +215,56 @@ def _marked(frequent: np.ndarray, keys: np.ndarray) -> np.ndarray:
     return frequent[at >> np.uint64(3)] << (at & np.uint64(7)).astype(np.uint8) & 128 > 0
 
 
-def _counts(encoded: DataFrame, frequent: Broadcast[np.ndarray], min_count: int) -> DataFrame:
+def _added(counts: list[tuple[np.ndarray, ...]]) -> tuple[np.ndarray, ...]:
+    """Keys, in order, with their second words and the sums of their counts."""
+    key, word, *numbers = (np.concatenate(c) for c in zip(*counts, strict=True))
+    order = np.argsort(key, kind="stable")
+    key = key[order]
+    starts = np.flatnonzero(np.concatenate([[True], key[1:] != key[:-1]]))
+    return key[starts], word[order[starts]], *(np.add.reduceat(n[order], starts) for n in numbers)
+
+
+def _counts(encoded: DataFrame, frequent: Broadcast[np.ndarray], n_tokens: int, min_count: int) -> DataFrame:
     """How often each frequent key occurs in all rows and in those with ``target``.
 
-    Only a key and its second word are shuffled, since the first word follows from both."""
+    Each task adds up its counts before it sends them, slice by slice. Only a key and its
+    second word are sent, since the first word follows from both."""
+    bits = _slice_bits(n_tokens)
+    names = ["key", "word", "n", "target"]
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def flush() -> Iterator[pa.RecordBatch]:
-            key = np.concatenate([h[0] for h in held])
-            order = np.argsort(key)
-            key = key[order]
-            starts = np.flatnonzero(np.concatenate([[True], key[1:] != key[:-1]]))
-            n = np.diff(starts, append=len(key))
-            word = np.concatenate([h[1] for h in held])[order[starts]]
-            wanted = np.add.reduceat(np.concatenate([h[2] for h in held])[order], starts, dtype=np.int64)
-            columns = key[starts], word, n, wanted
-            held.clear()
-            for at in range(0, len(starts), _BATCH_ROWS):
-                yield pa.RecordBatch.from_arrays([pa.array(c[at : at + _BATCH_ROWS]) for c in columns], names)
-
-        names = ["key", "word", "n", "target"]
-        held, size = [], 0
+    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, new = [], 0
         for batch in _parts(batches, 0):
             place, _, word, key = _keys(batch.column(0), frequent.value)
             if len(key):
-                held.append((key, word, batch.column(1).to_numpy(zero_copy_only=False)[place]))
-                size += len(key)
-            if size >= 10 * _FLUSH:
-                yield from flush()
-                size = 0
+                target = batch.column(1).to_numpy(zero_copy_only=False)[place]
+                held.append((key.view(np.uint64), word, np.ones_like(key), target.astype(np.int64)))
+                new += len(key)
+            if new >= 5 * _FLUSH:
+                held, new = [_added(held)], 0
+                if len(held[0][0]) >= 10 * _FLUSH:
+                    yield from _in_slices(dict(zip(names, held.pop(), strict=True)), bits)
         if held:
-            yield from flush()
+            yield from _in_slices(dict(zip(names, _added(held), strict=True)), bits)
 
-    def with_first_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: dict[int, list[tuple[bytes, ...]]] = {}
         for batch in batches:
-            key, word = (batch.column(i).to_numpy() for i in (0, 1))
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array((key ^ word) * _UNMIX), *batch.columns[1:]], ["key", "before", "word", "n", "target"])
-
-    counted = encoded.select("words", "target").mapInArrow(run, "key long, word long, n long, target long")
-    sums = counted.groupBy("key").agg(F.first("word").alias("word"), F.sum("n").alias("n"), F.sum("target").alias("target"))
-    return sums.filter(F.col("n") >= min_count).mapInArrow(with_first_words, "key long, before long, word long, n long, target long")
+            for part, *packed in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+                held.setdefault(part, []).append(packed)
+        while held:
+            sent = held.popitem()[1]
+            key, word, n, target = _added(
+                [(_keys_of(steps), *(_unpacked(o, np.int64) for o in others)) for steps, *others in sent]
+            )
+            often = n >= min_count
+            key, word = key[often].view(np.int64), word[often]
+            columns = key, (key ^ word) * _UNMIX, word, n[often], target[often]
+            for at in range(0, len(key), _BATCH_ROWS):
+                yield pa.RecordBatch.from_arrays([pa.array(c[at : at + _BATCH_ROWS]) for c in columns], ["key", "before", *names[1:]])
+
+    sent = encoded.select("words", "target").mapInArrow(send, "slice long, key binary, word binary, n binary, target binary")
+    return sent.repartition("slice").mapInArrow(add, "key long, before long, word long, n long, target long")
 
 
 def key_costs(counted: DataFrame, n_tokens: int, n_target: int) -> tuple[DataFrame, tuple[float, float]]:
@@ -244,8 +293,10 @@ def key_costs(counted: DataFrame, n_tokens: int, n_target: int) -> tuple[DataFra
         contexts.join(kept, "before", "left").select("key", "before", "n", *(f"{k}_context" for k in sides), *(rest[k].alias(f"{k}_rest") for k in sides)),
         "context-rests",
     )
-    own = {k: held[k] / F.col(f"{k}_context") / F.col(f"{k}_rest") * F.exp(f"{k}_word") for k in sides}
-    joined = pairs.join(contexts.drop("key", "n"), "before").join(words.drop("key", "n"), "word")
+    share = [(held[k] / F.col(f"{k}_context") / F.col(f"{k}_rest")).alias(f"{k}_share") for k in sides]
+    own = {k: F.col(f"{k}_share") * F.exp(f"{k}_word") for k in sides}
+    shares = pairs.join(contexts.drop("key", "n"), "before").select("key", "word", "n", *share)
+    joined = shares.join(words.drop("key", "n"), "word")
     parts = [
         joined.select("key", "n", *((-F.log1p(own[k])).alias(k) for k in sides)),
         words.select("key", "n", *((F.col(f"{k}_word") - unknown[k]).alias(k) for k in sides)),
@@ -254,30 +305,114 @@ def key_costs(counted: DataFrame, n_tokens: int, n_target: int) -> tuple[DataFra
     return parts[0].union(parts[1]).union(parts[2]), (unknown["target"], unknown["background"])
 
 
-def _looked_up(encoded: DataFrame, sent: Broadcast[tuple], frequent: Broadcast[np.ndarray]) -> DataFrame:
-    """``row`` with its sums of the costs that were sent, and one row with ``key``
-    and ``times`` for each further key that may have a cost."""
-    names = ["row", "key", "times", "target", "background"]
+def _summed(costs: list[tuple[np.ndarray, ...]]) -> tuple[np.ndarray, ...]:
+    """Keys, in order, with the sums of their costs."""
+    key, *losses = (np.concatenate(c) for c in zip(*costs, strict=True))
+    key, at = np.unique(key, return_inverse=True)
+    return key, *(np.bincount(at, loss, len(key)) for loss in losses)
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+
+def _row_costs(
+    encoded: DataFrame, costs: DataFrame, sent: Broadcast[tuple], frequent: Broadcast[np.ndarray], n_tokens: int
+) -> DataFrame:
+    """``row`` with sums of what its keys cost under both models.
+
+    Costs that were sent are added at once. Other keys that may have a cost meet it slice by slice,
+    and what they add to each row is then summed, again by slices, of the rows' own hashes."""
+    bits = _slice_bits(n_tokens)
+    sides = ["target", "background"]
+
+    def ordered(held: list[tuple[np.ndarray, ...]], names: list[str]) -> Iterator[pa.RecordBatch]:
+        key, *others = (np.concatenate(c) for c in zip(*held, strict=True))
+        key = key.view(np.uint64)
+        order = np.argsort(key)
+        yield from _in_slices(dict(zip(names, (c[order] for c in (key, *others)), strict=True)), bits)
+
+    def send_costs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, size = [], 0
+        for batch in batches:
+            held.append(tuple(c.to_numpy() for c in batch.columns))
+            size += len(batch)
+            if size >= 5 * _FLUSH:
+                yield from ordered(held, ["key", *sides])
+                held, size = [], 0
+        if held:
+            yield from ordered(held, ["key", *sides])
+
+    def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def flush() -> Iterator[pa.RecordBatch]:
+            for batch in ordered(held, ["key", "row"]):
+                none = pa.nulls(len(batch), pa.binary())
+                yield pa.RecordBatch.from_arrays([*batch.columns, none, none], names)
+
+        names = ["slice", "key", "row", *sides]
         known, *costs = sent.value
+        held, size = [], 0
         for batch in _parts(batches, 1):
             rows = batch.column(0).to_numpy()
             place, _, _, key = _keys(batch.column(1), frequent.value)
             at = np.minimum(np.searchsorted(known, key), max(len(known) - 1, 0))
             hit = known[at] == key if len(known) else np.zeros(len(key), bool)
-            sums = [pa.array(np.bincount(place[hit], cost[at[hit]], len(rows)).astype(float)) for cost in costs]
-            none = pa.nulls(len(rows), pa.int64())
-            yield pa.RecordBatch.from_arrays([batch.column(0), none, none, *sums], names)
-            left = np.flatnonzero(~hit)
-            order = left[np.lexsort((key[left], place[left]))]
-            place, key = place[order], key[order]
-            new = np.flatnonzero(np.concatenate([[True], (key[1:] != key[:-1]) | (place[1:] != place[:-1])])) if len(key) else order
-            times = np.diff(np.append(new, len(key)))
-            none = pa.nulls(len(new), pa.float64())
-            yield pa.RecordBatch.from_arrays([pa.array(rows[place[new]]), pa.array(key[new]), pa.array(times), none, none], names)
+            sums = [np.bincount(place[hit], cost[at[hit]], len(rows)).astype(float) for cost in costs]
+            packed = [pa.array([_packed(c)], pa.binary()) for c in (rows, *sums)]
+            yield pa.RecordBatch.from_arrays([pa.array([int(rows[0]) % (1 << bits)]), pa.nulls(1, pa.binary()), *packed], names)
+            held.append((key[~hit], rows[place[~hit]]))
+            size += len(held[-1][0])
+            if size >= 5 * _FLUSH:
+                yield from flush()
+                held, size = [], 0
+        if size:
+            yield from flush()
 
-    return encoded.select("row", "words").mapInArrow(run, "row long, key long, times long, target double, background double")
+    def meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def flush() -> Iterator[pa.RecordBatch]:
+            rows, *losses = (np.concatenate(c) for c in zip(*found, strict=True))
+            yield from _in_slices(dict(zip(["key", *sides], _summed([((rows * _MIX).view(np.uint64), *losses)]), strict=True)), bits)
+
+        held: dict[int, list[tuple[bytes | None, ...]]] = {}
+        for batch in batches:
+            for part, *packed in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+                held.setdefault(part, []).append(packed)
+        found, size = [], 0
+        while held:
+            packed = held.popitem()[1]
+            found += [(_unpacked(r, np.int64), _unpacked(t, float), _unpacked(b, float)) for k, r, t, b in packed if k is None]
+            costs = [(_keys_of(k), _unpacked(t, float), _unpacked(b, float)) for k, r, t, b in packed if r is None]
+            if costs:
+                known, *losses = (np.concatenate(c) for c in zip(*costs, strict=True))
+                order = np.argsort(known)
+                known, losses = known[order], [c[order] for c in losses]
+                for steps, rows, target, _ in packed:
+                    if steps is not None and target is None:
+                        key = _keys_of(steps)
+                        at = np.minimum(np.searchsorted(known, key), len(known) - 1)
+                        hit = known[at] == key
+                        found.append((_unpacked(rows, np.int64)[hit], *(c[at[hit]] for c in losses)))
+                        size += len(key)
+            if size >= 10 * _FLUSH:
+                yield from flush()
+                found, size = [], 0
+        if found:
+            yield from flush()
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: dict[int, list[tuple[bytes, ...]]] = {}
+        for batch in batches:
+            for part, *packed in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+                held.setdefault(part, []).append(packed)
+        while held:
+            key, *losses = _summed([(_keys_of(k), _unpacked(t, float), _unpacked(b, float)) for k, t, b in held.popitem()[1]])
+            columns = key.view(np.int64) * _UNMIX, *losses
+            for at in range(0, len(key), _BATCH_ROWS):
+                yield pa.RecordBatch.from_arrays([pa.array(c[at : at + _BATCH_ROWS]) for c in columns], ["row", *sides])
+
+    schema = "slice long, key binary, row binary, target binary, background binary"
+    sums = "slice long, key binary, target binary, background binary"
+    keys = encoded.select("row", "words").mapInArrow(look_up, schema)
+    packed = costs.select("key", *sides).mapInArrow(send_costs, sums)
+    both = keys.unionByName(packed, allowMissingColumns=True)
+    found = both.repartition("slice").mapInArrow(meet, sums)
+    return found.repartition("slice").mapInArrow(add, "row long, target double, background double")
 
 
 def score_documents(
@@ -301,16 +436,13 @@ def score_documents(
     n_tokens, n_target = marked.agg(F.coalesce(F.sum("n_tokens"), F.lit(0)), F.coalesce(n_target, F.lit(0))).first()
     context = docs.sparkSession.sparkContext
     frequent = context.broadcast(_frequent_map(encoded, n_tokens, min_count))
-    counted = stored(_counts(marked, frequent, min_count), "key-counts")
+    counted = stored(_counts(marked, frequent, n_tokens, min_count), "key-counts")
     costs, unknown = key_costs(counted, n_tokens, n_target)
     costs = stored(costs, "key-costs")
     most = costs.orderBy(F.desc("n"), "key").limit(SENT_COSTS).select("key", "target", "background").toArrow().sort_by("key")
     sent = context.broadcast(tuple(c.to_numpy() for c in most.columns))
-    found = stored(_looked_up(encoded, sent, frequent), "document-keys")
     names = ("target", "background")
-    joined = found.filter("key IS NOT NULL").join(costs.drop("n"), "key")
-    further = joined.select("row", *((F.col("times") * costs[c]).alias(c) for c in names))
-    sums = found.filter("key IS NULL").select("row", *names).union(further).groupBy("row").agg(*(F.sum(c).alias(c) for c in names))
+    sums = _row_costs(encoded, costs, sent, frequent, n_tokens)
     rows = encoded.select("row", "id", "n_tokens")
     loss = [F.when(F.col("n_tokens") > 0, F.col(c) / F.col("n_tokens") + u).alias(f"{c}_loss") for c, u in zip(names, unknown, strict=True)]
     scored = rows.join(sums, "row", "left").select(F.col("id").alias(id_col), "n_tokens", *loss)

@@ -7,15 +7,15 @@ from pyspark.sql import DataFrame
 from paymart.session import work_dir
 
 
-def stored(df: DataFrame, name: str) -> DataFrame:
-    """Write ``df`` as Parquet below the shared checkpoint folder and read it back.
+def stored(df: DataFrame, name: str, options: dict[str, str] | None = None) -> DataFrame:
+    """Write ``df`` as Parquet, with the writer's ``options``, below the shared checkpoint folder and read it back.
 
     Later steps then survive a lost executor without repeating what came
     before, and a join of stored tables shuffles both sides itself, which lets
     adaptive execution split the partition of a hot key.
     """
     path = work_dir(df.sparkSession, "llm", name)
-    df.write.parquet(path)
+    df.write.options(**(options or {})).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

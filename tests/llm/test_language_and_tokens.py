@@ -3,6 +3,7 @@
 import os
 import random
 from collections import Counter
+from urllib.parse import urlparse
 
 import numpy as np
 import pytest
@@ -157,3 +158,12 @@ def test_all_target_documents_count(spark):
     docs = spark.createDataFrame(rows, "doc_id long, text string")
     found = lm_scoring.score_documents(docs, docs)
     assert found.filter("abs(difference) > 1e-9").count() == 0
+
+
+def test_ids_of_repeated_words_take_little_room(spark):
+    rng = random.Random(3)
+    texts = [" ".join(f"w{rng.randrange(1_000 if i % 2 else 200_000)}" for i in range(150_000)) for _ in range(10)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "id long, text string").coalesce(1)
+    encoded = lm_scoring._encoded(docs)
+    size = sum(os.path.getsize(urlparse(f).path) for f in encoded.inputFiles())
+    assert size < 4.5 * 1_500_000
